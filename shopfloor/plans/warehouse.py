@@ -22,7 +22,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from shopfloor.session import path_exists
 
 
 class Warehouse:
@@ -45,13 +46,12 @@ class Warehouse:
 
     # ---- reading -----------------------------------------------------------
     def _read(self, path: str, schema=None) -> DataFrame | None:
-        try:
-            reader = self.spark.read
-            if schema is not None:
-                reader = reader.schema(schema)
-            return reader.parquet(path)
-        except AnalysisException:
+        if not path_exists(self.spark, path):
             return None
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(path)
 
     def read_fact(self, name: str, columns: Sequence[str]) -> DataFrame | None:
         df = self._read(self.fact_path(name))
@@ -116,11 +116,10 @@ class Warehouse:
 
     def current(self, name: str) -> DataFrame | None:
         """The newest published version of a table."""
-        try:
-            versions = self.spark.read.schema("version string, path string, rows long") \
-                .json(f"{self.table_path(name)}/_versions")
-        except AnalysisException:
+        if not path_exists(self.spark, f"{self.table_path(name)}/_versions"):
             return None
+        versions = self.spark.read.schema("version string, path string, rows long") \
+            .json(f"{self.table_path(name)}/_versions")
         latest = versions.orderBy(F.col("version").desc()).select("path").limit(1).collect()
         if not latest:
             return None
