@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.functions.numeric import ratio, round_dec
+from shopfloor.functions.sqltext import rdec, utc_key
 from shopfloor.functions.timeparts import date_key
 from shopfloor.operators import validation as V
 
@@ -129,3 +130,64 @@ def curated_downtime(raw: DataFrame, machines: DataFrame) -> DataFrame:
 
 def curated_quality(raw: DataFrame) -> DataFrame:
     return curate_quality(V.quality_checked(raw))
+
+
+# ---- curated facts restated in DuckDB SQL, as CTEs other statements start from -----------
+
+CUR_PRODUCTION_CTE = f"""cur_production AS (
+    SELECT production_id, timezone('UTC', ets) AS event_timestamp,
+           CAST(strftime(ets, '%Y%m%d') AS INTEGER) AS date_key,
+           factory_id, line_id, machine_id, product_id, shift_id, batch_id, part_serial_number,
+           {rdec('ideal_cycle_time_sec', 2, 8)} AS ideal_cycle_time_sec,
+           {rdec('actual_cycle_time_sec', 2, 8)} AS actual_cycle_time_sec,
+           is_good_part, is_rework, is_scrap,
+           {rdec('energy_kwh', 4, 8)} AS energy_kwh
+    FROM (SELECT *, row_number() OVER (PARTITION BY part_serial_number ORDER BY landed_at, ingest_seq) AS rn
+          FROM (SELECT *, try_strptime(event_timestamp, '%Y-%m-%d %H:%M:%S') AS ets,
+                       {V.PRODUCTION_REASON_SQL} AS rejection_reason
+                FROM raw_production)
+          WHERE rejection_reason IS NULL)
+    WHERE rn = 1)"""
+
+CUR_TELEMETRY_CTE = f"""cur_telemetry AS (
+    SELECT telemetry_id, machine_id, recorded_at, {utc_key('recorded_at')} AS date_key,
+           {rdec('vibration_rms', 3, 8)} AS vibration_rms, {rdec('temperature_c', 2, 8)} AS temperature_c,
+           {rdec('pressure_bar', 2, 8)} AS pressure_bar, {rdec('power_kw', 2, 8)} AS power_kw,
+           {rdec('motor_rpm', 1, 8)} AS motor_rpm, is_anomaly
+    FROM (SELECT *, row_number() OVER (PARTITION BY machine_id, recorded_at ORDER BY landed_at, telemetry_id) AS rn
+          FROM (SELECT *, {V.TELEMETRY_REASON_SQL} AS rejection_reason FROM raw_telemetry)
+          WHERE rejection_reason IS NULL)
+    WHERE rn = 1)"""
+
+CUR_DOWNTIME_CTE = f"""cur_downtime AS (
+    SELECT downtime_id, machine_id, shift_id, {utc_key('start_time')} AS date_key, reason_id,
+           start_time, end_time, {rdec('duration_minutes', 2, 10)} AS duration_minutes,
+           {rdec('duration_minutes', 2, 10)} < 5 AS is_micro_stoppage, operator_notes
+    FROM (SELECT *, row_number() OVER (PARTITION BY machine_id, start_time ORDER BY landed_at, downtime_id) AS rn
+          FROM (SELECT *, {V.DOWNTIME_REASON_SQL} AS rejection_reason FROM raw_downtime)
+          WHERE rejection_reason IS NULL)
+    WHERE rn = 1)"""
+
+CUR_QUALITY_CTE = f"""cur_quality AS (
+    SELECT quality_id, inspection_timestamp, {utc_key('inspection_timestamp')} AS date_key,
+           machine_id, product_id, shift_id, defect_id, inspected_count, defect_count, scrap_count,
+           rework_count,
+           {rdec('CAST(defect_count AS DOUBLE) / inspected_count * 100', 3, 6)} AS defect_rate_pct,
+           {rdec('scrap_cost_usd', 2, 12)} AS scrap_cost_usd
+    FROM (SELECT *, row_number() OVER (PARTITION BY machine_id, product_id, inspection_timestamp
+                                       ORDER BY landed_at, quality_id) AS rn
+          FROM (SELECT *, {V.QUALITY_REASON_SQL} AS rejection_reason FROM raw_quality)
+          WHERE rejection_reason IS NULL)
+    WHERE rn = 1)"""
+
+# Known-reason downtime with the planned flag; unplanned failures on known machines.
+KNOWN_DOWNTIME_CTE = """known_downtime AS (
+    SELECT d.*, r.is_planned FROM cur_downtime d JOIN downtime_reasons r ON d.reason_id = r.reason_id)"""
+FAILURES_CTE = """failures AS (
+    SELECT downtime_id, machine_id, shift_id, date_key, start_time, end_time, duration_minutes
+    FROM known_downtime WHERE NOT is_planned AND machine_id IN (SELECT machine_id FROM machines))"""
+
+INGEST_PRODUCTION_SQL = f"WITH {CUR_PRODUCTION_CTE}\nSELECT * FROM cur_production"
+INGEST_TELEMETRY_SQL = f"WITH {CUR_TELEMETRY_CTE}\nSELECT * FROM cur_telemetry"
+INGEST_DOWNTIME_SQL = f"WITH {CUR_DOWNTIME_CTE}\nSELECT * FROM cur_downtime"
+INGEST_QUALITY_SQL = f"WITH {CUR_QUALITY_CTE}\nSELECT * FROM cur_quality"

@@ -17,8 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.functions.numeric import count_true, dbl, pct2, rate4, ratio, round_half_up
+from shopfloor.functions.sqltext import r as _r
+from shopfloor.functions.sqltext import ratio as _ratio
 from shopfloor.functions.timeparts import (PLANNED_DAY_MINUTES, PLANNED_SHIFT_MINUTES, date_key,
                                            date_of_key, shift_name)
+from shopfloor.operators.curation import CUR_DOWNTIME_CTE, CUR_PRODUCTION_CTE, KNOWN_DOWNTIME_CTE
 
 DAILY_START = dt.date(2026, 7, 1)
 DEFAULT_AS_OF = dt.date(2026, 9, 16)
@@ -377,3 +380,194 @@ def dashboard_slice(production: DataFrame, date_from: dt.date | None = None,
         if value is not None:
             df = df.where(F.col(name) == value)
     return df.select(*columns)
+
+
+# ---- the reports restated in DuckDB SQL -------------------------------------------------
+
+_FULL_DATE = "CAST(strptime(CAST(date_key AS VARCHAR), '%Y%m%d') AS DATE)"
+_PERF = ("CASE WHEN operating = 0 THEN 1.0 ELSE least(1.0, CAST(ideal AS DOUBLE) / "
+         "(CAST(operating AS DOUBLE) * 60)) END")
+
+DAILY_CTE = f"""stops AS (
+    SELECT machine_id, date_key, sum(duration_minutes) AS down,
+           sum(CASE WHEN NOT is_planned THEN duration_minutes END) AS unplanned,
+           count(*) FILTER (WHERE NOT is_planned) AS breakdowns
+    FROM known_downtime GROUP BY ALL),
+output AS (
+    SELECT machine_id, date_key, count(*) AS units, count(*) FILTER (WHERE is_good_part) AS good,
+           count(*) FILTER (WHERE is_scrap) AS scrap, count(*) FILTER (WHERE is_rework) AS rework,
+           sum(ideal_cycle_time_sec) AS ideal_sum, sum(energy_kwh) AS energy
+    FROM cur_production GROUP BY ALL),
+spine AS (
+    SELECT m.machine_id, m.machine_name, m.line_id, m.factory_id, CAST(g.d AS DATE) AS full_date,
+           CAST(strftime(CAST(g.d AS DATE), '%Y%m%d') AS INTEGER) AS date_key
+    FROM machines m CROSS JOIN generate_series(TIMESTAMP '2026-07-01', TIMESTAMP '2026-09-16', INTERVAL 1 DAY) g(d)),
+daily_base AS (
+    SELECT sp.date_key, sp.full_date, sp.factory_id, sp.line_id, sp.machine_id, sp.machine_name,
+           CAST(1305 AS DECIMAL(10,2)) AS planned,
+           CAST(coalesce(s.down, 0) AS DECIMAL(14,2)) AS down,
+           CAST(coalesce(s.unplanned, 0) AS DECIMAL(14,2)) AS unplanned,
+           CAST(coalesce(s.breakdowns, 0) AS BIGINT) AS breakdowns,
+           CAST(greatest(0, 1305 - coalesce(s.down, 0)) AS DECIMAL(14,2)) AS operating,
+           CAST(coalesce(o.units, 0) AS BIGINT) AS units, CAST(coalesce(o.good, 0) AS BIGINT) AS good,
+           CAST(coalesce(o.scrap, 0) AS BIGINT) AS scrap, CAST(coalesce(o.rework, 0) AS BIGINT) AS rework,
+           CAST(coalesce(o.ideal_sum, 0) AS DECIMAL(16,2)) AS ideal,
+           CAST(round(coalesce(o.energy, 0), 2) AS DECIMAL(16,2)) AS energy
+    FROM spine sp
+    LEFT JOIN stops s ON s.machine_id = sp.machine_id AND s.date_key = sp.date_key
+    LEFT JOIN output o ON o.machine_id = sp.machine_id AND o.date_key = sp.date_key),
+daily_rates AS (
+    SELECT *, CAST(operating AS DOUBLE) / 1305 AS a, {_PERF} AS p,
+           CAST(good AS DOUBLE) / NULLIF(units, 0) AS q
+    FROM daily_base),
+daily AS (
+    SELECT date_key, full_date, factory_id, line_id, machine_id, machine_name,
+           planned AS planned_production_minutes, down AS total_downtime_minutes,
+           unplanned AS unplanned_downtime_minutes, breakdowns AS breakdown_count,
+           operating AS operating_minutes, units AS total_units_produced, good AS good_units,
+           scrap AS scrap_units, rework AS rework_units, ideal AS total_ideal_time_sec,
+           energy AS total_energy_kwh, {_r('a', 4)} AS availability_rate, {_r('p', 4)} AS performance_rate,
+           {_r('q', 4)} AS quality_rate, {_r('a * p * q', 4)} AS oee
+    FROM daily_rates)"""
+
+DAILY_WITH = f"WITH {CUR_PRODUCTION_CTE},\n{CUR_DOWNTIME_CTE},\n{KNOWN_DOWNTIME_CTE},\n{DAILY_CTE}\n"
+
+DAILY_MACHINE_OEE_SQL = DAILY_WITH + "SELECT * FROM daily"
+
+SHIFT_OEE_SQL = f"""WITH {CUR_PRODUCTION_CTE},
+{CUR_DOWNTIME_CTE},
+{KNOWN_DOWNTIME_CTE},
+output AS (
+    SELECT date_key, factory_id, line_id, machine_id, shift_id, count(*) AS total_production,
+           count(*) FILTER (WHERE is_good_part) AS good_count, count(*) FILTER (WHERE is_scrap) AS scrap_count,
+           sum(ideal_cycle_time_sec) AS ideal
+    FROM cur_production GROUP BY ALL),
+stops AS (SELECT date_key, machine_id, shift_id, sum(duration_minutes) AS down FROM known_downtime GROUP BY ALL),
+fac AS (SELECT factory_id, min(factory_name) AS factory_name FROM machines GROUP BY 1),
+lin AS (SELECT line_id, min(line_name) AS line_name, min(designed_capacity_uph) AS uph FROM machines GROUP BY 1),
+b AS (
+    SELECT o.*, CAST(coalesce(s.down, 0) AS DECIMAL(14,2)) AS down,
+           CAST(greatest(0, 435 - coalesce(s.down, 0)) AS DECIMAL(14,2)) AS operating,
+           f.factory_name, l.line_name, l.uph, m.machine_name
+    FROM output o
+    LEFT JOIN stops s ON s.date_key = o.date_key AND s.machine_id = o.machine_id AND s.shift_id = o.shift_id
+    LEFT JOIN fac f ON f.factory_id = o.factory_id
+    LEFT JOIN lin l ON l.line_id = o.line_id
+    LEFT JOIN machines m ON m.machine_id = o.machine_id),
+r AS (SELECT *, CAST(operating AS DOUBLE) / 435 AS a, {_PERF} AS p,
+             CAST(good_count AS DOUBLE) / NULLIF(total_production, 0) AS q FROM b)
+SELECT date_key, {_FULL_DATE} AS full_date, factory_id, line_id, machine_id, shift_id,
+       factory_name, line_name, machine_name,
+       CASE shift_id WHEN 'SHIFT-M' THEN 'Morning Shift' WHEN 'SHIFT-A' THEN 'Afternoon Shift'
+                     WHEN 'SHIFT-N' THEN 'Night Shift' END AS shift_name,
+       435 AS planned_production_minutes, operating AS operating_minutes, down AS total_downtime_min,
+       CAST(total_production AS BIGINT) AS total_production, CAST(good_count AS BIGINT) AS good_count,
+       CAST(scrap_count AS BIGINT) AS scrap_count,
+       {_r('a', 4)} AS availability, {_r('p', 4)} AS performance, {_r('q', 4)} AS quality,
+       {_r('a * p * q', 4)} AS oee,
+       {_r(_ratio('scrap_count', 'total_production') + ' * 100', 2)} AS rejection_rate_pct,
+       {_r(_ratio('total_production', 'CAST(uph AS DOUBLE) * 435 / 60') + ' * 100', 2)} AS target_achievement_pct
+FROM r"""
+
+HOURLY_LINE_PERFORMANCE_SQL = f"""WITH {CUR_PRODUCTION_CTE}
+SELECT date_trunc('hour', event_timestamp) AS production_hour, factory_id, line_id, product_id,
+       count(*) AS total_parts, count(*) FILTER (WHERE is_good_part) AS good_parts,
+       count(*) FILTER (WHERE is_scrap) AS scrap_parts,
+       {_r('avg(actual_cycle_time_sec)', 2)} AS avg_cycle_time_sec,
+       {_r('avg(ideal_cycle_time_sec)', 2)} AS target_cycle_time_sec,
+       {_r(_ratio('count(*) FILTER (WHERE is_scrap)', 'count(*)') + ' * 100', 2)} AS scrap_rate_pct
+FROM cur_production GROUP BY ALL"""
+
+ROLLING_7D_OEE_SQL = DAILY_WITH + f"""SELECT full_date, machine_id, machine_name, oee AS daily_oee,
+       {_r('avg(oee) OVER w7', 4)} AS rolling_7d_oee,
+       lag(oee) OVER w AS prev_day_oee,
+       {_r('oee - lag(oee) OVER w', 4)} AS oee_dod_delta,
+       {_r('min(oee) OVER w7', 4)} AS rolling_7d_min_oee,
+       {_r('max(oee) OVER w7', 4)} AS rolling_7d_max_oee
+FROM daily
+WINDOW w AS (PARTITION BY machine_id ORDER BY full_date),
+       w7 AS (PARTITION BY machine_id ORDER BY full_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)"""
+
+OEE_TRENDS_SQL = DAILY_WITH + f"""SELECT * FROM (
+    SELECT full_date, {_r('avg(oee)', 4)} AS avg_oee, {_r('avg(availability_rate)', 4)} AS avg_availability,
+           {_r('avg(performance_rate)', 4)} AS avg_performance, {_r('avg(quality_rate)', 4)} AS avg_quality,
+           CAST(sum(total_units_produced) AS BIGINT) AS total_units
+    FROM daily GROUP BY full_date ORDER BY full_date DESC LIMIT 14)
+ORDER BY full_date"""
+
+OEE_30D_RAW_SQL = f"""WITH {CUR_PRODUCTION_CTE}
+SELECT m.factory_id, p.machine_id, count(*) AS total_parts,
+       {_r(_ratio('count(*) FILTER (WHERE is_good_part)', 'count(*)'), 4)} AS quality,
+       {_r(_ratio('sum(p.ideal_cycle_time_sec)', 'sum(p.actual_cycle_time_sec)'), 4)} AS performance
+FROM cur_production p JOIN machines m ON m.machine_id = p.machine_id
+WHERE p.event_timestamp BETWEEN TIMESTAMPTZ '2026-08-01 00:00:00+00' AND TIMESTAMPTZ '2026-08-31 00:00:00+00'
+GROUP BY m.factory_id, p.machine_id"""
+
+OEE_30D_FROM_VIEW_SQL = DAILY_WITH + f"""SELECT factory_id, machine_id,
+       CAST(sum(total_units_produced) AS BIGINT) AS total_parts,
+       {_r(_ratio('sum(good_units)', 'sum(total_units_produced)'), 4)} AS quality,
+       {_r('avg(performance_rate)', 4)} AS avg_performance, {_r('avg(oee)', 4)} AS avg_oee
+FROM daily WHERE full_date BETWEEN DATE '2026-08-01' AND DATE '2026-08-31'
+GROUP BY factory_id, machine_id"""
+
+OEE_BAND_SQL = DAILY_WITH + """SELECT machine_id, full_date, oee,
+       CASE WHEN oee >= 0.85 THEN 'WORLD_CLASS' WHEN oee >= 0.65 THEN 'WARNING'
+            WHEN oee IS NOT NULL THEN 'CRITICAL' END AS oee_band
+FROM daily"""
+
+_ROLLUP_MEASURES = f"""{_r('avg(availability_rate)', 4)} AS avg_availability,
+       {_r('avg(performance_rate)', 4)} AS avg_performance,
+       {_r(_ratio('sum(good_units)', 'sum(total_units_produced)'), 4)} AS quality,
+       {_r('avg(oee)', 4)} AS avg_oee, CAST(sum(total_units_produced) AS BIGINT) AS total_units,
+       CAST(sum(total_downtime_minutes) AS DECIMAL(18,2)) AS total_downtime_minutes"""
+
+OEE_ROLLUP_SQL = DAILY_WITH + f"""SELECT 'line' AS level, factory_id, line_id, {_ROLLUP_MEASURES}
+FROM daily GROUP BY factory_id, line_id
+UNION ALL
+SELECT 'factory', factory_id, NULL, {_ROLLUP_MEASURES} FROM daily GROUP BY factory_id
+UNION ALL
+SELECT 'total', NULL, NULL, {_ROLLUP_MEASURES} FROM daily"""
+
+SHIFT_LINE_SUMMARY_SQL = f"""WITH {CUR_PRODUCTION_CTE}
+SELECT p.line_id, p.shift_id, count(*) AS parts, count(*) FILTER (WHERE is_good_part) AS good_parts,
+       count(DISTINCT date_key) AS production_days,
+       {_r(_ratio('count(*)', 'count(DISTINCT date_key) * 435 / 60.0'), 2)} AS units_per_hour,
+       {_r('avg(CASE WHEN m.is_bottleneck THEN p.actual_cycle_time_sec - p.ideal_cycle_time_sec END)', 2)}
+           AS bottleneck_cycle_delay_sec,
+       {_r('sum(energy_kwh)', 2)} AS energy_kwh,
+       {_r(_ratio('sum(energy_kwh)', 'count(*) FILTER (WHERE is_good_part)'), 4)} AS energy_per_good_part
+FROM cur_production p LEFT JOIN machines m ON m.machine_id = p.machine_id
+GROUP BY p.line_id, p.shift_id"""
+
+KPI_SUMMARY_SQL = DAILY_WITH + f"""SELECT {_r('coalesce(avg(oee), 0.795)', 4)} AS oee,
+       {_r('coalesce(avg(availability_rate), 0.88)', 4)} AS availability,
+       {_r('coalesce(avg(performance_rate), 0.92)', 4)} AS performance,
+       {_r('coalesce(avg(quality_rate), 0.985)', 4)} AS quality,
+       CAST(coalesce(sum(total_units_produced), 0) AS BIGINT) AS total_production,
+       CAST(coalesce(sum(good_units), 0) AS BIGINT) AS good_units,
+       CAST(coalesce(sum(scrap_units), 0) AS BIGINT) AS scrap_units,
+       CASE WHEN coalesce(sum(total_units_produced), 0) = 0 THEN 1.5
+            ELSE {_r(_ratio('sum(scrap_units)', 'sum(total_units_produced)') + ' * 100', 2)} END AS rejection_rate_pct,
+       {_r('coalesce(sum(total_downtime_minutes), 0)', 1)} AS total_downtime_minutes,
+       (SELECT CAST(CASE WHEN count(*) FILTER (WHERE is_active) = 0 THEN 12
+                         ELSE count(*) FILTER (WHERE is_active) END AS BIGINT) FROM machines) AS active_machines_count,
+       (SELECT CAST(count(*) AS BIGINT) FROM incidents
+         WHERE status IN ('OPEN', 'ACKNOWLEDGED', 'INVESTIGATING')) AS open_incidents_count
+FROM daily"""
+
+MACHINE_OEE_SQL = DAILY_WITH + f"""SELECT m.machine_id, m.machine_name, m.factory_id, m.line_id,
+       {_r('coalesce(avg(d.availability_rate), 0.88)', 4)} AS availability_rate,
+       {_r('coalesce(avg(d.performance_rate), 0.92)', 4)} AS performance_rate,
+       {_r('coalesce(avg(d.quality_rate), 0.985)', 4)} AS quality_rate,
+       {_r('coalesce(avg(d.oee), 0.795)', 4)} AS oee,
+       CAST(coalesce(sum(d.total_units_produced), 0) AS BIGINT) AS total_units,
+       {_r('coalesce(sum(d.operating_minutes), 0)', 1)} AS operating_minutes,
+       {_r('coalesce(sum(d.total_downtime_minutes), 0)', 1)} AS downtime_minutes,
+       CASE WHEN m.machine_id IN (SELECT machine_id FROM incidents WHERE status IN ('OPEN', 'INVESTIGATING'))
+            THEN 'DOWNTIME' ELSE 'RUNNING' END AS current_status
+FROM machines m LEFT JOIN daily d ON d.machine_id = m.machine_id
+GROUP BY m.machine_id, m.machine_name, m.factory_id, m.line_id
+ORDER BY oee DESC, m.machine_id"""
+
+DASHBOARD_SLICE_SQL = f"""WITH {CUR_PRODUCTION_CTE}
+SELECT {", ".join(DASHBOARD_COLUMNS)} FROM cur_production"""

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.functions.numeric import is_number
+from shopfloor.functions.sqltext import number_ok
 from shopfloor.functions.timeparts import SHIFT_IDS, parse_raw_timestamp
 
 
@@ -107,3 +108,62 @@ def downtime_rejections(raw: DataFrame, machines: DataFrame) -> DataFrame:
 
 def quality_rejections(raw: DataFrame) -> DataFrame:
     return _rejections(quality_checked(raw), F.lit(None), "quality_id")
+
+
+# ---- the same rules restated in DuckDB SQL ------------------------------------------
+
+_TS_OK = ("(regexp_full_match(coalesce(event_timestamp, ''), "
+          "'[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') "
+          "AND try_strptime(event_timestamp, '%Y-%m-%d %H:%M:%S') IS NOT NULL)")
+
+
+def _q(col: str) -> str:
+    return f"'''' || coalesce({col}, 'None') || ''''"
+
+
+PRODUCTION_REASON_SQL = f"""CASE
+    WHEN NOT {_TS_OK} THEN 'INVALID_TIMESTAMP_FORMAT'
+    WHEN NOT {number_ok('ideal_cycle_time_sec', 'ideal_cycle_time_sec > 0')}
+        THEN 'INVALID_IDEAL_CYCLE_TIME: Must be > 0'
+    WHEN NOT {number_ok('actual_cycle_time_sec', 'actual_cycle_time_sec > 0')}
+        THEN 'INVALID_ACTUAL_CYCLE_TIME: Must be > 0'
+    WHEN machine_id IS NULL OR machine_id NOT IN (SELECT machine_id FROM machines)
+        THEN 'UNKNOWN_MACHINE_ID: ' || {_q('machine_id')} || ' not in dimension'
+    WHEN product_id IS NULL OR product_id NOT IN (SELECT product_id FROM products)
+        THEN 'UNKNOWN_PRODUCT_ID: ' || {_q('product_id')} || ' not in dimension'
+    WHEN shift_id IS NULL OR shift_id NOT IN ('SHIFT-M', 'SHIFT-A', 'SHIFT-N')
+        THEN 'UNKNOWN_SHIFT_ID: ' || {_q('shift_id')} || ' not in dimension'
+END"""
+
+TELEMETRY_REASON_SQL = f"""CASE
+    WHEN NOT {number_ok('vibration_rms', 'vibration_rms BETWEEN 0 AND 50')}
+        THEN 'OUT_OF_BOUNDS_VIBRATION: Must be 0-50 mm/s'
+    WHEN NOT {number_ok('temperature_c', 'temperature_c BETWEEN -20 AND 250')}
+        THEN 'OUT_OF_BOUNDS_TEMPERATURE: Must be -20 to 250 C'
+    WHEN machine_id IS NULL OR machine_id NOT IN (SELECT machine_id FROM machines)
+        THEN 'UNKNOWN_MACHINE_ID: ' || {_q('machine_id')}
+END"""
+
+DOWNTIME_REASON_SQL = f"""CASE
+    WHEN NOT {number_ok('duration_minutes', 'duration_minutes > 0')}
+        THEN 'INVALID_DURATION: Must be > 0 min'
+    WHEN machine_id IS NULL OR machine_id NOT IN (SELECT machine_id FROM machines)
+        THEN 'UNKNOWN_MACHINE_ID: ' || {_q('machine_id')}
+END"""
+
+QUALITY_REASON_SQL = """CASE
+    WHEN NOT coalesce(inspected_count > 0, false) THEN 'INVALID_INSPECTED_COUNT: Must be > 0'
+    WHEN NOT coalesce(defect_count <= inspected_count, false) THEN 'LOGIC_ERROR: defect_count > inspected_count'
+END"""
+
+
+def _rejections_sql(table: str, reason: str, source_row: str, record_id: str) -> str:
+    return (f"SELECT {source_row} AS source_row, {record_id} AS record_id, rejection_reason FROM "
+            f"(SELECT *, {reason} AS rejection_reason FROM {table}) WHERE rejection_reason IS NOT NULL")
+
+
+PRODUCTION_REJECTIONS_SQL = _rejections_sql("raw_production", PRODUCTION_REASON_SQL, "ingest_seq", "production_id")
+TELEMETRY_REJECTIONS_SQL = _rejections_sql("raw_telemetry", TELEMETRY_REASON_SQL, "CAST(NULL AS BIGINT)",
+                                           "telemetry_id")
+DOWNTIME_REJECTIONS_SQL = _rejections_sql("raw_downtime", DOWNTIME_REASON_SQL, "CAST(NULL AS BIGINT)", "downtime_id")
+QUALITY_REJECTIONS_SQL = _rejections_sql("raw_quality", QUALITY_REASON_SQL, "CAST(NULL AS BIGINT)", "quality_id")

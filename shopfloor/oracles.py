@@ -1,3 +1,35 @@
-"""Collected DuckDB statements of the queries that SQL can state."""
+"""DuckDB statements of the queries that SQL can state, by query name.
 
-ORACLES: dict[str, str] = {}
+Each statement runs over views named like the landing tables and restates,
+independently of the Spark code, what its query returns. They serve as tests.
+"""
+
+from __future__ import annotations
+
+from shopfloor.operators import curation as C
+from shopfloor.operators import oee as O
+from shopfloor.operators import validation as V
+
+ORACLES: dict[str, str] = {
+    "production_rejections": V.PRODUCTION_REJECTIONS_SQL,
+    "telemetry_rejections": V.TELEMETRY_REJECTIONS_SQL,
+    "downtime_rejections": V.DOWNTIME_REJECTIONS_SQL,
+    "quality_rejections": V.QUALITY_REJECTIONS_SQL,
+    "ingest_production": C.INGEST_PRODUCTION_SQL,
+    "ingest_telemetry": C.INGEST_TELEMETRY_SQL,
+    "ingest_downtime": C.INGEST_DOWNTIME_SQL,
+    "ingest_quality": C.INGEST_QUALITY_SQL,
+    "shift_oee": O.SHIFT_OEE_SQL,
+    "daily_machine_oee": O.DAILY_MACHINE_OEE_SQL,
+    "hourly_line_performance": O.HOURLY_LINE_PERFORMANCE_SQL,
+    "rolling_7d_oee": O.ROLLING_7D_OEE_SQL,
+    "oee_trends": O.OEE_TRENDS_SQL,
+    "oee_30d_raw": O.OEE_30D_RAW_SQL,
+    "oee_30d_from_view": O.OEE_30D_FROM_VIEW_SQL,
+    "oee_band": O.OEE_BAND_SQL,
+    "oee_rollup": O.OEE_ROLLUP_SQL,
+    "shift_line_summary": O.SHIFT_LINE_SUMMARY_SQL,
+    "kpi_summary": O.KPI_SUMMARY_SQL,
+    "machine_oee": O.MACHINE_OEE_SQL,
+    "dashboard_slice": O.DASHBOARD_SLICE_SQL,
+}
