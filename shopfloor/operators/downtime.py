@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from shopfloor.functions.numeric import dbl, round_half_up
 from shopfloor.functions.segmented import running_max, with_neighbour_buckets
+from shopfloor.functions.sqltext import r as _r
 from shopfloor.functions.timeparts import micros, minutes_between
+from shopfloor.operators.curation import CUR_DOWNTIME_CTE, FAILURES_CTE, KNOWN_DOWNTIME_CTE
 from shopfloor.operators.oee import known_reason_downtime
 from shopfloor.plans.graph import connected_components
 
@@ -145,3 +147,88 @@ def machine_failure_groups(fails: DataFrame, machines: DataFrame, min_pairs: int
             .where(F.col("group_size") >= 2)
             .select(F.col("vertex").alias("machine_id"), F.col("component").alias("group_id"),
                     F.col("group_size").cast("bigint").alias("group_size")))
+
+
+# ---- the same reports restated in DuckDB SQL ---------------------------------------------
+
+_DOWNTIME_WITH = f"WITH {CUR_DOWNTIME_CTE},\n{KNOWN_DOWNTIME_CTE},\n"
+
+_PARETO_BODY = f"""pareto_agg AS (
+    SELECT reason_id, CASE WHEN is_micro_stoppage THEN '{MICRO_LABEL}' ELSE '{MAJOR_LABEL}' END AS stoppage_type,
+           count(*) AS event_count, sum(duration_minutes) AS lost
+    FROM known_downtime GROUP BY ALL),
+pareto AS (
+    SELECT *, sum(lost) OVER () AS total,
+           sum(lost) OVER (ORDER BY lost DESC, reason_id, stoppage_type ROWS UNBOUNDED PRECEDING) AS running,
+           row_number() OVER (ORDER BY lost DESC, reason_id, stoppage_type) AS rk
+    FROM pareto_agg)
+SELECT p.reason_id, r.reason_name, r.category, p.stoppage_type, p.event_count,
+       {_r('lost', 1)} AS total_lost_minutes,
+       {_r('CAST(lost AS DOUBLE) / CAST(total AS DOUBLE) * 100', 2)} AS pct_of_total_downtime,
+       {_r('CAST(running AS DOUBLE) / CAST(total AS DOUBLE) * 100', 2)} AS pareto_cumulative_pct,
+       CAST(rk AS INTEGER) AS pareto_rank
+FROM pareto p JOIN downtime_reasons r ON r.reason_id = p.reason_id"""
+
+DOWNTIME_PARETO_SQL = _DOWNTIME_WITH + _PARETO_BODY + "\nORDER BY pareto_rank"
+DOWNTIME_PARETO_TOP15_SQL = _DOWNTIME_WITH + _PARETO_BODY + "\nWHERE rk <= 15 ORDER BY pareto_rank"
+
+MICRO_STOPPAGE_SURGE_SQL = f"""WITH {CUR_DOWNTIME_CTE},
+micro AS (SELECT downtime_id, machine_id, start_time FROM cur_downtime WHERE is_micro_stoppage)
+SELECT a.downtime_id, a.machine_id, a.start_time, count(*) AS micro_stops_last_hour
+FROM micro a JOIN micro b
+  ON a.machine_id = b.machine_id AND b.start_time BETWEEN a.start_time - INTERVAL 1 HOUR AND a.start_time
+GROUP BY a.downtime_id, a.machine_id, a.start_time HAVING count(*) > 4"""
+
+STREAM_MICRO_STOPPAGE_SURGE_SQL = f"""WITH {CUR_DOWNTIME_CTE},
+micro AS (SELECT machine_id, start_time FROM cur_downtime WHERE is_micro_stoppage),
+windows AS (
+    SELECT machine_id, to_timestamp((floor(epoch(start_time) / 300) - k) * 300) AS window_start
+    FROM micro, range(0, 12) AS ks(k))
+SELECT machine_id, window_start, window_start + INTERVAL 1 HOUR AS window_end, count(*) AS micro_stops
+FROM windows GROUP BY ALL HAVING count(*) > 4"""
+
+
+def _episodes(source: str, key: str) -> str:
+    return f"""ordered AS (
+    SELECT *, max(end_time) OVER (PARTITION BY {key} ORDER BY start_time, downtime_id
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_end
+    FROM {source}),
+numbered AS (
+    SELECT *, sum(CASE WHEN prev_end IS NULL OR start_time > prev_end THEN 1 ELSE 0 END)
+              OVER (PARTITION BY {key} ORDER BY start_time, downtime_id ROWS UNBOUNDED PRECEDING) AS episode
+    FROM ordered)"""
+
+
+DOWNTIME_EPISODES_SQL = f"""WITH {CUR_DOWNTIME_CTE},
+{_episodes('cur_downtime', 'machine_id')}
+SELECT machine_id, min(start_time) AS episode_start, max(end_time) AS episode_end, count(*) AS stops,
+       {_r('CAST(epoch_us(max(end_time)) - epoch_us(min(start_time)) AS DOUBLE) / 6e7', 2)} AS lost_minutes,
+       CAST(sum(duration_minutes) AS DECIMAL(16,2)) AS summed_minutes
+FROM numbered GROUP BY machine_id, episode"""
+
+STOPPAGE_CASCADES_SQL = f"""WITH {CUR_DOWNTIME_CTE},
+{KNOWN_DOWNTIME_CTE},
+{FAILURES_CTE},
+lined AS (SELECT f.*, m.line_id FROM failures f JOIN machines m ON m.machine_id = f.machine_id),
+{_episodes('lined', 'line_id')}
+SELECT line_id, min(start_time) AS cascade_start, max(end_time) AS cascade_end,
+       count(DISTINCT machine_id) AS machines, count(*) AS stops
+FROM numbered GROUP BY line_id, episode HAVING count(DISTINCT machine_id) >= 2"""
+
+MACHINE_FAILURE_GROUPS_SQL = f"""WITH RECURSIVE {CUR_DOWNTIME_CTE},
+{KNOWN_DOWNTIME_CTE},
+{FAILURES_CTE},
+located AS (SELECT f.*, m.factory_id FROM failures f JOIN machines m ON m.machine_id = f.machine_id),
+edges AS (
+    SELECT a.machine_id AS a, b.machine_id AS b
+    FROM located a JOIN located b
+      ON a.factory_id = b.factory_id AND a.machine_id < b.machine_id
+     AND a.start_time <= b.end_time AND b.start_time <= a.end_time
+    GROUP BY 1, 2 HAVING count(*) >= 3),
+links AS (SELECT a AS src, b AS dst FROM edges UNION SELECT b, a FROM edges),
+reach(src, dst) AS (
+    SELECT src, src FROM links
+    UNION
+    SELECT r.src, l.dst FROM reach r JOIN links l ON l.src = r.dst),
+groups AS (SELECT src AS machine_id, min(dst) AS group_id FROM reach GROUP BY src)
+SELECT machine_id, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM groups"""

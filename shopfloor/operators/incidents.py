@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.functions.numeric import round_half_up
+from shopfloor.functions.sqltext import r as _r
 from shopfloor.functions.timeparts import minutes_between
 
 INCIDENT_COLUMNS = [
@@ -183,3 +184,108 @@ def incident_aging(incidents: DataFrame, as_of: dt.datetime = dt.datetime(2026,
             .groupBy("severity", "status", bucket.alias("age_bucket"))
             .agg(F.count(F.lit(1)).alias("incidents"), F.min("created_at").alias("oldest_created_at")))
 
+
+
+# ---- the same reports restated in DuckDB SQL ---------------------------------------------
+
+_COLS = ", ".join(INCIDENT_COLUMNS)
+
+INCIDENT_LISTING_SQL = f"SELECT {_COLS} FROM incidents ORDER BY created_at DESC, incident_id LIMIT 50"
+
+INCIDENT_STATS_SQL = """SELECT count(*) FILTER (WHERE status = 'OPEN') AS open,
+       count(*) FILTER (WHERE status = 'ACKNOWLEDGED') AS acknowledged,
+       count(*) FILTER (WHERE status = 'INVESTIGATING') AS investigating,
+       count(*) FILTER (WHERE status = 'RESOLVED') AS resolved,
+       count(*) FILTER (WHERE severity = 'CRITICAL' AND status <> 'RESOLVED') AS critical_active,
+       count(*) FILTER (WHERE severity = 'WARNING' AND status <> 'RESOLVED') AS warning_active,
+       count(*) AS total
+FROM incidents"""
+
+INCIDENT_ENRICHED_SQL = f"""SELECT {", ".join("i." + c for c in INCIDENT_COLUMNS)},
+       a.full_name AS assignee_name, k.full_name AS acknowledged_by_name, r.full_name AS resolved_by_name
+FROM incidents i
+LEFT JOIN staff a ON a.user_id = i.assigned_to
+LEFT JOIN staff k ON k.user_id = i.acknowledged_by
+LEFT JOIN staff r ON r.user_id = i.resolved_by"""
+
+INCIDENT_SEARCH_SQL = f"""SELECT {_COLS} FROM incidents
+WHERE contains(lower(coalesce(machine_id, '')), lower('vibration'))
+   OR contains(lower(coalesce(rule_name, '')), lower('vibration'))
+   OR contains(lower(coalesce(metric_name, '')), lower('vibration'))
+   OR contains(lower(coalesce(root_cause, '')), lower('vibration'))"""
+
+VALID_ACTIONS_CTE = """valid_actions AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY action_id ORDER BY acted_at) AS copy_no
+                   FROM incident_actions
+                   WHERE action IN ('ACKNOWLEDGE', 'ASSIGN', 'INVESTIGATE', 'RESOLVE')
+                     AND incident_id IN (SELECT incident_id FROM incidents))
+    WHERE copy_no = 1)"""
+
+INCIDENT_RESPONSE_TIMES_SQL = f"""WITH {VALID_ACTIONS_CTE},
+firsts AS (SELECT incident_id, min(acted_at) FILTER (WHERE action = 'ACKNOWLEDGE') AS ack,
+                  min(acted_at) FILTER (WHERE action = 'RESOLVE') AS res
+           FROM valid_actions GROUP BY incident_id),
+timed AS (SELECT i.severity, CAST(epoch_us(f.ack) - epoch_us(i.created_at) AS DOUBLE) / 6e7 AS ack_min,
+                 CAST(epoch_us(f.res) - epoch_us(i.created_at) AS DOUBLE) / 6e7 AS res_min
+          FROM incidents i LEFT JOIN firsts f ON f.incident_id = i.incident_id)
+SELECT severity, count(*) AS incidents, count(ack_min) AS acknowledged, count(res_min) AS resolved,
+       {_r('avg(ack_min)', 2)} AS mean_ack_minutes, {_r('avg(res_min)', 2)} AS mean_resolve_minutes
+FROM timed GROUP BY severity"""
+
+INCIDENT_AGING_SQL = """WITH aged AS (
+    SELECT severity, status, created_at,
+           CAST(epoch_us(TIMESTAMPTZ '2026-09-17 00:00:00+00') - epoch_us(created_at) AS DOUBLE) / 3.6e9 AS age_h
+    FROM incidents WHERE status <> 'RESOLVED' AND created_at <= TIMESTAMPTZ '2026-09-17 00:00:00+00')
+SELECT severity, status,
+       CASE WHEN age_h < 24 THEN '<1d' WHEN age_h < 72 THEN '1-3d' WHEN age_h < 168 THEN '3-7d' ELSE '>=7d' END
+           AS age_bucket,
+       count(*) AS incidents, min(created_at) AS oldest_created_at
+FROM aged GROUP BY ALL"""
+
+
+def _last_of(name: str, where: str, cols: str) -> str:
+    return f"""{name} AS (
+    SELECT incident_id, {cols} FROM (
+        SELECT *, row_number() OVER (PARTITION BY incident_id ORDER BY acted_at DESC, action_id DESC) AS k
+        FROM applied WHERE {where}) WHERE k = 1)"""
+
+
+APPLY_INCIDENT_ACTIONS_SQL = f"""WITH {VALID_ACTIONS_CTE},
+applied AS (SELECT * FROM valid_actions WHERE action <> 'ASSIGN' OR assignee_id IN (SELECT user_id FROM staff)),
+{_last_of('st', "action IN ('ACKNOWLEDGE', 'INVESTIGATE', 'RESOLVE')",
+          "CASE action WHEN 'ACKNOWLEDGE' THEN 'ACKNOWLEDGED' WHEN 'INVESTIGATE' THEN 'INVESTIGATING' "
+          "ELSE 'RESOLVED' END AS new_status")},
+{_last_of('ack', "action = 'ACKNOWLEDGE'", "acted_at AS ack_at, actor_id AS ack_by")},
+{_last_of('asg', "action = 'ASSIGN'", "assignee_id AS new_assignee")},
+{_last_of('cause', "action IN ('INVESTIGATE', 'RESOLVE')", "root_cause AS new_cause")},
+{_last_of('res', "action = 'RESOLVE'", "acted_at AS res_at, actor_id AS res_by, corrective_action AS new_action")},
+upd AS (SELECT incident_id, max(acted_at) AS last_at FROM applied GROUP BY incident_id),
+notes AS (
+    SELECT incident_id,
+           string_agg(CASE action WHEN 'ACKNOWLEDGE' THEN '[ACK NOTE] ' WHEN 'INVESTIGATE' THEN '[INVESTIGATION NOTE] '
+                                  ELSE '[RESOLUTION NOTE] ' END || notes || chr(10), ''
+                      ORDER BY acted_at DESC, action_id DESC) AS prefix
+    FROM applied
+    WHERE action IN ('ACKNOWLEDGE', 'INVESTIGATE', 'RESOLVE') AND length(coalesce(notes, '')) > 0
+    GROUP BY incident_id)
+SELECT i.incident_id, i.alert_id, i.machine_id, i.rule_name, i.metric_name, i.observed_value, i.threshold_value,
+       i.severity,
+       CASE WHEN st.incident_id IS NOT NULL THEN st.new_status ELSE i.status END AS status,
+       CASE WHEN asg.incident_id IS NOT NULL THEN asg.new_assignee ELSE i.assigned_to END AS assigned_to,
+       CASE WHEN ack.incident_id IS NOT NULL THEN ack.ack_at ELSE i.acknowledged_at END AS acknowledged_at,
+       CASE WHEN ack.incident_id IS NOT NULL THEN ack.ack_by ELSE i.acknowledged_by END AS acknowledged_by,
+       CASE WHEN cause.incident_id IS NOT NULL THEN cause.new_cause ELSE i.root_cause END AS root_cause,
+       CASE WHEN res.incident_id IS NOT NULL THEN res.new_action ELSE i.corrective_action END AS corrective_action,
+       CASE WHEN res.incident_id IS NOT NULL THEN res.res_at ELSE i.resolved_at END AS resolved_at,
+       CASE WHEN res.incident_id IS NOT NULL THEN res.res_by ELSE i.resolved_by END AS resolved_by,
+       CASE WHEN notes.incident_id IS NOT NULL THEN notes.prefix || coalesce(i.resolution_notes, '')
+            ELSE i.resolution_notes END AS resolution_notes,
+       i.created_at, coalesce(upd.last_at, i.updated_at) AS updated_at
+FROM incidents i
+LEFT JOIN st ON st.incident_id = i.incident_id
+LEFT JOIN ack ON ack.incident_id = i.incident_id
+LEFT JOIN asg ON asg.incident_id = i.incident_id
+LEFT JOIN cause ON cause.incident_id = i.incident_id
+LEFT JOIN res ON res.incident_id = i.incident_id
+LEFT JOIN upd ON upd.incident_id = i.incident_id
+LEFT JOIN notes ON notes.incident_id = i.incident_id"""

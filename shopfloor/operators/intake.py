@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.functions.numeric import round_half_up
+from shopfloor.functions.sqltext import r as _r
 from shopfloor.functions.timeparts import micros, parse_raw_timestamp
+from shopfloor.operators.validation import TIMESTAMP_OK_SQL
 
 
 def late_arrivals(raw_production: DataFrame, raw_telemetry: DataFrame, raw_downtime: DataFrame,
@@ -46,3 +48,18 @@ def approx_distinct_serials(raw_production: DataFrame, rsd: float = 0.01) -> Dat
     return (raw_production.groupBy("machine_id", F.to_date("landed_at").alias("landed_date"))
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.approx_count_distinct("part_serial_number", rsd).alias("approx_serials")))
+
+
+# ---- the same statistic restated in DuckDB SQL -----------------------------------------------
+
+LATE_ARRIVALS_SQL = f"""WITH events AS (
+    SELECT 'production' AS stream, timezone('UTC', try_strptime(event_timestamp, '%Y-%m-%d %H:%M:%S')) AS event_time,
+           landed_at FROM raw_production WHERE {TIMESTAMP_OK_SQL}
+    UNION ALL SELECT 'sensor', recorded_at, landed_at FROM raw_telemetry
+    UNION ALL SELECT 'downtime', start_time, landed_at FROM raw_downtime
+    UNION ALL SELECT 'quality', inspection_timestamp, landed_at FROM raw_quality),
+delays AS (SELECT stream, CAST(timezone('UTC', event_time) AS DATE) AS event_date,
+                  CAST(epoch_us(landed_at) - epoch_us(event_time) AS DOUBLE) / 6e7 AS delay_min FROM events)
+SELECT stream, event_date, count(*) AS rows, count(*) FILTER (WHERE delay_min > 60) AS late_rows,
+       {_r('max(delay_min)', 2)} AS max_delay_minutes
+FROM delays GROUP BY ALL"""

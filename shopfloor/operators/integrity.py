@@ -8,7 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.functions.numeric import is_number
+from shopfloor.functions.sqltext import is_nan as _is_nan
 from shopfloor.functions.timeparts import SHIFT_IDS
+from shopfloor.operators.curation import (CUR_DOWNTIME_CTE, CUR_PRODUCTION_CTE, CUR_QUALITY_CTE,
+                                          CUR_TELEMETRY_CTE)
 
 
 def orphans(fact: DataFrame, fact_name: str, column: str, id_column: str, dim_keys: DataFrame) -> DataFrame:
@@ -125,3 +128,94 @@ def domain_violations(raw_production: DataFrame, raw_telemetry: DataFrame, raw_d
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("table_name", "column_name", "rule_name", F.col("violations").cast("bigint"))
+
+
+# ---- the same checks restated in DuckDB SQL ------------------------------------------------
+
+def _orphan_sql(fact: str, source: str, column: str, id_col: str, keys: str) -> str:
+    return (f"SELECT '{fact}' AS fact_name, '{column}' AS column_name, {id_col} AS record_id, "
+            f"CAST({column} AS VARCHAR) AS value FROM {source} "
+            f"WHERE {column} IS NOT NULL AND {column} NOT IN ({keys})")
+
+
+_M, _P = "SELECT machine_id FROM machines", "SELECT product_id FROM products"
+_U = "SELECT user_id FROM staff"
+ORPHAN_REFERENCES_SQL = f"""WITH {CUR_PRODUCTION_CTE},
+{CUR_DOWNTIME_CTE},
+{CUR_QUALITY_CTE},
+{CUR_TELEMETRY_CTE}
+""" + "\nUNION ALL\n".join([
+    _orphan_sql("production", "cur_production", "machine_id", "production_id", _M),
+    _orphan_sql("production", "cur_production", "product_id", "production_id", _P),
+    _orphan_sql("production", "cur_production", "shift_id", "production_id", "'SHIFT-M', 'SHIFT-A', 'SHIFT-N'"),
+    _orphan_sql("downtime", "cur_downtime", "machine_id", "downtime_id", _M),
+    _orphan_sql("downtime", "cur_downtime", "reason_id", "downtime_id", "SELECT reason_id FROM downtime_reasons"),
+    _orphan_sql("quality", "cur_quality", "machine_id", "quality_id", _M),
+    _orphan_sql("quality", "cur_quality", "product_id", "quality_id", _P),
+    _orphan_sql("quality", "cur_quality", "defect_id", "quality_id", "SELECT defect_id FROM defect_reasons"),
+    _orphan_sql("telemetry", "cur_telemetry", "machine_id", "telemetry_id", _M),
+    _orphan_sql("incidents", "incidents", "machine_id", "incident_id", _M),
+    _orphan_sql("incidents", "incidents", "assigned_to", "incident_id", _U),
+    _orphan_sql("incidents", "incidents", "acknowledged_by", "incident_id", _U),
+    _orphan_sql("incidents", "incidents", "resolved_by", "incident_id", _U),
+])
+
+_RAW_COLUMNS = {
+    "raw_production": ["production_id", "event_timestamp", "date_key", "factory_id", "line_id", "machine_id",
+                       "product_id", "shift_id", "batch_id", "part_serial_number", "ideal_cycle_time_sec",
+                       "actual_cycle_time_sec", "is_good_part", "is_rework", "is_scrap", "energy_kwh",
+                       "ingest_seq", "landed_at"],
+    "raw_telemetry": ["telemetry_id", "machine_id", "recorded_at", "date_key", "vibration_rms", "temperature_c",
+                      "pressure_bar", "power_kw", "motor_rpm", "is_anomaly", "landed_at"],
+    "raw_downtime": ["downtime_id", "machine_id", "shift_id", "date_key", "reason_id", "start_time", "end_time",
+                     "duration_minutes", "is_micro_stoppage", "operator_notes", "landed_at"],
+    "raw_quality": ["quality_id", "inspection_timestamp", "date_key", "machine_id", "product_id", "shift_id",
+                    "defect_id", "inspected_count", "defect_count", "scrap_count", "rework_count",
+                    "defect_rate_pct", "scrap_cost_usd", "landed_at"],
+    "incident_actions": ["action_id", "incident_id", "action", "actor_id", "assignee_id", "root_cause",
+                         "corrective_action", "notes", "acted_at", "landed_at"],
+}
+
+
+def _dup_sql(table: str, key: list[tuple[str, bool]]) -> str:
+    names = [c for c, _ in key]
+    text = " || '|' || ".join(
+        f"strftime(timezone('UTC', {c}), '%Y-%m-%d %H:%M:%S')" if ts else f"CAST({c} AS VARCHAR)" for c, ts in key)
+    row = ", ".join(f"CAST({c} AS VARCHAR)" for c in _RAW_COLUMNS[table])
+    return (f"SELECT '{table}' AS table_name, {text} AS key_text, count(*) AS row_count, "
+            f"count(DISTINCT [{row}]) AS distinct_rows FROM {table} "
+            f"WHERE {' AND '.join(c + ' IS NOT NULL' for c in names)} GROUP BY {', '.join(names)} HAVING count(*) >= 2")
+
+
+DUPLICATE_KEYS_SQL = "\nUNION ALL\n".join([
+    _dup_sql("raw_production", [("part_serial_number", False)]),
+    _dup_sql("raw_telemetry", [("machine_id", False), ("recorded_at", True)]),
+    _dup_sql("raw_downtime", [("machine_id", False), ("start_time", True)]),
+    _dup_sql("raw_quality", [("machine_id", False), ("product_id", False), ("inspection_timestamp", True)]),
+    _dup_sql("incident_actions", [("action_id", False)]),
+])
+
+
+def _violation_sql(table: str, column: str, rule: str, ok: str) -> str:
+    return (f"SELECT '{table}' AS table_name, '{column}' AS column_name, '{rule}' AS rule_name, "
+            f"CAST(count(*) FILTER (WHERE NOT coalesce({ok}, false)) AS BIGINT) AS violations FROM {table}")
+
+
+DOMAIN_VIOLATIONS_SQL = "\nUNION ALL\n".join([
+    _violation_sql("raw_production", "event_timestamp", "not_null", "event_timestamp IS NOT NULL"),
+    _violation_sql("raw_production", "machine_id", "not_null", "machine_id IS NOT NULL"),
+    _violation_sql("raw_telemetry", "machine_id", "not_null", "machine_id IS NOT NULL"),
+    _violation_sql("raw_downtime", "machine_id", "not_null", "machine_id IS NOT NULL"),
+    _violation_sql("raw_downtime", "duration_minutes", "positive",
+                   f"NOT {_is_nan('duration_minutes')} AND duration_minutes > 0"),
+    _violation_sql("raw_quality", "inspected_count", "positive", "inspected_count > 0"),
+    _violation_sql("raw_quality", "defect_count", "at_most_inspected", "defect_count <= inspected_count"),
+    _violation_sql("raw_quality", "defect_count", "equals_scrap_plus_rework",
+                   "defect_count = scrap_count + rework_count"),
+    _violation_sql("incidents", "status", "enum", "status IN ('OPEN', 'ACKNOWLEDGED', 'INVESTIGATING', 'RESOLVED')"),
+    _violation_sql("incidents", "severity", "enum", "severity IN ('INFO', 'WARNING', 'CRITICAL')"),
+    _violation_sql("incident_actions", "action", "enum",
+                   "action IN ('ACKNOWLEDGE', 'ASSIGN', 'INVESTIGATE', 'RESOLVE')"),
+    _violation_sql("alert_rules", "comparison_operator", "enum",
+                   "comparison_operator IN ('<', '>', '<=', '>=', '==')"),
+])

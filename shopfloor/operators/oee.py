@@ -434,28 +434,26 @@ DAILY_WITH = f"WITH {CUR_PRODUCTION_CTE},\n{CUR_DOWNTIME_CTE},\n{KNOWN_DOWNTIME_
 
 DAILY_MACHINE_OEE_SQL = DAILY_WITH + "SELECT * FROM daily"
 
-SHIFT_OEE_SQL = f"""WITH {CUR_PRODUCTION_CTE},
-{CUR_DOWNTIME_CTE},
-{KNOWN_DOWNTIME_CTE},
-output AS (
+SHIFT_OEE_CTE = f"""shift_output AS (
     SELECT date_key, factory_id, line_id, machine_id, shift_id, count(*) AS total_production,
            count(*) FILTER (WHERE is_good_part) AS good_count, count(*) FILTER (WHERE is_scrap) AS scrap_count,
            sum(ideal_cycle_time_sec) AS ideal
     FROM cur_production GROUP BY ALL),
-stops AS (SELECT date_key, machine_id, shift_id, sum(duration_minutes) AS down FROM known_downtime GROUP BY ALL),
+shift_stops AS (SELECT date_key, machine_id, shift_id, sum(duration_minutes) AS down FROM known_downtime GROUP BY ALL),
 fac AS (SELECT factory_id, min(factory_name) AS factory_name FROM machines GROUP BY 1),
 lin AS (SELECT line_id, min(line_name) AS line_name, min(designed_capacity_uph) AS uph FROM machines GROUP BY 1),
-b AS (
+shift_base AS (
     SELECT o.*, CAST(coalesce(s.down, 0) AS DECIMAL(14,2)) AS down,
            CAST(greatest(0, 435 - coalesce(s.down, 0)) AS DECIMAL(14,2)) AS operating,
            f.factory_name, l.line_name, l.uph, m.machine_name
-    FROM output o
-    LEFT JOIN stops s ON s.date_key = o.date_key AND s.machine_id = o.machine_id AND s.shift_id = o.shift_id
+    FROM shift_output o
+    LEFT JOIN shift_stops s ON s.date_key = o.date_key AND s.machine_id = o.machine_id AND s.shift_id = o.shift_id
     LEFT JOIN fac f ON f.factory_id = o.factory_id
     LEFT JOIN lin l ON l.line_id = o.line_id
     LEFT JOIN machines m ON m.machine_id = o.machine_id),
-r AS (SELECT *, CAST(operating AS DOUBLE) / 435 AS a, {_PERF} AS p,
-             CAST(good_count AS DOUBLE) / NULLIF(total_production, 0) AS q FROM b)
+shift_rates AS (SELECT *, CAST(operating AS DOUBLE) / 435 AS a, {_PERF} AS p,
+             CAST(good_count AS DOUBLE) / NULLIF(total_production, 0) AS q FROM shift_base),
+shift_oee AS (
 SELECT date_key, {_FULL_DATE} AS full_date, factory_id, line_id, machine_id, shift_id,
        factory_name, line_name, machine_name,
        CASE shift_id WHEN 'SHIFT-M' THEN 'Morning Shift' WHEN 'SHIFT-A' THEN 'Afternoon Shift'
@@ -467,10 +465,11 @@ SELECT date_key, {_FULL_DATE} AS full_date, factory_id, line_id, machine_id, shi
        {_r('a * p * q', 4)} AS oee,
        {_r(_ratio('scrap_count', 'total_production') + ' * 100', 2)} AS rejection_rate_pct,
        {_r(_ratio('total_production', 'CAST(uph AS DOUBLE) * 435 / 60') + ' * 100', 2)} AS target_achievement_pct
-FROM r"""
+FROM shift_rates)"""
+
+SHIFT_OEE_SQL = f"WITH {CUR_PRODUCTION_CTE},\n{CUR_DOWNTIME_CTE},\n{KNOWN_DOWNTIME_CTE},\n{SHIFT_OEE_CTE}\nSELECT * FROM shift_oee"
 
-HOURLY_LINE_PERFORMANCE_SQL = f"""WITH {CUR_PRODUCTION_CTE}
-SELECT date_trunc('hour', event_timestamp) AS production_hour, factory_id, line_id, product_id,
+HOURLY_SELECT_SQL = f"""SELECT date_trunc('hour', event_timestamp) AS production_hour, factory_id, line_id, product_id,
        count(*) AS total_parts, count(*) FILTER (WHERE is_good_part) AS good_parts,
        count(*) FILTER (WHERE is_scrap) AS scrap_parts,
        {_r('avg(actual_cycle_time_sec)', 2)} AS avg_cycle_time_sec,
@@ -478,6 +477,8 @@ SELECT date_trunc('hour', event_timestamp) AS production_hour, factory_id, line_
        {_r(_ratio('count(*) FILTER (WHERE is_scrap)', 'count(*)') + ' * 100', 2)} AS scrap_rate_pct
 FROM cur_production GROUP BY ALL"""
 
+HOURLY_LINE_PERFORMANCE_SQL = f"WITH {CUR_PRODUCTION_CTE}\n{HOURLY_SELECT_SQL}"
+
 ROLLING_7D_OEE_SQL = DAILY_WITH + f"""SELECT full_date, machine_id, machine_name, oee AS daily_oee,
        {_r('avg(oee) OVER w7', 4)} AS rolling_7d_oee,
        lag(oee) OVER w AS prev_day_oee,

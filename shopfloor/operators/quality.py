@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopfloor.functions.numeric import dbl, rate4, round_half_up
+from shopfloor.functions.sqltext import r as _r
+from shopfloor.operators.curation import CUR_QUALITY_CTE
 
 
 def defect_pareto(quality: DataFrame, defect_reasons: DataFrame) -> DataFrame:
@@ -44,3 +46,30 @@ def scrap_rework_fpy(quality: DataFrame) -> DataFrame:
                       rate4("rework", "defects").alias("rework_ratio"),
                       round_half_up(fpy, 4).alias("first_pass_yield"))
 
+
+
+# ---- the same reports restated in DuckDB SQL ---------------------------------------------
+
+DEFECT_PARETO_SQL = f"""WITH {CUR_QUALITY_CTE},
+agg AS (
+    SELECT defect_id, count(*) AS inspections, CAST(sum(defect_count) AS BIGINT) AS defects,
+           CAST(sum(scrap_count) AS BIGINT) AS scrap_units, CAST(sum(scrap_cost_usd) AS DECIMAL(18,2)) AS scrap_cost_usd
+    FROM cur_quality GROUP BY defect_id),
+listed AS (SELECT a.*, r.defect_name, r.defect_category, r.is_critical
+           FROM agg a JOIN defect_reasons r ON r.defect_id = a.defect_id),
+ranked AS (SELECT *, sum(defects) OVER () AS total,
+                  sum(defects) OVER (ORDER BY defects DESC, defect_id ROWS UNBOUNDED PRECEDING) AS running,
+                  row_number() OVER (ORDER BY defects DESC, defect_id) AS rk FROM listed)
+SELECT defect_id, defect_name, defect_category, is_critical, inspections, defects, scrap_units, scrap_cost_usd,
+       {_r('CAST(defects AS DOUBLE) / total * 100', 2)} AS pct_of_defects,
+       {_r('CAST(running AS DOUBLE) / total * 100', 2)} AS cumulative_pct,
+       CAST(rk AS INTEGER) AS pareto_rank
+FROM ranked ORDER BY rk"""
+
+SCRAP_REWORK_FPY_SQL = f"""WITH {CUR_QUALITY_CTE}
+SELECT product_id, CAST(sum(inspected_count) AS BIGINT) AS inspected, CAST(sum(defect_count) AS BIGINT) AS defects,
+       CAST(sum(scrap_count) AS BIGINT) AS scrap, CAST(sum(rework_count) AS BIGINT) AS rework,
+       CAST(sum(scrap_cost_usd) AS DECIMAL(18,2)) AS scrap_cost_usd,
+       {_r('CAST(sum(rework_count) AS DOUBLE) / NULLIF(sum(defect_count), 0)', 4)} AS rework_ratio,
+       {_r('1 - CAST(sum(defect_count) AS DOUBLE) / NULLIF(sum(inspected_count), 0)', 4)} AS first_pass_yield
+FROM cur_quality GROUP BY product_id"""

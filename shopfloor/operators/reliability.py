@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from shopfloor.functions.numeric import dbl, ratio, round_half_up
 from shopfloor.functions.segmented import previous_value, running_max
+from shopfloor.functions.sqltext import r as _r
 from shopfloor.functions.timeparts import hours_between
-from shopfloor.operators.oee import known_reason_downtime
+from shopfloor.operators.curation import CUR_DOWNTIME_CTE, FAILURES_CTE, KNOWN_DOWNTIME_CTE
+from shopfloor.operators.oee import DAILY_WITH, known_reason_downtime
 
 
 def failures(downtime: DataFrame, reasons: DataFrame, machines: DataFrame) -> DataFrame:
@@ -145,3 +147,63 @@ def mtbf_trend(fails: DataFrame) -> DataFrame:
     return agg.select("machine_id", "week_start", "breakdowns",
                       round_half_up("_mtbf", 2).alias("mtbf_hours"),
                       round_half_up(dbl("_rep") / 60.0 / dbl("breakdowns"), 2).alias("mttr_hours"))
+
+
+# ---- the same reports restated in DuckDB SQL ---------------------------------------------
+
+FAILURE_WITH = f"WITH {CUR_DOWNTIME_CTE},\n{KNOWN_DOWNTIME_CTE},\n{FAILURES_CTE},\n"
+_TBF_CTE = f"""gaps AS (
+    SELECT *, lag(end_time) OVER (PARTITION BY machine_id ORDER BY start_time, downtime_id) AS prev_failure_end
+    FROM failures),
+tbf AS (
+    SELECT *, {_r('CAST(epoch_us(start_time) - epoch_us(prev_failure_end) AS DOUBLE) / 3.6e9', 2)} AS tbf_hours
+    FROM gaps)"""
+
+
+def _reliability_sql(where: str, mtbf: str) -> str:
+    return FAILURE_WITH + _TBF_CTE + f""",
+agg AS (
+    SELECT machine_id, count(*) AS total_breakdowns, sum(duration_minutes) AS rep, avg(tbf_hours) AS mtbf
+    FROM tbf {where} GROUP BY machine_id),
+hours AS (
+    SELECT machine_id, total_breakdowns, {_r('CAST(rep AS DOUBLE) / 60', 2)} AS total_repair_hours,
+           {_r('CAST(rep AS DOUBLE) / 60 / total_breakdowns', 2)} AS mttr_hours, {_r(mtbf, 2)} AS mtbf_hours
+    FROM agg)
+SELECT h.machine_id, m.machine_name, m.line_name, h.total_breakdowns, h.total_repair_hours, h.mttr_hours,
+       h.mtbf_hours,
+       {_r('mtbf_hours / NULLIF(mtbf_hours + mttr_hours, 0) * 100', 2)} AS inherent_availability_pct,
+       CAST(dense_rank() OVER (ORDER BY mtbf_hours DESC NULLS LAST) AS INTEGER) AS reliability_rank
+FROM hours h JOIN machines m ON m.machine_id = h.machine_id"""
+
+
+RELIABILITY_MTBF_SQL = _reliability_sql("WHERE tbf_hours IS NOT NULL", "mtbf")
+MACHINE_RELIABILITY_SQL = _reliability_sql("", "coalesce(mtbf, 72.5)")
+
+PREVIOUS_FAILURE_LAG_SQL = FAILURE_WITH + _TBF_CTE + """
+SELECT downtime_id, machine_id, start_time, end_time, prev_failure_end FROM tbf"""
+
+PREVIOUS_FAILURE_MAX_END_SQL = FAILURE_WITH.rstrip(",\n") + """
+SELECT downtime_id, machine_id, start_time, end_time,
+       max(end_time) OVER (PARTITION BY machine_id ORDER BY start_time, downtime_id
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_failure_end
+FROM failures"""
+
+MTBF_TREND_SQL = FAILURE_WITH + _TBF_CTE + f"""
+SELECT machine_id, CAST(date_trunc('week', timezone('UTC', start_time)) AS DATE) AS week_start,
+       count(*) AS breakdowns, {_r('avg(tbf_hours)', 2)} AS mtbf_hours,
+       {_r('CAST(sum(duration_minutes) AS DOUBLE) / 60 / count(*)', 2)} AS mttr_hours
+FROM tbf WHERE tbf_hours IS NOT NULL GROUP BY ALL"""
+
+MTBF_MTTR_CLASSIC_SQL = DAILY_WITH + f""", per_machine AS (
+    SELECT machine_id, CAST(sum(operating_minutes) AS DOUBLE) / 60 AS op_h,
+           CAST(sum(unplanned_downtime_minutes) AS DOUBLE) / 60 AS rep_h,
+           CAST(sum(breakdown_count) AS BIGINT) AS breakdowns
+    FROM daily GROUP BY machine_id),
+ratios AS (
+    SELECT *, op_h / NULLIF(breakdowns, 0) AS mtbf,
+           CASE WHEN breakdowns = 0 THEN 0.0 ELSE rep_h / breakdowns END AS mttr
+    FROM per_machine)
+SELECT machine_id, {_r('op_h', 2)} AS operating_hours, {_r('rep_h', 2)} AS repair_hours, breakdowns,
+       {_r('mtbf', 2)} AS mtbf_hours, {_r('mttr', 2)} AS mttr_hours,
+       {_r('CASE WHEN breakdowns = 0 THEN 1.0 ELSE mtbf / NULLIF(mtbf + mttr, 0) END', 4)} AS availability
+FROM ratios"""

@@ -15,7 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.functions.numeric import count_true, dbl, pct2, round_dec
+from shopfloor.functions.sqltext import is_nan as _is_nan
+from shopfloor.functions.sqltext import r as _r
 from shopfloor.functions.timeparts import shift_of, shift_start
+from shopfloor.operators.curation import (CUR_DOWNTIME_CTE, CUR_PRODUCTION_CTE, CUR_TELEMETRY_CTE,
+                                          KNOWN_DOWNTIME_CTE)
+from shopfloor.operators.oee import DAILY_CTE, SHIFT_OEE_CTE
 
 ALERT_COLUMNS = ["rule_id", "machine_id", "shift_id", "date_key", "triggered_at", "metric_name",
                  "observed_value", "threshold_value", "severity", "status"]
@@ -233,3 +238,146 @@ def default_rules(rules: DataFrame) -> DataFrame:
                                                     F.col("threshold_value").cast("decimal(12,4)"))
     return stored.unionByName(seeded)
 
+
+
+# ---- the same alerts restated in DuckDB SQL ----------------------------------------------
+
+def _alert_id_sql(rule: str, machine: str, ts: str) -> str:
+    key = f"concat_ws('|', {rule}, {machine}, strftime(timezone('UTC', {ts}), '%Y-%m-%dT%H:%M:%S.%f'))"
+    return f"('ALT-' || substr(sha256({key}), 1, 32))"
+
+
+_REFERENCE_ALERTS = """reference_alerts AS (
+    (SELECT r.rule_id, t.machine_id, 'SHIFT-M' AS shift_id, t.date_key, t.recorded_at AS triggered_at,
+            'VIBRATION_RMS' AS metric_name, CAST(t.vibration_rms AS DECIMAL(12,4)) AS observed_value,
+            CAST(r.threshold_value AS DECIMAL(12,4)) AS threshold_value, r.severity, 'OPEN' AS status
+     FROM cur_telemetry t JOIN alert_rules r ON r.metric_name = 'VIBRATION_RMS' AND t.vibration_rms > r.threshold_value
+     WHERE t.is_anomaly ORDER BY t.recorded_at, t.machine_id, r.rule_id LIMIT 50)
+    UNION ALL
+    (SELECT r.rule_id, d.machine_id, d.shift_id, d.date_key, d.start_time AS triggered_at,
+            'DOWNTIME_MINUTES' AS metric_name, CAST(d.duration_minutes AS DECIMAL(12,4)) AS observed_value,
+            CAST(r.threshold_value AS DECIMAL(12,4)) AS threshold_value, r.severity, 'OPEN' AS status
+     FROM cur_downtime d JOIN alert_rules r ON r.metric_name = 'DOWNTIME_MINUTES' AND d.duration_minutes > r.threshold_value
+     ORDER BY d.start_time, d.machine_id, r.rule_id LIMIT 50))"""
+
+ALERTS_VIBRATION_SQL = f"""WITH {CUR_TELEMETRY_CTE},
+{CUR_DOWNTIME_CTE},
+{_REFERENCE_ALERTS}
+SELECT * FROM reference_alerts WHERE metric_name = 'VIBRATION_RMS'"""
+
+ALERTS_DOWNTIME_SQL = f"""WITH {CUR_TELEMETRY_CTE},
+{CUR_DOWNTIME_CTE},
+{_REFERENCE_ALERTS}
+SELECT * FROM reference_alerts WHERE metric_name = 'DOWNTIME_MINUTES'"""
+
+_INCIDENT_CASES = " ".join(
+    f"WHEN '{metric}' THEN '{name}'" for metric, (name, _) in INCIDENT_TEXT.items())
+_CAUSE_CASES = " ".join(
+    f"WHEN '{metric}' THEN '{cause}'" for metric, (_, cause) in INCIDENT_TEXT.items())
+
+_INCIDENTS_CTE = f"""opened AS (
+    SELECT *, {_alert_id_sql('rule_id', 'machine_id', 'triggered_at')} AS alert_id FROM reference_alerts),
+incidents_opened AS (
+    SELECT 'INC-' || substr(sha256(alert_id), 1, 32) AS incident_id, alert_id, rule_id, machine_id, triggered_at,
+           CASE metric_name {_INCIDENT_CASES} END AS rule_name, metric_name, observed_value, threshold_value,
+           severity, 'OPEN' AS status, CASE metric_name {_CAUSE_CASES} END AS root_cause
+    FROM opened)"""
+
+INCIDENTS_FROM_ALERTS_SQL = f"""WITH {CUR_TELEMETRY_CTE},
+{CUR_DOWNTIME_CTE},
+{_REFERENCE_ALERTS},
+{_INCIDENTS_CTE}
+SELECT * FROM incidents_opened"""
+
+OPEN_INCIDENTS_FROM_ALERTS_SQL = f"""WITH {CUR_TELEMETRY_CTE},
+{CUR_DOWNTIME_CTE},
+{_REFERENCE_ALERTS},
+{_INCIDENTS_CTE}
+SELECT alert_id, rule_id, machine_id, triggered_at, rule_name, metric_name, observed_value, threshold_value,
+       severity, status, root_cause FROM incidents_opened"""
+
+BATCH_RATES_CTE = f"""batch_rates AS (
+    SELECT batch_id, machine_id, parts, scrap_parts,
+           {_r('CAST(scrap_parts AS DOUBLE) / parts * 100', 2)} AS rejection_rate_pct,
+           last_event_at, date_key, shift_id
+    FROM (SELECT batch_id, machine_id, count(*) OVER w AS parts,
+                 sum(CASE WHEN is_scrap THEN 1 ELSE 0 END) OVER w AS scrap_parts,
+                 event_timestamp AS last_event_at, date_key, shift_id,
+                 row_number() OVER (PARTITION BY batch_id, machine_id
+                                    ORDER BY event_timestamp DESC, part_serial_number) AS rn
+          FROM cur_production WINDOW w AS (PARTITION BY batch_id, machine_id))
+    WHERE rn = 1)"""
+
+BATCH_REJECTION_RATES_SQL = f"""WITH {CUR_PRODUCTION_CTE},
+{BATCH_RATES_CTE}
+SELECT batch_id, machine_id, CAST(parts AS BIGINT) AS parts, CAST(scrap_parts AS BIGINT) AS scrap_parts,
+       rejection_rate_pct, last_event_at, date_key, shift_id FROM batch_rates"""
+
+_SHIFT_OF_HOUR = ("CASE WHEN hour(timezone('UTC', recorded_at)) >= 6 AND hour(timezone('UTC', recorded_at)) < 14 "
+                  "THEN 'SHIFT-M' WHEN hour(timezone('UTC', recorded_at)) >= 14 AND "
+                  "hour(timezone('UTC', recorded_at)) < 22 THEN 'SHIFT-A' ELSE 'SHIFT-N' END")
+_SHIFT_START = ("timezone('UTC', CAST(full_date AS TIMESTAMP) + to_hours(CASE shift_id WHEN 'SHIFT-M' THEN 6 "
+                "WHEN 'SHIFT-A' THEN 14 WHEN 'SHIFT-N' THEN 22 END))")
+
+_METRICS_CTE = f"""metric_rows AS (
+    SELECT 'OEE' AS metric_name, machine_id, shift_id, date_key, {_SHIFT_START} AS triggered_at,
+           CAST(oee AS DOUBLE) AS value FROM shift_oee
+    UNION ALL
+    SELECT 'TARGET_ACHIEVEMENT', machine_id, shift_id, date_key, {_SHIFT_START}, target_achievement_pct FROM shift_oee
+    UNION ALL
+    SELECT 'DOWNTIME_MINUTES', machine_id, shift_id, date_key, start_time, CAST(duration_minutes AS DOUBLE)
+    FROM known_downtime WHERE NOT is_planned
+    UNION ALL
+    SELECT 'REJECTION_RATE', machine_id, shift_id, date_key, last_event_at, rejection_rate_pct FROM batch_rates
+    UNION ALL
+    SELECT 'VIBRATION_RMS', machine_id, {_SHIFT_OF_HOUR}, date_key, recorded_at, CAST(vibration_rms AS DOUBLE)
+    FROM cur_telemetry
+    UNION ALL
+    SELECT 'TEMPERATURE_C', machine_id, {_SHIFT_OF_HOUR}, date_key, recorded_at, CAST(temperature_c AS DOUBLE)
+    FROM cur_telemetry
+    UNION ALL
+    SELECT 'PRESSURE_BAR', machine_id, {_SHIFT_OF_HOUR}, date_key, recorded_at, CAST(pressure_bar AS DOUBLE)
+    FROM cur_telemetry
+    UNION ALL
+    SELECT 'QUALITY_RATE', machine_id, NULL, date_key, timezone('UTC', CAST(full_date AS TIMESTAMP)), quality_rate
+    FROM daily WHERE quality_rate IS NOT NULL)"""
+
+EVALUATED_CTE = f"""evaluated AS (
+    SELECT r.rule_id, x.machine_id, x.shift_id, x.date_key, x.triggered_at, x.metric_name,
+           CAST(round(CAST(x.value AS DECIMAL(28,10)), 4) AS DECIMAL(12,4)) AS observed_value,
+           CAST(r.threshold_value AS DECIMAL(12,4)) AS threshold_value, r.severity, 'OPEN' AS status
+    FROM metric_rows x
+    LEFT JOIN machines m ON m.machine_id = x.machine_id
+    JOIN alert_rules r ON r.is_active AND r.metric_name = x.metric_name
+                      AND (r.machine_type IS NULL OR r.machine_type = m.machine_type)
+    WHERE x.value IS NOT NULL AND NOT {_is_nan('x.value')}
+      AND CASE r.comparison_operator
+            WHEN '<' THEN x.value < CAST(r.threshold_value AS DOUBLE)
+            WHEN '>' THEN x.value > CAST(r.threshold_value AS DOUBLE)
+            WHEN '<=' THEN x.value <= CAST(r.threshold_value AS DOUBLE)
+            WHEN '>=' THEN x.value >= CAST(r.threshold_value AS DOUBLE)
+            WHEN '==' THEN x.value = CAST(r.threshold_value AS DOUBLE)
+            ELSE false END)"""
+
+EVALUATE_WITH = (f"WITH {CUR_PRODUCTION_CTE},\n{CUR_DOWNTIME_CTE},\n{KNOWN_DOWNTIME_CTE},\n{CUR_TELEMETRY_CTE},\n"
+                 f"{DAILY_CTE},\n{SHIFT_OEE_CTE},\n{BATCH_RATES_CTE},\n{_METRICS_CTE},\n{EVALUATED_CTE}\n")
+
+EVALUATE_RULES_SQL = EVALUATE_WITH + "SELECT * FROM evaluated"
+PRESSURE_AND_QUALITY_ALERTS_SQL = EVALUATE_WITH + \
+    "SELECT * FROM evaluated WHERE metric_name IN ('PRESSURE_BAR', 'QUALITY_RATE')"
+STREAM_ALERTS_SQL = EVALUATE_WITH + \
+    "SELECT * FROM evaluated WHERE metric_name IN ('VIBRATION_RMS', 'TEMPERATURE_C', 'PRESSURE_BAR')"
+ALERT_LISTING_SQL = EVALUATE_WITH + \
+    "SELECT * FROM evaluated ORDER BY triggered_at DESC, machine_id, rule_id LIMIT 50"
+
+_SEEDS = ",\n        ".join(
+    f"('RULE-STD-{i + 1:02d}', '{m}', '{op}', CAST({t} AS DECIMAL(12,4)), '{sev}', CAST(NULL AS VARCHAR), true)"
+    for i, (m, op, t, sev) in enumerate(STANDARD_RULES))
+
+DEFAULT_RULES_SQL = f"""SELECT rule_id, metric_name, comparison_operator, CAST(threshold_value AS DECIMAL(12,4)) AS threshold_value,
+       severity, machine_type, is_active FROM alert_rules
+UNION ALL
+SELECT * FROM (VALUES
+        {_SEEDS}) AS seeds(rule_id, metric_name, comparison_operator, threshold_value, severity, machine_type,
+                           is_active)
+WHERE NOT EXISTS (SELECT 1 FROM alert_rules)"""

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.functions.numeric import count_true, dbl, pct2
+from shopfloor.functions.sqltext import r as _r
+from shopfloor.operators.curation import CUR_TELEMETRY_CTE
 from shopfloor.session import shared_dir
 
 VIBRATION_LIMIT = 4.5
@@ -173,3 +175,63 @@ def ewma_vibration(telemetry: DataFrame) -> DataFrame:
     return (local.join(carries, ["machine_id", "_day"]).join(first, ["machine_id", "_day"])
             .select("machine_id", "recorded_at", "vibration_rms", ewma.alias("ewma"),
                     (ewma > EWMA_DRIFT_LEVEL).alias("drifting")))
+
+
+# ---- the same reports restated in DuckDB SQL ---------------------------------------------
+
+_TEL_WITH = f"WITH {CUR_TELEMETRY_CTE}\n"
+
+FLEET_STATUS_SQL = f"""WITH {CUR_TELEMETRY_CTE},
+latest AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY machine_id ORDER BY recorded_at DESC) AS rn
+                   FROM cur_telemetry) WHERE rn = 1)
+SELECT m.machine_id, m.machine_name, m.machine_type, m.ideal_cycle_time_sec, m.is_bottleneck, m.line_id,
+       m.line_name, m.factory_id, m.factory_name,
+       coalesce(CAST(l.vibration_rms AS DOUBLE), 1.5) AS current_vibration_rms,
+       coalesce(CAST(l.temperature_c AS DOUBLE), 55.0) AS current_temperature_c,
+       coalesce(CAST(l.pressure_bar AS DOUBLE), 120.0) AS current_pressure_bar,
+       coalesce(l.is_anomaly, false) AS has_anomaly,
+       CASE WHEN m.machine_id IN (SELECT machine_id FROM incidents
+                                  WHERE status IN ('OPEN', 'ACKNOWLEDGED', 'INVESTIGATING')) THEN 'DOWNTIME'
+            WHEN coalesce(l.is_anomaly, false) THEN 'WARNING' ELSE 'RUNNING' END AS machine_status
+FROM machines m LEFT JOIN latest l ON l.machine_id = m.machine_id
+ORDER BY m.machine_id"""
+
+MACHINE_TELEMETRY_SQL = _TEL_WITH + f"""SELECT * FROM (
+    SELECT {", ".join(TREND_COLUMNS)} FROM cur_telemetry WHERE machine_id = '{DEFAULT_MACHINE}'
+    ORDER BY recorded_at DESC LIMIT 60)
+ORDER BY recorded_at"""
+
+_MONTH = (f"machine_id = '{DEFAULT_MACHINE}' AND recorded_at >= TIMESTAMPTZ '2026-08-01 00:00:00+00' "
+          "AND recorded_at < TIMESTAMPTZ '2026-09-01 00:00:00+00'")
+
+TELEMETRY_ANOMALY_SCAN_SQL = _TEL_WITH + f"""SELECT {", ".join(SCAN_COLUMNS)} FROM cur_telemetry
+WHERE {_MONTH} AND (vibration_rms > 4.5 OR temperature_c > 85) ORDER BY recorded_at"""
+
+TELEMETRY_ANOMALY_FLAG_SCAN_SQL = _TEL_WITH + f"""SELECT {", ".join(SCAN_COLUMNS)} FROM cur_telemetry
+WHERE {_MONTH} AND is_anomaly ORDER BY recorded_at"""
+
+THRESHOLD_FLAGS_SQL = _TEL_WITH + """SELECT machine_id, recorded_at, vibration_rms > 4.5 AS vibration_high,
+       temperature_c > 85 AS temperature_high FROM cur_telemetry"""
+
+ANOMALY_HEATMAP_SQL = _TEL_WITH + f"""SELECT machine_id, CAST(hour(timezone('UTC', recorded_at)) AS INTEGER) AS hour_of_day,
+       count(*) AS readings, count(*) FILTER (WHERE is_anomaly) AS anomalies,
+       {_r('CAST(count(*) FILTER (WHERE is_anomaly) AS DOUBLE) / count(*) * 100', 2)} AS anomaly_pct
+FROM cur_telemetry GROUP BY ALL"""
+
+TELEMETRY_ZSCORE_OUTLIERS_SQL = f"""WITH {CUR_TELEMETRY_CTE},
+stats AS (SELECT machine_id, avg(CAST(vibration_rms AS DOUBLE)) AS mu,
+                 stddev_pop(CAST(vibration_rms AS DOUBLE)) AS sd FROM cur_telemetry GROUP BY 1)
+SELECT t.machine_id, t.recorded_at, t.vibration_rms, (CAST(t.vibration_rms AS DOUBLE) - s.mu) / s.sd AS z, t.is_anomaly
+FROM cur_telemetry t JOIN stats s ON s.machine_id = t.machine_id
+WHERE s.sd > 0 AND abs((CAST(t.vibration_rms AS DOUBLE) - s.mu) / s.sd) > 3"""
+
+EWMA_VIBRATION_SQL = f"""WITH RECURSIVE {CUR_TELEMETRY_CTE},
+seq AS (SELECT machine_id, recorded_at, vibration_rms,
+               row_number() OVER (PARTITION BY machine_id ORDER BY recorded_at) AS i FROM cur_telemetry),
+e AS (
+    SELECT machine_id, recorded_at, vibration_rms, i, CAST(vibration_rms AS DOUBLE) AS ewma FROM seq WHERE i = 1
+    UNION ALL
+    SELECT s.machine_id, s.recorded_at, s.vibration_rms, s.i, 0.1 * CAST(s.vibration_rms AS DOUBLE) + 0.9 * e.ewma
+    FROM e JOIN seq s ON s.machine_id = e.machine_id AND s.i = e.i + 1)
+SELECT machine_id, recorded_at, vibration_rms, ewma, ewma > 3.0 AS drifting FROM e"""

@@ -112,7 +112,7 @@ def quality_rejections(raw: DataFrame) -> DataFrame:
 
 # ---- the same rules restated in DuckDB SQL ------------------------------------------
 
-_TS_OK = ("(regexp_full_match(coalesce(event_timestamp, ''), "
+TIMESTAMP_OK_SQL = ("(regexp_full_match(coalesce(event_timestamp, ''), "
           "'[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') "
           "AND try_strptime(event_timestamp, '%Y-%m-%d %H:%M:%S') IS NOT NULL)")
 
@@ -122,7 +122,7 @@ def _q(col: str) -> str:
 
 
 PRODUCTION_REASON_SQL = f"""CASE
-    WHEN NOT {_TS_OK} THEN 'INVALID_TIMESTAMP_FORMAT'
+    WHEN NOT {TIMESTAMP_OK_SQL} THEN 'INVALID_TIMESTAMP_FORMAT'
     WHEN NOT {number_ok('ideal_cycle_time_sec', 'ideal_cycle_time_sec > 0')}
         THEN 'INVALID_IDEAL_CYCLE_TIME: Must be > 0'
     WHEN NOT {number_ok('actual_cycle_time_sec', 'actual_cycle_time_sec > 0')}

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.functions.numeric import count_true, dbl, round_half_up
+from shopfloor.functions.sqltext import r as _r
 from shopfloor.functions.timeparts import SHIFTS, date_key
 from shopfloor.operators import curation as C
 from shopfloor.operators import oee as O
@@ -253,3 +254,57 @@ def ingest_batch(spark: SparkSession, wh: Warehouse, landing: Landing, batch_id:
                       F.col("_q").cast("bigint").alias("quarantine_rows"),
                       F.lit(n_opened).cast("bigint").alias("incidents_opened")))
     return counts, report
+
+
+# ---- results of a first load into an empty warehouse, restated in DuckDB SQL -----------------
+
+_LOAD_WITH = (f"WITH {C.CUR_PRODUCTION_CTE},\n{C.CUR_TELEMETRY_CTE},\n{C.CUR_DOWNTIME_CTE},\n{C.CUR_QUALITY_CTE},\n"
+              f"""counts AS (
+    SELECT (SELECT count(*) FROM cur_production) AS fact_production_rows,
+           (SELECT count(*) FROM cur_telemetry) AS fact_sensor_telemetry_rows,
+           (SELECT count(*) FROM cur_downtime) AS fact_downtime_rows,
+           (SELECT count(*) FROM cur_quality) AS fact_quality_rows,
+           (SELECT count(*) FROM ({V.PRODUCTION_REJECTIONS_SQL})) + (SELECT count(*) FROM ({V.TELEMETRY_REJECTIONS_SQL}))
+           + (SELECT count(*) FROM ({V.DOWNTIME_REJECTIONS_SQL})) + (SELECT count(*) FROM ({V.QUALITY_REJECTIONS_SQL}))
+               AS quarantine_rows,
+           (SELECT count(*) FROM raw_production) + (SELECT count(*) FROM raw_telemetry)
+           + (SELECT count(*) FROM raw_downtime) + (SELECT count(*) FROM raw_quality) AS rows_extracted,
+           (SELECT count(*) FILTER (WHERE is_anomaly) FROM cur_telemetry) AS sensor_anomalies)\n""")
+
+DATA_QUALITY_REPORT_SQL = _LOAD_WITH + f"""SELECT fact_production_rows, fact_sensor_telemetry_rows, fact_downtime_rows, fact_quality_rows,
+       quarantine_rows, total_records_stored, rows_extracted, rows_loaded, quarantine_rows AS rows_rejected,
+       rows_extracted - quarantine_rows - rows_loaded AS rows_deduplicated,
+       CASE WHEN rows_extracted = 0 THEN 100.0 ELSE {_r('CAST(rows_loaded AS DOUBLE) / rows_extracted * 100', 2)} END
+           AS data_validity_pct,
+       CASE WHEN total_records_stored = 0 THEN 0.0
+            ELSE {_r('CAST(quarantine_rows AS DOUBLE) / total_records_stored * 100', 3)} END AS quarantine_rate_pct,
+       sensor_anomalies,
+       CASE WHEN fact_sensor_telemetry_rows = 0 THEN 0.0
+            ELSE {_r('CAST(sensor_anomalies AS DOUBLE) / fact_sensor_telemetry_rows * 100', 2)} END AS anomaly_rate_pct,
+       (SELECT count(*) FROM incidents WHERE status = 'OPEN') AS open_incidents,
+       (SELECT count(*) FROM incidents WHERE status = 'RESOLVED') AS resolved_incidents,
+       CASE WHEN rows_extracted = 0 OR {_r('CAST(rows_loaded AS DOUBLE) / rows_extracted * 100', 2)} >= 98
+            THEN 'EXCELLENT' ELSE 'WARNING' END AS overall_data_health
+FROM (SELECT *, fact_production_rows + fact_sensor_telemetry_rows + fact_downtime_rows + fact_quality_rows
+                + quarantine_rows AS total_records_stored,
+             fact_production_rows + fact_sensor_telemetry_rows + fact_downtime_rows + fact_quality_rows AS rows_loaded
+      FROM counts)"""
+
+INGEST_BATCH_SQL = _LOAD_WITH + f""", opened AS (SELECT count(*) AS n FROM ({R.OPEN_INCIDENTS_FROM_ALERTS_SQL}))
+SELECT 'batch-full-load' AS batch_identifier, fact_production_rows, fact_sensor_telemetry_rows,
+       fact_downtime_rows, fact_quality_rows, quarantine_rows, (SELECT n FROM opened) AS incidents_opened
+FROM counts"""
+
+SEED_REFERENCE_DIMS_SQL = """SELECT 'machine' AS dimension, machine_id AS key_value, 'inserted' AS action FROM machines
+UNION ALL SELECT DISTINCT 'line', line_id, 'inserted' FROM machines
+UNION ALL SELECT DISTINCT 'factory', factory_id, 'inserted' FROM machines
+UNION ALL SELECT 'product', product_id, 'inserted' FROM products
+UNION ALL SELECT 'downtime_reason', reason_id, 'inserted' FROM downtime_reasons
+UNION ALL SELECT 'defect_reason', defect_id, 'inserted' FROM defect_reasons
+UNION ALL SELECT 'shift', s, 'inserted' FROM (VALUES ('SHIFT-M'), ('SHIFT-A'), ('SHIFT-N')) t(s)
+UNION ALL SELECT 'date', strftime(CAST(d AS DATE), '%Y%m%d'), 'inserted'
+          FROM generate_series(TIMESTAMP '2026-07-01', TIMESTAMP '2026-09-16', INTERVAL 1 DAY) g(d)"""
+
+REFRESH_VIEWS_SQL = (O.DAILY_WITH + ", hourly AS (" + O.HOURLY_SELECT_SQL + ")\n"
+                     "SELECT 'daily_machine_oee' AS view_name, (SELECT count(*) FROM daily) AS row_count\n"
+                     "UNION ALL SELECT 'hourly_line_performance', (SELECT count(*) FROM hourly)")
