@@ -18,13 +18,17 @@ PLANNED_SHIFT_MINUTES = 435
 PLANNED_DAY_MINUTES = PLANNED_SHIFT_MINUTES * len(SHIFTS)
 
 RAW_TIMESTAMP_PATTERN = "yyyy-MM-dd HH:mm:ss"
-RAW_TIMESTAMP_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
 def parse_raw_timestamp(c: Column | str) -> Column:
-    """Parse 'yyyy-MM-dd HH:mm:ss' text as a UTC instant; NULL for anything else."""
+    """Parse 'yyyy-MM-dd HH:mm:ss' text as a UTC instant; NULL for anything else.
+
+    The pattern parse is strict (fixed-width fields, real calendar dates and
+    times); the length test rejects anything around an otherwise valid stamp,
+    such as a fraction of a second. Cheaper per row than a regular expression.
+    """
     c = col_(c)
-    return F.when(c.rlike(RAW_TIMESTAMP_REGEX),
+    return F.when(F.length(c) == len("yyyy-MM-dd HH:mm:ss"),
                   F.try_to_timestamp(c, F.lit(RAW_TIMESTAMP_PATTERN)))
 
 

@@ -1,16 +1,20 @@
 """Curated facts: valid raw rows, first landing per natural key, typed.
 
-Deduplication is a hash aggregate keyed on the natural key that keeps the row
-with the least (landed_at, tie-breaker) via ``min_by``. Unlike a
-``row_number`` window this needs no sort and combines map-side, so re-sends
-and exact copies collapse before the shuffle.
+Deduplication keeps, per natural key, the row with the least (landed_at,
+tie-breaker): ``row_number()`` over the key ordered by those two columns.
+Re-sends are rare (about 1 % of rows), so a map-side combine would save
+little, while the window form keeps every column an ordinary column: Catalyst
+prunes the ones a query does not use all the way into the Parquet scan,
+which an aggregate over a whole-row struct would prevent. Natural keys are
+near-unique, so the shuffle on them is evenly spread even when one machine
+sends a large share of the rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopfloor.functions.numeric import ratio, round_dec
@@ -45,11 +49,10 @@ QUALITY_KEY = ["machine_id", "product_id", "inspection_timestamp"]
 
 
 def first_landing(valid: DataFrame, key: Sequence[str], tie_breaker: str) -> DataFrame:
-    """One row per key: the one with least (landed_at, tie_breaker)."""
-    others = [c for c in valid.columns if c not in key]
-    picked = (valid.groupBy(*key)
-                   .agg(F.min_by(F.struct(*others), F.struct("landed_at", tie_breaker)).alias("_row")))
-    return picked.select(*key, *[F.col(f"_row.{c}").alias(c) for c in others])
+    """One row per key: the one with least (landed_at, tie_breaker); NULL key parts group together."""
+    w = Window.partitionBy(*key).orderBy(F.col("landed_at").asc(), F.col(tie_breaker).asc())
+    return valid.withColumn("_landing_rank", F.row_number().over(w)) \
+        .where(F.col("_landing_rank") == 1).drop("_landing_rank")
 
 
 def curate_production(checked: DataFrame) -> DataFrame:

@@ -26,12 +26,15 @@ def _quoted(c: str) -> Column:
 def with_known_flag(df: DataFrame, dim: DataFrame, key: str, flag: str) -> DataFrame:
     """Add ``flag`` = whether ``df[key]`` equals some ``dim[key]`` exactly.
 
-    The dimension's key list is distinct, so the left join never multiplies
-    rows. Whether it is broadcast is left to the planner's size estimate.
+    Dimension keys are unique (the registry and reference lists promise it),
+    so the left join never multiplies rows and needs no distinct pass.
+    Whether the key list is broadcast is left to the planner's size estimate
+    (reference lists are broadcast by their reader).
     """
-    ids = dim.select(F.col(key).alias(f"_{flag}_id")).distinct().withColumn(flag, F.lit(True))
-    joined = df.join(ids, df[key] == ids[f"_{flag}_id"], "left").drop(f"_{flag}_id")
-    return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    ids = dim.select(F.col(key).alias(f"_{flag}_id"), F.lit(True).alias(f"_{flag}_hit"))
+    joined = df.join(ids, df[key] == ids[f"_{flag}_id"], "left")
+    return joined.withColumn(flag, F.coalesce(F.col(f"_{flag}_hit"), F.lit(False))) \
+        .drop(f"_{flag}_id", f"_{flag}_hit")
 
 
 def production_checked(raw: DataFrame, machines: DataFrame, products: DataFrame) -> DataFrame:
