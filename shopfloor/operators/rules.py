@@ -211,8 +211,12 @@ def alert_listing(alerts: DataFrame, severity: str | None = None, limit: int = 5
     df = alerts
     if severity is not None and severity.upper() != "ALL":
         df = df.where(F.col("severity") == severity.upper())
-    return df.orderBy(F.col("triggered_at").desc(), F.col("machine_id").asc(),
-                      F.col("rule_id").asc()).limit(limit)
+    # The last three keys only break ties between alerts that share (rule,
+    # machine, instant), which happens when one machine-shift was sent under
+    # two line or factory ids.
+    return df.orderBy(F.col("triggered_at").desc(), F.col("machine_id").asc(), F.col("rule_id").asc(),
+                      F.col("metric_name").asc(), F.col("observed_value").asc(),
+                      F.col("shift_id").asc_nulls_first()).limit(limit)
 
 
 RULE_COLUMNS = ["rule_id", "metric_name", "comparison_operator", "threshold_value", "severity",
@@ -368,7 +372,8 @@ PRESSURE_AND_QUALITY_ALERTS_SQL = EVALUATE_WITH + \
 STREAM_ALERTS_SQL = EVALUATE_WITH + \
     "SELECT * FROM evaluated WHERE metric_name IN ('VIBRATION_RMS', 'TEMPERATURE_C', 'PRESSURE_BAR')"
 ALERT_LISTING_SQL = EVALUATE_WITH + \
-    "SELECT * FROM evaluated ORDER BY triggered_at DESC, machine_id, rule_id LIMIT 50"
+    ("SELECT * FROM evaluated ORDER BY triggered_at DESC, machine_id, rule_id, metric_name, observed_value, "
+     "shift_id NULLS FIRST LIMIT 50")
 
 _SEEDS = ",\n        ".join(
     f"('RULE-STD-{i + 1:02d}', '{m}', '{op}', CAST({t} AS DECIMAL(12,4)), '{sev}', CAST(NULL AS VARCHAR), true)"
