@@ -353,6 +353,32 @@ def machine_oee(daily: DataFrame, machines: DataFrame, incidents: DataFrame,
             .orderBy(F.col("oee").desc(), F.col("machine_id").asc()))
 
 
+def oee_losses(daily: DataFrame) -> DataFrame:
+    """The three OEE losses of each machine-day expressed in minutes.
+
+    Of the planned minutes, availability loses the downtime (planned minus
+    operating), performance loses the operating minutes not covered by ideal
+    cycle time, and quality loses the ideal minutes spent on parts that were
+    not good. What remains is the valuable time, so valuable / planned equals
+    availability x performance x quality. Days without parts lose nothing to
+    quality.
+    """
+    planned = dbl("planned_production_minutes")
+    operating = dbl("operating_minutes")
+    effective = F.least(operating, dbl("total_ideal_time_sec") / 60.0)
+    good_share = F.coalesce(ratio("good_units", "total_units_produced"), F.lit(1.0))
+    availability_loss = planned - operating
+    performance_loss = operating - effective
+    quality_loss = effective * (F.lit(1.0) - good_share)
+    valuable = effective * good_share
+    return daily.select(
+        "machine_id", "full_date", planned.alias("planned_minutes"),
+        round_half_up(availability_loss, 2).alias("availability_loss_minutes"),
+        round_half_up(performance_loss, 2).alias("performance_loss_minutes"),
+        round_half_up(quality_loss, 2).alias("quality_loss_minutes"),
+        round_half_up(valuable, 2).alias("valuable_minutes"), "oee")
+
+
 DASHBOARD_COLUMNS = [
     "production_id", "event_timestamp", "date_key", "factory_id", "line_id", "machine_id",
     "product_id", "shift_id", "part_serial_number", "is_good_part", "is_scrap",
@@ -572,3 +598,16 @@ ORDER BY oee DESC, m.machine_id"""
 
 DASHBOARD_SLICE_SQL = f"""WITH {CUR_PRODUCTION_CTE}
 SELECT {", ".join(DASHBOARD_COLUMNS)} FROM cur_production"""
+
+OEE_LOSSES_SQL = DAILY_WITH + f""", losses AS (
+    SELECT machine_id, full_date, CAST(planned_production_minutes AS DOUBLE) AS planned,
+           CAST(operating_minutes AS DOUBLE) AS operating,
+           least(CAST(operating_minutes AS DOUBLE), CAST(total_ideal_time_sec AS DOUBLE) / 60) AS effective,
+           coalesce({_ratio('good_units', 'total_units_produced')}, 1.0) AS good_share, oee
+    FROM daily)
+SELECT machine_id, full_date, planned AS planned_minutes,
+       {_r('planned - operating', 2)} AS availability_loss_minutes,
+       {_r('operating - effective', 2)} AS performance_loss_minutes,
+       {_r('effective * (1.0 - good_share)', 2)} AS quality_loss_minutes,
+       {_r('effective * good_share', 2)} AS valuable_minutes, oee
+FROM losses"""

@@ -46,6 +46,7 @@ ORACLES: dict[str, str] = {
     "oee_30d_from_view": O.OEE_30D_FROM_VIEW_SQL,
     "oee_band": O.OEE_BAND_SQL,
     "oee_rollup": O.OEE_ROLLUP_SQL,
+    "oee_losses": O.OEE_LOSSES_SQL,
     "shift_line_summary": O.SHIFT_LINE_SUMMARY_SQL,
     "kpi_summary": O.KPI_SUMMARY_SQL,
     "machine_oee": O.MACHINE_OEE_SQL,

@@ -245,6 +245,10 @@ def oee_band(spark, sf_dir):
     return O.oee_band(Facts(spark, sf_dir).daily)
 
 
+def oee_losses(spark, sf_dir):
+    return O.oee_losses(Facts(spark, sf_dir).daily)
+
+
 def oee_rollup(spark, sf_dir):
     return O.oee_rollup(Facts(spark, sf_dir).daily)
 

@@ -78,3 +78,15 @@ def test_band_and_rollup(spark):
     assert bands[dt.date(2026, 8, 2)] is None and bands[dt.date(2026, 8, 1)] == "CRITICAL"
     levels = sorted((r.level, r.total_units) for r in O.oee_rollup(daily).collect())
     assert levels == [("factory", 100), ("line", 100), ("total", 100)]
+
+
+def test_losses_add_up_to_oee(spark):
+    daily = O.daily_machine_oee(_production(spark, 780, 775), _downtime(spark, 30), machines(spark, ids=("M1",)),
+                                reasons(spark), as_of=dt.date(2026, 8, 2), start=dt.date(2026, 8, 1))
+    rows = {r.full_date: r for r in O.oee_losses(daily).collect()}
+    busy = rows[dt.date(2026, 8, 1)]
+    parts = busy.availability_loss_minutes + busy.performance_loss_minutes + busy.quality_loss_minutes
+    assert abs(parts + busy.valuable_minutes - busy.planned_minutes) < 0.02
+    assert abs(busy.valuable_minutes / busy.planned_minutes - busy.oee) < 1e-4
+    idle = rows[dt.date(2026, 8, 2)]
+    assert (idle.availability_loss_minutes, idle.quality_loss_minutes, idle.valuable_minutes) == (0.0, 0.0, 0.0)
