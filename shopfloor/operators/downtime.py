@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopfloor.functions.numeric import dbl, round_half_up
-from shopfloor.functions.segmented import running_max, with_neighbour_buckets
+from shopfloor.functions.segmented import running_max, time_buckets, with_neighbour_buckets
 from shopfloor.functions.sqltext import r as _r
 from shopfloor.functions.timeparts import micros, minutes_between
 from shopfloor.operators.curation import CUR_DOWNTIME_CTE, FAILURES_CTE, KNOWN_DOWNTIME_CTE
@@ -75,10 +75,10 @@ def merge_intervals(df: DataFrame, key: str, order_tiebreak: str) -> DataFrame:
 
     Per key in start order, a row opens a new episode when it starts after
     the latest end seen so far; its episode is the latest opening at or
-    before it. Both running values use the day-segmented windows.
+    before it. Both running values use the bucket-segmented windows.
     """
     order = ["start_time", order_tiebreak]
-    df = df.withColumn("_day", F.to_date("start_time"))
+    df = time_buckets(df, [key], "start_time", "_day")
     df = running_max(df, [key], order, "_day", "end_time", "_prev_end", include_current=False)
     df = df.withColumn("_opens", F.when(F.col("_prev_end").isNull() |
                                         (F.col("start_time") > F.col("_prev_end")),

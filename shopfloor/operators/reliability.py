@@ -3,8 +3,8 @@
 A failure is a curated stop with a known, unplanned reason on a known
 machine. Time between failures needs the previous failure of the same
 machine; that ordered look-back runs through the segmented window helpers,
-which split each machine's history by day so a hot machine is spread over
-many tasks instead of one.
+which split each machine's history into day (or, for a hot machine, hour or
+minute) buckets so a hot machine is spread over many tasks instead of one.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopfloor.functions.numeric import dbl, ratio, round_half_up
-from shopfloor.functions.segmented import previous_value, running_max
+from shopfloor.functions.segmented import previous_value, running_max, time_buckets
 from shopfloor.functions.sqltext import r as _r
 from shopfloor.functions.timeparts import hours_between
 from shopfloor.operators.curation import CUR_DOWNTIME_CTE, FAILURES_CTE, KNOWN_DOWNTIME_CTE
@@ -31,7 +31,7 @@ def failures(downtime: DataFrame, reasons: DataFrame, machines: DataFrame) -> Da
 
 def with_previous_end(fails: DataFrame) -> DataFrame:
     """Add ``prev_failure_end`` (end of the immediately preceding failure) and ``tbf_hours``."""
-    df = fails.withColumn("_day", F.to_date("start_time"))
+    df = time_buckets(fails, ["machine_id"], "start_time", "_day")
     df = previous_value(df, ["machine_id"], ["start_time", "downtime_id"], "_day",
                         "end_time", "prev_failure_end")
     return (df.drop("_day")
@@ -46,7 +46,7 @@ def previous_failure_lag(fails: DataFrame) -> DataFrame:
 
 def previous_failure_max_end(fails: DataFrame) -> DataFrame:
     """Greatest end among failures of the machine that started strictly earlier."""
-    df = fails.withColumn("_day", F.to_date("start_time"))
+    df = time_buckets(fails, ["machine_id"], "start_time", "_day")
     df = running_max(df, ["machine_id"], ["start_time", "downtime_id"], "_day", "end_time",
                      "prev_failure_end", include_current=False)
     return df.select("downtime_id", "machine_id", "start_time", "end_time", "prev_failure_end")

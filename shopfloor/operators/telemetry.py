@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shopfloor.functions.numeric import count_true, dbl, pct2
 from shopfloor.functions.sqltext import r as _r
 from shopfloor.operators.curation import CUR_TELEMETRY_CTE
+from shopfloor.functions.segmented import time_buckets
 from shopfloor.session import shared_dir
 
 VIBRATION_LIMIT = 4.5
@@ -121,7 +122,7 @@ EWMA_DRIFT_LEVEL = 3.0
 
 
 def _local_ewma(pdf: pd.DataFrame) -> pd.DataFrame:
-    """EWMA inside one (machine, day) bucket, seeded with the bucket's first reading."""
+    """EWMA inside one (machine, bucket), seeded with the bucket's first reading."""
     pdf = pdf.sort_values("recorded_at", kind="mergesort").reset_index(drop=True)
     v = pdf["vibration_rms"].astype("float64")
     pdf["_y"] = v.ewm(alpha=EWMA_ALPHA, adjust=False).mean()
@@ -147,21 +148,23 @@ def _bucket_carries(pdf: pd.DataFrame) -> pd.DataFrame:
     return pdf[["machine_id", "_day", "_carry"]]
 
 
-def ewma_vibration(telemetry: DataFrame) -> DataFrame:
+def ewma_vibration(telemetry: DataFrame, max_rows: int = 500_000) -> DataFrame:
     """EWMA of vibration per machine: ewma_0 = v_0, ewma_i = 0.1 v_i + 0.9 ewma_(i-1).
 
-    The recurrence is linear, so it splits exactly: each (machine, day)
-    bucket runs the recurrence locally from its own first reading (Arrow
-    batches through ``applyInPandas``), a per-machine pass over the small
-    bucket summaries yields the true level entering each bucket, and a column
+    The recurrence is linear, so it splits exactly: each (machine, bucket)
+    runs the recurrence locally from its own first reading (Arrow batches
+    through ``applyInPandas``), a per-machine pass over the small bucket
+    summaries yields the true level entering each bucket, and a column
     expression corrects every row by (1-alpha)^(k+1) * (carry - first reading).
-    No task ever holds more than one machine-day of readings.
+    Buckets are days, or hours / minutes for machines whose busiest day
+    exceeds ``max_rows`` readings, so no pandas frame holds more than about
+    ``max_rows`` readings.
     """
     shared_dir(telemetry.sparkSession)
-    base = telemetry.select("machine_id", "recorded_at", "vibration_rms",
-                            F.to_date("recorded_at").alias("_day"))
+    base = time_buckets(telemetry.select("machine_id", "recorded_at", "vibration_rms"), ["machine_id"],
+                        "recorded_at", "_day", max_rows=max_rows)
     local_schema = ("machine_id string, recorded_at timestamp, vibration_rms decimal(8,3), "
-                    "_day date, _y double, _k long")
+                    "_day timestamp, _y double, _k long")
     local = (base.groupBy("machine_id", "_day").applyInPandas(_local_ewma, local_schema)
                  .checkpoint())
     summary = (local.groupBy("machine_id", "_day")
@@ -169,7 +172,7 @@ def ewma_vibration(telemetry: DataFrame) -> DataFrame:
                     F.count(F.lit(1)).alias("_n"),
                     F.max_by("_y", F.col("_k")).alias("_ylast")))
     carries = summary.groupBy("machine_id").applyInPandas(
-        _bucket_carries, "machine_id string, _day date, _carry double")
+        _bucket_carries, "machine_id string, _day timestamp, _carry double")
     first = local.groupBy("machine_id", "_day").agg(F.min_by(dbl("vibration_rms"), F.col("_k")).alias("_x0"))
     ewma = F.col("_y") + F.pow(F.lit(1.0 - EWMA_ALPHA), F.col("_k") + 1) * (F.col("_carry") - F.col("_x0"))
     return (local.join(carries, ["machine_id", "_day"]).join(first, ["machine_id", "_day"])

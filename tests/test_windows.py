@@ -132,3 +132,33 @@ def test_ewma_matches_sequential(spark):
             level = float(v) if level is None else 0.1 * float(v) + 0.9 * level
             e, drift = got[(m, naive(t))]
             assert abs(e - level) < 1e-9 and drift == (level > 3.0)
+
+
+@pytest.mark.parametrize("max_rows", [10, 60])
+def test_ewma_with_hour_and_minute_buckets(spark, max_rows):
+    rnd = random.Random(9)
+    rows, t = [], T0
+    for _ in range(1500):
+        t += dt.timedelta(seconds=rnd.randrange(20, 300))
+        rows.append(("M1", t, Decimal(str(round(rnd.uniform(0, 8), 3)))))
+    df = spark.createDataFrame(rows, "machine_id string, recorded_at timestamp, vibration_rms decimal(8,3)")
+    got = {r.recorded_at: r.ewma for r in T.ewma_vibration(df, max_rows=max_rows).collect()}
+    level = None
+    for _, t, v in rows:
+        level = float(v) if level is None else 0.1 * float(v) + 0.9 * level
+        assert abs(got[naive(t)] - level) < 1e-9
+
+
+@pytest.mark.parametrize("max_rows", [3, 40])
+def test_segmented_windows_with_small_buckets(spark, stops, max_rows):
+    from shopfloor.functions.segmented import previous_value, running_max, time_buckets
+    df = time_buckets(_fails_df(spark, stops), ["machine_id"], "start_time", "_b", max_rows=max_rows)
+    df = previous_value(df, ["machine_id"], ["start_time", "downtime_id"], "_b", "end_time", "prev")
+    df = running_max(df, ["machine_id"], ["start_time", "downtime_id"], "_b", "end_time", "upto", True)
+    got = {r.downtime_id: (r.prev, r.upto) for r in df.collect()}
+    by_machine = {}
+    for row in sorted(stops, key=lambda r: (r[1], r[2], r[0])):
+        by_machine.setdefault(row[1], []).append(row)
+    for rows in by_machine.values():
+        for i, row in enumerate(rows):
+            assert got[row[0]] == ((naive(rows[i - 1][3]) if i else None), naive(max(r[3] for r in rows[:i + 1])))
