@@ -7,8 +7,8 @@ first rows of each bucket with a carry-in value computed on a per-bucket
 summary, which has one row per key and bucket and is small. The result equals
 the unsplit window exactly. The bucket column must be non-decreasing in the
 order columns; ``time_buckets`` derives one from the ordering timestamp,
-choosing per key a day, hour or minute length so that no bucket exceeds a
-row budget.
+choosing per key the whole history, a day, an hour or a minute so that no
+bucket exceeds a row budget.
 """
 
 from __future__ import annotations
@@ -24,21 +24,25 @@ DEFAULT_BUCKET_ROWS = 2_000_000
 
 def time_buckets(df: DataFrame, keys: Sequence[str], ts: str, out: str,
                  max_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
-    """Add ``out``: the start of the day, hour or minute of ``ts``, chosen per key.
+    """Add ``out``: a bucket start derived from ``ts``, with the bucket length chosen per key.
 
-    A key whose busiest day holds at most ``max_rows`` rows is bucketed by
-    day; a hotter key by hour, or by minute if even its hours would exceed the
-    budget. The choice comes from a per-(key, day) count, which is a
-    map-side-combined aggregate with one row per key and day.
+    A key with at most ``max_rows`` rows in total keeps its whole history in
+    one bucket; otherwise it is bucketed by day if its busiest day holds at
+    most ``max_rows`` rows, by hour if its busiest hour would, else by minute.
+    The choice comes from per-(key, day) counts, a map-side-combined
+    aggregate with one row per key and day.
     """
     day = F.date_trunc("day", F.col(ts))
-    busiest = (df.groupBy(*keys, day.alias("_tb_day")).agg(F.count(F.lit(1)).alias("_tb_n"))
-                 .groupBy(*keys).agg(F.max("_tb_n").alias("_tb_max")))
-    unit = (F.when(F.col("_tb_max") <= max_rows, F.lit("day"))
-            .when(F.col("_tb_max") <= max_rows * 24, F.lit("hour"))
-            .otherwise(F.lit("minute")))
-    sized = busiest.select(*keys, unit.alias("_tb_unit"))
-    bucket = (F.when(F.col("_tb_unit") == "day", day)
+    per_day = df.groupBy(*keys, day.alias("_tb_day")).agg(F.count(F.lit(1)).alias("_tb_n"))
+    sized = (per_day.groupBy(*keys)
+             .agg(F.sum("_tb_n").alias("_tb_total"), F.max("_tb_n").alias("_tb_max"))
+             .select(*keys,
+                     F.when(F.col("_tb_total") <= max_rows, F.lit("all"))
+                      .when(F.col("_tb_max") <= max_rows, F.lit("day"))
+                      .when(F.col("_tb_max") <= max_rows * 24, F.lit("hour"))
+                      .otherwise(F.lit("minute")).alias("_tb_unit")))
+    bucket = (F.when(F.col("_tb_unit") == "all", F.lit(0).cast("timestamp"))
+              .when(F.col("_tb_unit") == "day", day)
               .when(F.col("_tb_unit") == "hour", F.date_trunc("hour", F.col(ts)))
               .otherwise(F.date_trunc("minute", F.col(ts))))
     return df.join(sized, list(keys), "left").withColumn(out, bucket).drop("_tb_unit")

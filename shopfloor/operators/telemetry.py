@@ -156,9 +156,9 @@ def ewma_vibration(telemetry: DataFrame, max_rows: int = 500_000) -> DataFrame:
     through ``applyInPandas``), a per-machine pass over the small bucket
     summaries yields the true level entering each bucket, and a column
     expression corrects every row by (1-alpha)^(k+1) * (carry - first reading).
-    Buckets are days, or hours / minutes for machines whose busiest day
-    exceeds ``max_rows`` readings, so no pandas frame holds more than about
-    ``max_rows`` readings.
+    A machine with at most ``max_rows`` readings is one bucket; busier
+    machines are split by day, hour or minute, so no pandas frame holds more
+    than about ``max_rows`` readings.
     """
     shared_dir(telemetry.sparkSession)
     base = time_buckets(telemetry.select("machine_id", "recorded_at", "vibration_rms"), ["machine_id"],
