@@ -272,21 +272,31 @@ def oee_rollup(daily: DataFrame) -> DataFrame:
 
 
 def shift_line_summary(production: DataFrame, machines: DataFrame) -> DataFrame:
+    """Output per hour, bottleneck cycle delay and energy per good part, per line and shift.
+
+    Production is first reduced to (line, shift, machine, day) sums, so the
+    join that brings in the machine's bottleneck flag sees one row per
+    machine and day instead of one per part.
+    """
+    partial = (production.groupBy("line_id", "shift_id", "machine_id", "date_key")
+               .agg(F.count(F.lit(1)).alias("_parts"), count_true("is_good_part").alias("_good"),
+                    F.sum(F.col("actual_cycle_time_sec") - F.col("ideal_cycle_time_sec")).alias("_delay_sum"),
+                    F.count(F.col("actual_cycle_time_sec") - F.col("ideal_cycle_time_sec")).alias("_delay_n"),
+                    F.sum("energy_kwh").alias("_energy")))
     bottleneck = machines.select("machine_id", F.col("is_bottleneck").alias("_bottleneck"))
-    df = production.join(bottleneck, "machine_id", "left")
-    delay = F.when(F.col("_bottleneck"),
-                   F.col("actual_cycle_time_sec") - F.col("ideal_cycle_time_sec"))
-    agg = (df.groupBy("line_id", "shift_id")
-           .agg(F.count(F.lit(1)).alias("parts"),
-                count_true("is_good_part").alias("good_parts"),
+    agg = (partial.join(bottleneck, "machine_id", "left")
+           .groupBy("line_id", "shift_id")
+           .agg(F.sum("_parts").cast("bigint").alias("parts"),
+                F.sum("_good").cast("bigint").alias("good_parts"),
                 F.countDistinct("date_key").alias("production_days"),
-                F.avg(delay).alias("_delay"),
-                F.sum("energy_kwh").alias("_energy")))
+                F.sum(F.when(F.col("_bottleneck"), F.col("_delay_sum"))).alias("_delay_sum"),
+                F.sum(F.when(F.col("_bottleneck"), F.col("_delay_n"))).alias("_delay_n"),
+                F.sum("_energy").alias("_energy")))
     return agg.select(
         "line_id", "shift_id", "parts", "good_parts", "production_days",
         round_half_up(ratio("parts", dbl("production_days") * PLANNED_SHIFT_MINUTES / 60.0), 2)
         .alias("units_per_hour"),
-        round_half_up("_delay", 2).alias("bottleneck_cycle_delay_sec"),
+        round_half_up(ratio("_delay_sum", "_delay_n"), 2).alias("bottleneck_cycle_delay_sec"),
         round_half_up("_energy", 2).alias("energy_kwh"),
         round_half_up(ratio("_energy", "good_parts"), 4).alias("energy_per_good_part"),
     )

@@ -187,23 +187,28 @@ def evaluate_rules(metrics: DataFrame, rules: DataFrame, machines: DataFrame) ->
     """One alert per active applicable rule and metric row that breaches it.
 
     A rule applies to its metric on machines of its machine type (or all
-    types when none is set). Rules are broadcast; the machine type comes from
-    a join the planner sizes.
+    types when none is set). Metric rows meet the broadcast rule list on the
+    metric name and are tested against the threshold first; only the
+    breaching rows of machine-type rules then need the machine's type, so
+    the join with the machine registry sees a small fraction of the rows.
     """
     active = (rules.where(F.col("is_active"))
                    .select("rule_id", F.col("metric_name").alias("_rule_metric"),
                            "comparison_operator", "threshold_value", "severity",
                            F.col("machine_type").alias("_rule_type")))
-    typed = metrics.where(F.col("value").isNotNull() & ~F.isnan("value")) \
-        .join(machines.select("machine_id", "machine_type"), "machine_id", "left")
-    cond = ((F.col("metric_name") == F.col("_rule_metric")) &
-            (F.col("_rule_type").isNull() | (F.col("_rule_type") == F.col("machine_type"))))
-    matched = typed.join(F.broadcast(active), cond)
-    return (matched.where(_breach(F.col("value"), F.col("comparison_operator"), F.col("threshold_value")))
-            .select("rule_id", "machine_id", "shift_id", "date_key", "triggered_at", "metric_name",
-                    round_dec("value", 4, 12).alias("observed_value"),
-                    F.col("threshold_value").cast("decimal(12,4)").alias("threshold_value"),
-                    "severity", F.lit("OPEN").alias("status")))
+    valued = metrics.where(F.col("value").isNotNull() & ~F.isnan("value"))
+    breaches = (valued.join(F.broadcast(active), F.col("metric_name") == F.col("_rule_metric"))
+                .where(_breach(F.col("value"), F.col("comparison_operator"), F.col("threshold_value"))))
+    types = machines.select("machine_id", F.col("machine_type").alias("_machine_type"))
+    typed = (breaches.where(F.col("_rule_type").isNotNull())
+             .join(types, "machine_id")
+             .where(F.col("_machine_type") == F.col("_rule_type"))
+             .drop("_machine_type"))
+    applied = breaches.where(F.col("_rule_type").isNull()).unionByName(typed)
+    return applied.select("rule_id", "machine_id", "shift_id", "date_key", "triggered_at", "metric_name",
+                          round_dec("value", 4, 12).alias("observed_value"),
+                          F.col("threshold_value").cast("decimal(12,4)").alias("threshold_value"),
+                          "severity", F.lit("OPEN").alias("status"))
 
 
 def alert_listing(alerts: DataFrame, severity: str | None = None, limit: int = 50) -> DataFrame:
