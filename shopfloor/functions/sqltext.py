@@ -36,14 +36,6 @@ def utc_key(ts: str) -> str:
     return f"CAST(strftime(timezone('UTC', {ts}), '%Y%m%d') AS INTEGER)"
 
 
-def utc_date(ts: str) -> str:
-    return f"CAST(timezone('UTC', {ts}) AS DATE)"
-
-
 def number_ok(col: str, cond: str) -> str:
     """``cond`` on a DOUBLE column, false for NULL and NaN."""
     return f"coalesce(NOT {is_nan(col)} AND {cond}, false)"
-
-
-def with_ctes(*ctes: str) -> str:
-    return "WITH " + ",\n".join(ctes) + "\n"

@@ -16,11 +16,6 @@ from shopfloor.plans.graph import connected_components
 MICRO_LABEL = "Micro-Stoppage (<5m)"
 MAJOR_LABEL = "Major Breakdown (>=5m)"
 
-PARETO_COLUMNS = ["reason_id", "reason_name", "category", "stoppage_type", "event_count",
-                  "total_lost_minutes", "pct_of_total_downtime", "pareto_cumulative_pct",
-                  "pareto_rank"]
-
-
 def downtime_pareto(downtime: DataFrame, reasons: DataFrame) -> DataFrame:
     """Lost time by reason and stoppage size with share and cumulative share.
 

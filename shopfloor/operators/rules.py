@@ -22,9 +22,6 @@ from shopfloor.operators.curation import (CUR_DOWNTIME_CTE, CUR_PRODUCTION_CTE,
                                           KNOWN_DOWNTIME_CTE)
 from shopfloor.operators.oee import DAILY_CTE, SHIFT_OEE_CTE
 
-ALERT_COLUMNS = ["rule_id", "machine_id", "shift_id", "date_key", "triggered_at", "metric_name",
-                 "observed_value", "threshold_value", "severity", "status"]
-
 # Fixed rule name and root cause of the incident opened per alert metric.
 INCIDENT_TEXT = {
     "VIBRATION_RMS": ("High Bearing Vibration Alert",
