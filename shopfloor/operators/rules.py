@@ -60,7 +60,7 @@ def alerts_vibration(telemetry: DataFrame, rules: DataFrame, limit: int = 50) ->
     """Flagged readings above any vibration rule's threshold, first ``limit`` pairs.
 
     Operator, machine type and activity of the rule are not consulted, and
-    every alert is put on the morning shift, as the original rule run did.
+    every alert is put on the morning shift: the fixed rule run behaves so.
     """
     vib_rules = rules.where(F.col("metric_name") == "VIBRATION_RMS") \
         .select("rule_id", "threshold_value", "severity")
@@ -253,7 +253,7 @@ def _alert_id_sql(rule: str, machine: str, ts: str) -> str:
     return f"('ALT-' || substr(sha256({key}), 1, 32))"
 
 
-_REFERENCE_ALERTS = """reference_alerts AS (
+_FIXED_RULE_ALERTS = """fixed_rule_alerts AS (
     (SELECT r.rule_id, t.machine_id, 'SHIFT-M' AS shift_id, t.date_key, t.recorded_at AS triggered_at,
             'VIBRATION_RMS' AS metric_name, CAST(t.vibration_rms AS DECIMAL(12,4)) AS observed_value,
             CAST(r.threshold_value AS DECIMAL(12,4)) AS threshold_value, r.severity, 'OPEN' AS status
@@ -268,13 +268,13 @@ _REFERENCE_ALERTS = """reference_alerts AS (
 
 ALERTS_VIBRATION_SQL = f"""WITH {CUR_TELEMETRY_CTE},
 {CUR_DOWNTIME_CTE},
-{_REFERENCE_ALERTS}
-SELECT * FROM reference_alerts WHERE metric_name = 'VIBRATION_RMS'"""
+{_FIXED_RULE_ALERTS}
+SELECT * FROM fixed_rule_alerts WHERE metric_name = 'VIBRATION_RMS'"""
 
 ALERTS_DOWNTIME_SQL = f"""WITH {CUR_TELEMETRY_CTE},
 {CUR_DOWNTIME_CTE},
-{_REFERENCE_ALERTS}
-SELECT * FROM reference_alerts WHERE metric_name = 'DOWNTIME_MINUTES'"""
+{_FIXED_RULE_ALERTS}
+SELECT * FROM fixed_rule_alerts WHERE metric_name = 'DOWNTIME_MINUTES'"""
 
 _INCIDENT_CASES = " ".join(
     f"WHEN '{metric}' THEN '{name}'" for metric, (name, _) in INCIDENT_TEXT.items())
@@ -282,7 +282,7 @@ _CAUSE_CASES = " ".join(
     f"WHEN '{metric}' THEN '{cause}'" for metric, (_, cause) in INCIDENT_TEXT.items())
 
 _INCIDENTS_CTE = f"""opened AS (
-    SELECT *, {_alert_id_sql('rule_id', 'machine_id', 'triggered_at')} AS alert_id FROM reference_alerts),
+    SELECT *, {_alert_id_sql('rule_id', 'machine_id', 'triggered_at')} AS alert_id FROM fixed_rule_alerts),
 incidents_opened AS (
     SELECT 'INC-' || substr(sha256(alert_id), 1, 32) AS incident_id, alert_id, rule_id, machine_id, triggered_at,
            CASE metric_name {_INCIDENT_CASES} END AS rule_name, metric_name, observed_value, threshold_value,
@@ -291,13 +291,13 @@ incidents_opened AS (
 
 INCIDENTS_FROM_ALERTS_SQL = f"""WITH {CUR_TELEMETRY_CTE},
 {CUR_DOWNTIME_CTE},
-{_REFERENCE_ALERTS},
+{_FIXED_RULE_ALERTS},
 {_INCIDENTS_CTE}
 SELECT * FROM incidents_opened"""
 
 OPEN_INCIDENTS_FROM_ALERTS_SQL = f"""WITH {CUR_TELEMETRY_CTE},
 {CUR_DOWNTIME_CTE},
-{_REFERENCE_ALERTS},
+{_FIXED_RULE_ALERTS},
 {_INCIDENTS_CTE}
 SELECT alert_id, rule_id, machine_id, triggered_at, rule_name, metric_name, observed_value, threshold_value,
        severity, status, root_cause FROM incidents_opened"""

@@ -140,7 +140,7 @@ def upsert_daily_oee(wh: Warehouse, landing: Landing, cutoff: dt.datetime,
 
 # ---- rules and incidents ---------------------------------------------------------
 
-def reference_alerts(telemetry: DataFrame, downtime: DataFrame, rules: DataFrame) -> DataFrame:
+def fixed_rule_alerts(telemetry: DataFrame, downtime: DataFrame, rules: DataFrame) -> DataFrame:
     return R.alerts_vibration(telemetry, rules).unionByName(R.alerts_downtime(downtime, rules))
 
 
@@ -237,7 +237,7 @@ def ingest_batch(spark: SparkSession, wh: Warehouse, landing: Landing, batch_id:
     down = read_fact(wh, "downtime")
     m, r, rules = landing.machines, landing.downtime_reasons, landing.alert_rules
     refresh_views(wh, prod, down, m, r, as_of)
-    opened = open_incidents_from_alerts(wh, reference_alerts(tel, down, rules))
+    opened = open_incidents_from_alerts(wh, fixed_rule_alerts(tel, down, rules))
     n_opened = opened.count()
     evaluated = evaluated_alerts(prod, tel, down, m, r, rules, as_of=as_of)
     wh.append_new("evaluated_alerts", evaluated, ALERT_KEY, "triggered_at")

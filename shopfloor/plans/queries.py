@@ -391,13 +391,13 @@ def alerts_downtime(spark, sf_dir):
 
 def incidents_from_alerts(spark, sf_dir):
     f = Facts(spark, sf_dir)
-    return R.incidents_from_alerts(B.reference_alerts(f.telemetry, f.downtime, f.landing.alert_rules))
+    return R.incidents_from_alerts(B.fixed_rule_alerts(f.telemetry, f.downtime, f.landing.alert_rules))
 
 
 def open_incidents_from_alerts(spark, sf_dir):
     f = Facts(spark, sf_dir)
     wh = Warehouse(spark, run_dir(spark, "rule-run"))
-    return B.open_incidents_from_alerts(wh, B.reference_alerts(f.telemetry, f.downtime, f.landing.alert_rules))
+    return B.open_incidents_from_alerts(wh, B.fixed_rule_alerts(f.telemetry, f.downtime, f.landing.alert_rules))
 
 
 def _evaluated(spark, sf_dir, metrics=R.ALL_METRICS):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shopfloor.sources.schemas import FIXED_SIZE_TABLES, TABLE_SCHEMAS
 
 
-_HANDLES: dict[tuple[int, str, str], DataFrame] = {}
+_HANDLES: dict[tuple[str, str, str], DataFrame] = {}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -23,7 +23,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     (machines, incidents, the raw streams) are left to the planner and AQE,
     which broadcast them only when their measured size is under the limit.
     """
-    handle = (id(spark), folder.rstrip("/"), name)
+    handle = (spark.sparkContext.applicationId, folder.rstrip("/"), name)
     if handle in _HANDLES:
         return _HANDLES[handle]
     schema = TABLE_SCHEMAS.get(name)

@@ -39,7 +39,7 @@ def test_default_rules(spark):
     assert [r.rule_id for r in R.default_rules(stored).collect()] == ["X"]
 
 
-def test_reference_alert_caps_and_order(spark):
+def test_fixed_rule_alert_caps_and_order(spark):
     from shopfloor.operators.curation import TELEMETRY_COLUMNS
     rows = [(f"t{i}", "M1", T0 + dt.timedelta(minutes=i), 20260801, Decimal("9.000"), Decimal("50.00"), None, None,
              None, True) for i in range(60)]
