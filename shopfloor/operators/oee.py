@@ -363,6 +363,21 @@ def machine_oee(daily: DataFrame, machines: DataFrame, incidents: DataFrame,
             .orderBy(F.col("oee").desc(), F.col("machine_id").asc()))
 
 
+def energy_intensity_trend(production: DataFrame) -> DataFrame:
+    """Energy per good part per line and ISO week (Monday start), to follow efficiency next to OEE.
+
+    Sums are reduced per (line, week) map-side; weeks without good parts
+    report a NULL intensity rather than dividing by zero.
+    """
+    week = F.date_trunc("week", F.col("event_timestamp")).cast("date")
+    agg = (production.groupBy("line_id", week.alias("week_start"))
+           .agg(F.count(F.lit(1)).alias("parts"), count_true("is_good_part").alias("good_parts"),
+                F.sum("energy_kwh").alias("_energy")))
+    return agg.select("line_id", "week_start", "parts", "good_parts",
+                      round_half_up("_energy", 2).alias("energy_kwh"),
+                      round_half_up(ratio("_energy", "good_parts"), 4).alias("kwh_per_good_part"))
+
+
 def oee_losses(daily: DataFrame) -> DataFrame:
     """The three OEE losses of each machine-day expressed in minutes.
 
@@ -621,3 +636,10 @@ SELECT machine_id, full_date, planned AS planned_minutes,
        {_r('effective * (1.0 - good_share)', 2)} AS quality_loss_minutes,
        {_r('effective * good_share', 2)} AS valuable_minutes, oee
 FROM losses"""
+
+ENERGY_INTENSITY_TREND_SQL = f"""WITH {CUR_PRODUCTION_CTE}
+SELECT line_id, CAST(date_trunc('week', timezone('UTC', event_timestamp)) AS DATE) AS week_start,
+       count(*) AS parts, count(*) FILTER (WHERE is_good_part) AS good_parts,
+       {_r('sum(energy_kwh)', 2)} AS energy_kwh,
+       {_r(_ratio('sum(energy_kwh)', 'count(*) FILTER (WHERE is_good_part)'), 4)} AS kwh_per_good_part
+FROM cur_production GROUP BY ALL"""

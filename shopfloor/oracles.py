@@ -47,6 +47,7 @@ ORACLES: dict[str, str] = {
     "oee_band": O.OEE_BAND_SQL,
     "oee_rollup": O.OEE_ROLLUP_SQL,
     "oee_losses": O.OEE_LOSSES_SQL,
+    "energy_intensity_trend": O.ENERGY_INTENSITY_TREND_SQL,
     "shift_line_summary": O.SHIFT_LINE_SUMMARY_SQL,
     "kpi_summary": O.KPI_SUMMARY_SQL,
     "machine_oee": O.MACHINE_OEE_SQL,

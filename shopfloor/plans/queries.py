@@ -245,6 +245,10 @@ def oee_band(spark, sf_dir):
     return O.oee_band(Facts(spark, sf_dir).daily)
 
 
+def energy_intensity_trend(spark, sf_dir):
+    return O.energy_intensity_trend(Facts(spark, sf_dir).production)
+
+
 def oee_losses(spark, sf_dir):
     return O.oee_losses(Facts(spark, sf_dir).daily)
 
