@@ -70,11 +70,17 @@ class Warehouse:
         Returns the number of rows written, measured by an observation on the
         write itself (no second pass over the data).
         """
-        existing = self.read_fact(name, list(key))
-        new = rows if existing is None else rows.join(existing, list(key), "left_anti")
+        existing = self.read_fact(name, [*key, "event_month"])
+        dated = rows.withColumn("event_month", F.date_format(F.col(month_of), "yyyy-MM"))
+        if existing is not None and month_of in key:
+            # The key holds the event time, so a stored duplicate lies in the
+            # same month partition: read only the months this batch touches
+            # (a calendar-bounded list), not the whole history.
+            months = [r[0] for r in dated.select("event_month").distinct().collect()]
+            existing = existing.where(F.col("event_month").isin(months))
+        new = dated if existing is None else dated.join(existing.drop("event_month"), list(key), "left_anti")
         obs = Observation(f"append_{name}_{uuid.uuid4().hex[:8]}")
-        (new.withColumn("event_month", F.date_format(F.col(month_of), "yyyy-MM"))
-            .observe(obs, F.count(F.lit(1)).alias("rows"))
+        (new.observe(obs, F.count(F.lit(1)).alias("rows"))
             .write.mode("append").partitionBy("event_month").parquet(self.fact_path(name)))
         return int(obs.get.get("rows", 0) or 0)
 

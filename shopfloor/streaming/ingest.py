@@ -7,7 +7,8 @@ Every micro-batch (epoch) is processed by ``foreachBatch``:
 2. deduplicate the batch to the first landing per natural key and drop keys
    already stored by earlier epochs (an anti-join against the stored fact,
    not a watermark, so a re-send days later is still recognised and a late
-   event is never dropped);
+   event is never dropped; where the key holds the event time, only the
+   event months present in the batch are read);
 3. materialise the new rows once, then write them to
    ``stream_facts/<fact>/epoch=N/event_month=.../`` and derive the epoch's
    increments (hourly partial sums, micro-stop window counts, sensor alerts)
@@ -51,10 +52,16 @@ def _read_epochs(spark: SparkSession, base: str, before: int | None = None) -> D
     return df
 
 
-def stored_keys(spark: SparkSession, wh: Warehouse, stream: str, before: int) -> DataFrame | None:
+def stored_keys(spark: SparkSession, wh: Warehouse, stream: str, before: int,
+                months: list[str] | None = None) -> DataFrame | None:
+    """Keys stored by earlier epochs; only the given event months when the key holds the event time."""
     spec = STREAMS[stream]
     df = _read_epochs(spark, f"{wh.root}/stream_facts/{spec.name}", before)
-    return None if df is None else df.select(*spec.key)
+    if df is None:
+        return None
+    if months is not None and spec.month_of in spec.key:
+        df = df.where(F.col("event_month").isin(months))
+    return df.select(*spec.key)
 
 
 def hourly_partials(rows: DataFrame) -> DataFrame:
@@ -86,7 +93,10 @@ def process_epoch(wh: Warehouse, stream: str, batch: DataFrame, epoch: int, mach
     quarantine_rows(checked, batch.columns, spec, f"stream-{stream}-epoch-{epoch}", now) \
         .write.mode("overwrite").parquet(_epoch_path(f"{wh.root}/stream_quarantine/{spec.source}", epoch))
     curated = curate_checked(stream, checked)
-    existing = stored_keys(spark, wh, stream, epoch)
+    months = None
+    if spec.month_of in spec.key:
+        months = [r[0] for r in curated.select(F.date_format(spec.month_of, "yyyy-MM")).distinct().collect()]
+    existing = stored_keys(spark, wh, stream, epoch, months)
     new = curated if existing is None else curated.join(existing, list(spec.key), "left_anti")
     new = new.checkpoint()
     (new.withColumn("event_month", F.date_format(spec.month_of, "yyyy-MM"))
