@@ -120,5 +120,20 @@ AUDIT_SCHEMA = ("pipeline_name string, batch_identifier string, rows_extracted b
                 "execution_time_seconds decimal(10,3)")
 
 
-def read_fact(wh: Warehouse, stream: str) -> DataFrame | None:
-    return wh.read_fact(STREAMS[stream].name, FACT_COLUMNS[stream])
+def read_fact(wh: Warehouse, stream: str, start: dt.datetime | None = None,
+              end: dt.datetime | None = None) -> DataFrame | None:
+    """A stored fact; with a time range, only the month partitions it overlaps are listed and read.
+
+    Spark does not derive partition filters from a predicate on the event
+    time, so the month bounds are stated on the partition column here; the
+    caller still filters the exact range.
+    """
+    spec = STREAMS[stream]
+    df = wh.read_fact(spec.name, [*FACT_COLUMNS[stream], "event_month"])
+    if df is None:
+        return None
+    if start is not None:
+        df = df.where(F.col("event_month") >= start.astimezone(dt.timezone.utc).strftime("%Y-%m"))
+    if end is not None:
+        df = df.where(F.col("event_month") <= end.astimezone(dt.timezone.utc).strftime("%Y-%m"))
+    return df.select(*FACT_COLUMNS[stream])

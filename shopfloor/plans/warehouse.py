@@ -80,7 +80,11 @@ class Warehouse:
             existing = existing.where(F.col("event_month").isin(months))
         new = dated if existing is None else dated.join(existing.drop("event_month"), list(key), "left_anti")
         obs = Observation(f"append_{name}_{uuid.uuid4().hex[:8]}")
+        # Rows are clustered by machine and event time inside each file, so
+        # Parquet row-group statistics let one-machine, one-period scans skip
+        # most of a month.
         (new.observe(obs, F.count(F.lit(1)).alias("rows"))
+            .sortWithinPartitions("event_month", "machine_id", month_of)
             .write.mode("append").partitionBy("event_month").parquet(self.fact_path(name)))
         return int(obs.get.get("rows", 0) or 0)
 
