@@ -1,0 +1 @@
+"""Operators: lazy DataFrame functions for validation, curation and every report."""
