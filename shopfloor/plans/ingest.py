@@ -3,9 +3,9 @@
 Per stream: validate once, send rejects to the quarantine log with the raw
 record as JSON, deduplicate the valid rows to the first landing per natural
 key, append the rows whose key is new (partitioned by event month), and
-append an audit row. Counts come from observations on the two writes, so
-each stream costs two passes over its raw rows (quarantine and facts) and
-no extra counting jobs; nothing is collected but the counts.
+append an audit row. The counts come from one small aggregate over the
+validated rows and from the persisted curated and new rows; nothing is
+collected but the counts.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ import datetime as dt
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Observation
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.operators import curation as C
@@ -88,16 +89,16 @@ def ingest_stream(wh: Warehouse, landing: Landing, stream: str, batch_id: str) -
     extracted = rejected = kept = loaded = 0
     try:
         checked = checked_stream(stream, raw, landing.machines, landing.products)
-        seen = Observation(f"seen_{stream}")
-        observed = checked.observe(seen, F.count(F.lit(1)).alias("extracted"),
-                                   F.count_if(F.col("rejection_reason").isNotNull()).alias("rejected"))
-        wh.append_log("quarantine", quarantine_rows(observed, raw.columns, spec, batch_id, start))
-        extracted = int(seen.get.get("extracted", 0) or 0)
-        rejected = int(seen.get.get("rejected", 0) or 0)
-        curated = Observation(f"kept_{stream}")
-        rows = curate_checked(stream, checked).observe(curated, F.count(F.lit(1)).alias("kept"))
-        loaded = wh.append_new(spec.name, rows, spec.key, spec.month_of)
-        kept = int(curated.get.get("kept", 0) or 0)
+        totals = checked.agg(F.count(F.lit(1)).alias("extracted"),
+                             F.count_if(F.col("rejection_reason").isNotNull()).alias("rejected")).first()
+        extracted, rejected = int(totals["extracted"]), int(totals["rejected"])
+        wh.append_log("quarantine", quarantine_rows(checked, raw.columns, spec, batch_id, start))
+        curated = curate_checked(stream, checked).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            kept = curated.count()
+            loaded = wh.append_new(spec.name, curated, spec.key, spec.month_of)
+        finally:
+            curated.unpersist()
     except Exception as exc:  # the audit row records the failure, then it propagates
         status, error = "FAILED", str(exc)[:2000]
         raise

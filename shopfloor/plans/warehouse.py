@@ -20,7 +20,8 @@ import datetime as dt
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.session import path_exists
@@ -67,8 +68,8 @@ class Warehouse:
     def append_new(self, name: str, rows: DataFrame, key: Sequence[str], month_of: str) -> int:
         """Append rows whose key is not yet in the fact, partitioned by month of ``month_of``.
 
-        Returns the number of rows written, measured by an observation on the
-        write itself (no second pass over the data).
+        Returns the number of rows written. The new rows are persisted for
+        the count and the write, so the key check runs once.
         """
         existing = self.read_fact(name, [*key, "event_month"])
         dated = rows.withColumn("event_month", F.date_format(F.col(month_of), "yyyy-MM"))
@@ -79,19 +80,20 @@ class Warehouse:
             months = [r[0] for r in dated.select("event_month").distinct().collect()]
             existing = existing.where(F.col("event_month").isin(months))
         new = dated if existing is None else dated.join(existing.drop("event_month"), list(key), "left_anti")
-        obs = Observation(f"append_{name}_{uuid.uuid4().hex[:8]}")
-        # Rows are clustered by machine and event time inside each file, so
-        # Parquet row-group statistics let one-machine, one-period scans skip
-        # most of a month.
-        (new.observe(obs, F.count(F.lit(1)).alias("rows"))
-            .sortWithinPartitions("event_month", "machine_id", month_of)
-            .write.mode("append").partitionBy("event_month").parquet(self.fact_path(name)))
-        return int(obs.get.get("rows", 0) or 0)
-
-    def append_log(self, name: str, rows: DataFrame) -> int:
-        obs = Observation(f"log_{name}_{uuid.uuid4().hex[:8]}")
-        rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(self.log_path(name))
-        return int(obs.get.get("rows", 0) or 0)
+        new = new.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            count = new.count()
+            # Rows are clustered by machine and event time inside each file, so
+            # Parquet row-group statistics let one-machine, one-period scans skip
+            # most of a month.
+            (new.sortWithinPartitions("event_month", "machine_id", month_of)
+                .write.mode("append").partitionBy("event_month").parquet(self.fact_path(name)))
+        finally:
+            new.unpersist()
+        return count
+
+    def append_log(self, name: str, rows: DataFrame) -> None:
+        rows.write.mode("append").parquet(self.log_path(name))
 
     def append_dim(self, name: str, rows: DataFrame, key: str) -> DataFrame:
         """Insert seed rows whose key is absent; returns (key_value, action) per seed key."""
@@ -117,9 +119,8 @@ class Warehouse:
         """Write a new complete version of a table, then make it the current one."""
         version = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
         path = f"{self.table_path(name)}/v-{version}"
-        obs = Observation(f"publish_{name}_{uuid.uuid4().hex[:8]}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
-        rows = int(obs.get.get("rows", 0) or 0)
+        df.write.mode("errorifexists").parquet(path)
+        rows = self.spark.read.parquet(path).count()
         record = self.spark.createDataFrame([(version, path, rows)], "version string, path string, rows long")
         record.coalesce(1).write.mode("append").json(f"{self.table_path(name)}/_versions")
         return rows
