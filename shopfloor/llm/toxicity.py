@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.llm.hashing import mix, slices
+from shopfloor.session import shared_dir
 
 ORDER = 5
 DISCOUNT = 0.75
@@ -73,6 +74,7 @@ DIGITS = {k: "0" for k in range(48, 58)}
 def differences(counted: DataFrame) -> DataFrame:
     """(slot, difference): log-likelihood of an n-gram's last character in toxic less that in ordinary text."""
     grams = (counted.groupBy("hash").agg(F.min("gram").alias("gram"), F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+                    .checkpoint()  # read three times below, and far smaller than the texts
                     .withColumn("context", F.expr(f"left(gram, {ORDER - 1})")).withColumn("ending", F.expr("right(gram, 3)")))
     endings = grams.groupBy("ending").agg(F.count("*").alias("seen"))
     shared = endings.groupBy(F.expr("left(ending, 2)").alias("before")).agg(F.sum("seen").alias("all"), F.count("*").alias("kinds"))
@@ -144,6 +146,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 20_000)
     is 0. Columns of ``docs`` called score, mean, peak or second are dropped.
     """
     spark, kind = docs.sparkSession, docs.schema["doc_id"].dataType.simpleString()
+    shared_dir(spark)
     docs = docs.drop("score", *FEATURES)
     known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     # at most per_class ids of each class: bounded, so the texts stay where they are
