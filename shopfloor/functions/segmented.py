@@ -45,7 +45,7 @@ def time_buckets(df: DataFrame, keys: Sequence[str], ts: str, out: str,
               .when(F.col("_tb_unit") == "day", day)
               .when(F.col("_tb_unit") == "hour", F.date_trunc("hour", F.col(ts)))
               .otherwise(F.date_trunc("minute", F.col(ts))))
-    return df.join(sized, list(keys), "left").withColumn(out, bucket).drop("_tb_unit")
+    return df.join(sized, list(keys), "left").withColumn(out, bucket).drop("_tb_unit").repartition(*keys, out)
 
 
 def _order(order: Sequence[str]) -> list[Column]:

@@ -49,9 +49,13 @@ QUALITY_KEY = ["machine_id", "product_id", "inspection_timestamp"]
 
 
 def first_landing(valid: DataFrame, key: Sequence[str], tie_breaker: str) -> DataFrame:
-    """One row per key: the one with least (landed_at, tie_breaker); NULL key parts group together."""
+    """One row per key: the one with least (landed_at, tie_breaker); NULL key parts group together.
+
+    Rows are dealt by the whole key first: a join on machine_id before this
+    would otherwise leave all rows of a busy machine in one task.
+    """
     w = Window.partitionBy(*key).orderBy(F.col("landed_at").asc(), F.col(tie_breaker).asc())
-    return valid.withColumn("_landing_rank", F.row_number().over(w)) \
+    return valid.repartition(*key).withColumn("_landing_rank", F.row_number().over(w)) \
         .where(F.col("_landing_rank") == 1).drop("_landing_rank")
 
 

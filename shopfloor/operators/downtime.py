@@ -51,12 +51,12 @@ HOUR_US = 3600 * 1_000_000
 def micro_stoppage_surge(downtime: DataFrame, threshold: int = 4) -> DataFrame:
     """Micro-stops with more than ``threshold`` micro-stops of the machine in the past hour.
 
-    The one-hour look-back runs per (machine, day): each day also receives
-    the last hour of the day before as context rows, so a machine's history is
-    spread over its days and the count is still exact across midnight.
+    The one-hour look-back runs per (machine, hour): each hour also receives
+    the hour before as context rows, so a machine's history is spread over its
+    hours and the count is still exact across their bounds.
     """
     micro = downtime.where(F.col("is_micro_stoppage")).select("downtime_id", "machine_id", "start_time")
-    df = with_neighbour_buckets(micro, "start_time", 86400, 3600)
+    df = with_neighbour_buckets(micro, "start_time", 3600, 3600)
     w = (Window.partitionBy("machine_id", "_bucket").orderBy(micros("start_time"))
                .rangeBetween(-HOUR_US, 0))
     return (df.withColumn("micro_stops_last_hour", F.count(F.lit(1)).over(w))

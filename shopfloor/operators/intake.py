@@ -43,26 +43,15 @@ def approx_cycle_time_quantiles(production: DataFrame, accuracy: int = 10000) ->
                     F.col("_q")[2].alias("p99")))
 
 
-def approx_distinct_serials(raw_production: DataFrame, rsd: float = 0.01, exact_up_to: int = 1000) -> DataFrame:
+def approx_distinct_serials(raw_production: DataFrame, log_size: int = 14) -> DataFrame:
     """Rows and distinct serials per (machine as sent, landing day), NULL machine kept as a group.
 
-    Large groups use the HyperLogLog++ sketch (relative standard error
-    ``rsd``, merged map-side). In a group of a few rows a single hash-register
-    collision would already be a large relative error, so groups of at most
-    ``exact_up_to`` rows are counted exactly: they are small by definition, so
-    the exact pass stays cheap however large the table.
+    One HyperLogLog sketch per group, merged map-side. With 2**14 registers its
+    relative standard error is below 1 %, and small groups are near exact.
     """
-    keys = ["machine_id", "landed_date"]
-    base = raw_production.select("machine_id", F.to_date("landed_at").alias("landed_date"), "part_serial_number")
-    sketch = base.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"),
-                                     F.approx_count_distinct("part_serial_number", rsd).alias("_approx"))
-    small = sketch.where(F.col("rows") <= exact_up_to).select(*[F.col(k).alias(f"_s_{k}") for k in keys])
-    null_safe = [F.col(k).eqNullSafe(F.col(f"_s_{k}")) for k in keys]
-    exact = (base.join(small, null_safe[0] & null_safe[1], "left_semi")
-             .groupBy(*keys).agg(F.countDistinct("part_serial_number").alias("_exact"))
-             .select(*[F.col(k).alias(f"_s_{k}") for k in keys], "_exact"))
-    return (sketch.join(exact, null_safe[0] & null_safe[1], "left")
-            .select(*keys, "rows", F.coalesce(F.col("_exact"), F.col("_approx")).cast("bigint").alias("approx_serials")))
+    return (raw_production.groupBy("machine_id", F.to_date("landed_at").alias("landed_date"))
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 F.hll_sketch_estimate(F.hll_sketch_agg("part_serial_number", log_size)).cast("bigint").alias("approx_serials")))
 
 
 # ---- the same statistic restated in DuckDB SQL -----------------------------------------------

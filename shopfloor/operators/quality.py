@@ -28,8 +28,8 @@ def defect_pareto(quality: DataFrame, defect_reasons: DataFrame) -> DataFrame:
     return (agg.join(listed, "defect_id")
             .select("defect_id", "defect_name", "defect_category", "is_critical", "inspections",
                     "defects", "scrap_units", "scrap_cost_usd",
-                    round_half_up(dbl("defects") / dbl(total) * 100.0, 2).alias("pct_of_defects"),
-                    round_half_up(dbl(running) / dbl(total) * 100.0, 2).alias("cumulative_pct"),
+                    round_half_up(F.try_divide(dbl("defects"), dbl(total)) * 100.0, 2).alias("pct_of_defects"),
+                    round_half_up(F.try_divide(dbl(running), dbl(total)) * 100.0, 2).alias("cumulative_pct"),
                     F.row_number().over(order).alias("pareto_rank"))
             .orderBy("pareto_rank"))
 

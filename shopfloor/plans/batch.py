@@ -134,7 +134,7 @@ def upsert_daily_oee(wh: Warehouse, landing: Landing, cutoff: dt.datetime,
                        F.col("total_downtime_minutes").cast("decimal(12,2)").alias("total_downtime_minutes"),
                        "availability_rate", "performance_rate", "quality_rate", "oee")
                .checkpoint())
-    merged.write.mode("overwrite").partitionBy("date_key").parquet(path)
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date_key").parquet(path)
     return changes
 
 
@@ -151,20 +151,27 @@ OPENED_COLUMNS = ["alert_id", "rule_id", "machine_id", "triggered_at", "rule_nam
 def open_incidents_from_alerts(wh: Warehouse, alerts: DataFrame) -> DataFrame:
     """Store new alerts and open one incident per new alert; returns the opened incidents.
 
-    Alerts already stored under the same (rule, machine, instant) are not
-    raised again, so a re-run opens nothing.
+    Alerts and incidents are each compared with their own table, so a re-run
+    opens nothing, and one after a stop between the two writes opens the rest.
     """
     incidents = R.incidents_from_alerts(alerts)
-    stored = wh.read_fact("alerts", ALERT_KEY)
-    new = incidents if stored is None else incidents.join(stored, ALERT_KEY, "left_anti")
+    stored = wh.read_fact("incidents", ["incident_id"])
+    new = incidents if stored is None else incidents.join(stored, "incident_id", "left_anti")
     new = new.checkpoint()
-    wh.append_new("alerts", alerts.join(new.select(*ALERT_KEY), ALERT_KEY, "left_semi")
-                  .withColumn("alert_id", R.alert_id(F.col("rule_id"), F.col("machine_id"), F.col("triggered_at"))),
+    wh.append_new("alerts", alerts.withColumn("alert_id", R.alert_id(F.col("rule_id"), F.col("machine_id"), F.col("triggered_at"))),
                   ALERT_KEY, "triggered_at")
     wh.append_new("incidents", new.withColumn("created_at", F.col("triggered_at")), ["incident_id"], "created_at")
     return new.select(*OPENED_COLUMNS)
 
 
+def store_alerts(wh: Warehouse, alerts: DataFrame) -> DataFrame:
+    """Append the alerts that the rule-alert fact lacks; returns the whole fact."""
+    alerts = alerts.distinct()
+    wh.append_new("rule_alerts", alerts, ["rule_id", "machine_id", "triggered_at", "observed_value", "shift_id"], "triggered_at")
+    stored = wh.read_fact("rule_alerts", alerts.columns)
+    return alerts if stored is None else stored
+
+
 def evaluated_alerts(production: DataFrame, telemetry: DataFrame, downtime: DataFrame, machines: DataFrame,
                      reasons: DataFrame, rules: DataFrame, metrics=R.ALL_METRICS,
                      as_of: dt.date = O.DEFAULT_AS_OF) -> DataFrame:

@@ -100,7 +100,7 @@ def ingest_stream(wh: Warehouse, landing: Landing, stream: str, batch_id: str) -
         finally:
             curated.unpersist()
     except Exception as exc:  # the audit row records the failure, then it propagates
-        status, error = "FAILED", str(exc)[:2000]
+        status, error = "FAILED", str(exc)
         raise
     finally:
         end = dt.datetime.now(dt.timezone.utc)

@@ -412,7 +412,8 @@ def _evaluated(spark, sf_dir, metrics=R.ALL_METRICS):
 
 
 def evaluate_rules(spark, sf_dir):
-    return _evaluated(spark, sf_dir)
+    """Evaluate all rules and store the alerts; those stored before are not stored again."""
+    return B.store_alerts(Warehouse(spark, run_dir(spark, "alerts")), _evaluated(spark, sf_dir))
 
 
 def pressure_and_quality_alerts(spark, sf_dir):

@@ -24,7 +24,13 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.session import path_exists
+from shopfloor.session import path_exists, read_written
+
+
+def not_stored(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Rows whose key is not among the stored ones; null key parts equal each other."""
+    known = stored.select(*[F.col(k).alias(f"_stored_{k}") for k in key])
+    return rows.join(known, [F.col(k).eqNullSafe(F.col(f"_stored_{k}")) for k in key], "left_anti")
 
 
 class Warehouse:
@@ -46,13 +52,8 @@ class Warehouse:
         return f"{self.root}/tables/{name}"
 
     # ---- reading -----------------------------------------------------------
-    def _read(self, path: str, schema=None) -> DataFrame | None:
-        if not path_exists(self.spark, path):
-            return None
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(path)
+    def _read(self, path: str) -> DataFrame | None:
+        return read_written(self.spark, path)
 
     def read_fact(self, name: str, columns: Sequence[str]) -> DataFrame | None:
         df = self._read(self.fact_path(name))
@@ -79,7 +80,7 @@ class Warehouse:
             # (a calendar-bounded list), not the whole history.
             months = [r[0] for r in dated.select("event_month").distinct().collect()]
             existing = existing.where(F.col("event_month").isin(months))
-        new = dated if existing is None else dated.join(existing.drop("event_month"), list(key), "left_anti")
+        new = dated if existing is None else not_stored(dated, existing, key)
         new = new.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             count = new.count()

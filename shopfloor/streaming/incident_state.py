@@ -18,21 +18,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopfloor.operators import incidents as I
 from shopfloor.plans.warehouse import Warehouse
-from shopfloor.session import path_exists
+from shopfloor.session import read_written
 from shopfloor.sources.schemas import INCIDENT_ACTIONS
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    if not path_exists(spark, path):
-        return None
-    return spark.read.parquet(path)
-
-
 def process_actions(wh: Warehouse, batch: DataFrame, epoch: int, incidents: DataFrame,
                     staff: DataFrame) -> None:
     spark = wh.spark
     log_base = f"{wh.root}/action_log"
-    logged = _read(spark, log_base)
+    logged = read_written(spark, log_base)
     earlier = None if logged is None else logged.where(F.col("epoch") < epoch).drop("epoch")
     fresh = I.valid_actions(batch, incidents)
     if earlier is not None:
@@ -61,7 +55,7 @@ def start_incident_state(spark: SparkSession, wh: Warehouse, source_dir: str, ch
 
 def current_incidents(spark: SparkSession, wh: Warehouse, incidents: DataFrame) -> DataFrame:
     """Newest published version of every incident, initial rows for untouched ones."""
-    versions = _read(spark, f"{wh.root}/incident_versions")
+    versions = read_written(spark, f"{wh.root}/incident_versions")
     base = incidents.select(*I.INCIDENT_COLUMNS)
     if versions is None:
         return base

@@ -31,8 +31,8 @@ from pyspark.sql.streaming import StreamingQuery
 from shopfloor.functions.numeric import count_true, pct2, ratio, round_half_up
 from shopfloor.operators import rules as R
 from shopfloor.plans.ingest import FACT_COLUMNS, STREAMS, checked_stream, curate_checked, quarantine_rows
-from shopfloor.plans.warehouse import Warehouse
-from shopfloor.session import path_exists
+from shopfloor.plans.warehouse import Warehouse, not_stored
+from shopfloor.session import read_written
 from shopfloor.sources.schemas import TABLE_SCHEMAS
 
 HOURLY_KEY = ["production_hour", "factory_id", "line_id", "product_id"]
@@ -44,10 +44,8 @@ def _epoch_path(base: str, epoch: int) -> str:
 
 
 def _read_epochs(spark: SparkSession, base: str, before: int | None = None) -> DataFrame | None:
-    if not path_exists(spark, base):
-        return None
-    df = spark.read.parquet(base)
-    if before is not None:
+    df = read_written(spark, base)
+    if df is not None and before is not None:
         df = df.where(F.col("epoch") < before)
     return df
 
@@ -97,7 +95,7 @@ def process_epoch(wh: Warehouse, stream: str, batch: DataFrame, epoch: int, mach
     if spec.month_of in spec.key:
         months = [r[0] for r in curated.select(F.date_format(spec.month_of, "yyyy-MM")).distinct().collect()]
     existing = stored_keys(spark, wh, stream, epoch, months)
-    new = curated if existing is None else curated.join(existing, list(spec.key), "left_anti")
+    new = curated if existing is None else not_stored(curated, existing, spec.key)
     new = new.checkpoint()
     (new.withColumn("event_month", F.date_format(spec.month_of, "yyyy-MM"))
         .write.mode("overwrite").partitionBy("event_month")
