@@ -12,11 +12,13 @@ from shopfloor.operators import downtime as D
 from shopfloor.operators import incidents as I
 from shopfloor.operators import intake as K
 from shopfloor.operators import integrity as G
+from shopfloor.operators import lines as L
 from shopfloor.operators import oee as O
 from shopfloor.operators import quality as Q
 from shopfloor.operators import reliability as RL
 from shopfloor.operators import rules as R
 from shopfloor.operators import telemetry as T
+from shopfloor.operators import tracing as TR
 from shopfloor.operators import validation as V
 from shopfloor.plans import batch as B
 
@@ -90,6 +92,10 @@ ORACLES: dict[str, str] = {
     "incident_search": I.INCIDENT_SEARCH_SQL,
     "incident_response_times": I.INCIDENT_RESPONSE_TIMES_SQL,
     "incident_aging": I.INCIDENT_AGING_SQL,
+    "incident_context": TR.INCIDENT_CONTEXT_SQL,
+    "suspect_parts": TR.SUSPECT_PARTS_SQL,
+    "shift_handover": L.SHIFT_HANDOVER_SQL,
+    "line_bottlenecks": L.LINE_BOTTLENECKS_SQL,
     "stream_ingest_telemetry": C.INGEST_TELEMETRY_SQL,
     "stream_ingest_production": C.INGEST_PRODUCTION_SQL,
     "stream_hourly_line": O.HOURLY_LINE_PERFORMANCE_SQL,

@@ -19,12 +19,14 @@ from shopfloor.operators import downtime as D
 from shopfloor.operators import incidents as I
 from shopfloor.operators import intake as K
 from shopfloor.operators import integrity as G
+from shopfloor.operators import lines as L
 from shopfloor.operators import models as ML
 from shopfloor.operators import oee as O
 from shopfloor.operators import quality as Q
 from shopfloor.operators import reliability as RL
 from shopfloor.operators import rules as R
 from shopfloor.operators import telemetry as T
+from shopfloor.operators import tracing as TR
 from shopfloor.operators import validation as V
 from shopfloor.plans import batch as B
 from shopfloor.plans.ingest import STREAMS, ingest_stream, read_fact
@@ -276,6 +278,16 @@ def dashboard_slice(spark, sf_dir, **filters):
     return O.dashboard_slice(Facts(spark, sf_dir).production, **filters)
 
 
+def shift_handover(spark, sf_dir, **period):
+    f = Facts(spark, sf_dir)
+    return L.shift_handover(f.production, f.downtime, f.landing.machines, f.landing.incidents, **period)
+
+
+def line_bottlenecks(spark, sf_dir):
+    f = Facts(spark, sf_dir)
+    return L.line_bottlenecks(f.production, f.landing.machines)
+
+
 # ---- reliability and downtime -------------------------------------------------------
 
 def reliability_mtbf(spark, sf_dir):
@@ -443,6 +455,11 @@ def scrap_rework_fpy(spark, sf_dir):
     return Q.scrap_rework_fpy(Facts(spark, sf_dir).quality)
 
 
+def suspect_parts(spark, sf_dir):
+    f = Facts(spark, sf_dir)
+    return TR.suspect_parts(f.production, f.quality, f.landing.defect_reasons)
+
+
 # ---- incidents -------------------------------------------------------------------------
 
 def apply_incident_actions(spark, sf_dir):
@@ -481,3 +498,7 @@ def incident_response_times(spark, sf_dir):
 def incident_aging(spark, sf_dir):
     return I.incident_aging(Landing(spark, sf_dir).incidents)
 
+
+def incident_context(spark, sf_dir):
+    f = Facts(spark, sf_dir)
+    return TR.incident_context(f.landing.incidents, f.telemetry, f.downtime, f.production)
