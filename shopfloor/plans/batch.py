@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from shopfloor.functions.numeric import count_true, dbl, round_half_up
 from shopfloor.functions.sqltext import r as _r
@@ -78,6 +80,18 @@ def refresh_views(wh: Warehouse, production: DataFrame, downtime: DataFrame, mac
     return wh.spark.createDataFrame(counts, "view_name string, row_count bigint")
 
 
+def numbers_of(reports: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame:
+    """Reports with their key columns → (report, row_key, measure, value), a row for each number."""
+    parts = []
+    for name, (report, key) in reports.items():
+        numbers = [f.name for f in report.schema if isinstance(f.dataType, NumericType) and f.name not in key]
+        row_key = F.concat_ws("|", *(F.col(k).cast("string") for k in key)) if key else F.lit("all")
+        pairs = ", ".join(f"'{c}', double({c})" for c in numbers)
+        parts.append(report.select(F.lit(name).alias("report"), row_key.alias("row_key"),
+                                   F.expr(f"stack({len(numbers)}, {pairs}) AS (measure, value)")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 UPSERT_COLUMNS = ["total_units_produced", "good_units", "total_downtime_minutes", "availability_rate",
                   "performance_rate", "quality_rate", "oee"]
 

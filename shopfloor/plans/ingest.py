@@ -3,9 +3,8 @@
 Per stream: validate once, send rejects to the quarantine log with the raw
 record as JSON, deduplicate the valid rows to the first landing per natural
 key, append the rows whose key is new (partitioned by event month), and
-append an audit row. The counts come from one small aggregate over the
-validated rows and from the persisted curated and new rows; nothing is
-collected but the counts.
+append an audit row. The counts come from the landed files, the quarantine
+and the persisted curated and new rows; nothing is collected but the counts.
 """
 
 from __future__ import annotations
@@ -89,10 +88,12 @@ def ingest_stream(wh: Warehouse, landing: Landing, stream: str, batch_id: str) -
     extracted = rejected = kept = loaded = 0
     try:
         checked = checked_stream(stream, raw, landing.machines, landing.products)
-        totals = checked.agg(F.count(F.lit(1)).alias("extracted"),
-                             F.count_if(F.col("rejection_reason").isNotNull()).alias("rejected")).first()
-        extracted, rejected = int(totals["extracted"]), int(totals["rejected"])
+        extracted = raw.count()
         wh.append_log("quarantine", quarantine_rows(checked, raw.columns, spec, batch_id, start))
+        quarantine = wh.read_log("quarantine")
+        if quarantine is not None:  # counted from what was written, so the rules run once less
+            rejected = quarantine.where((F.col("rejected_at") == F.lit(start)) & (F.col("source_stream") == spec.source)
+                                        & (F.col("batch_identifier") == batch_id)).count()
         curated = curate_checked(stream, checked).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             kept = curated.count()

@@ -1,7 +1,8 @@
 """Job entry points: each takes (spark, folder of landing tables) and returns a DataFrame.
 
 These functions wire the landing tables through curation into the
-operators with each report's default parameters. Jobs that write (loads,
+operators with each report's default parameters. Given a loaded warehouse
+(``wh``), a report reads its stored facts and not the raw streams. Jobs that write (loads,
 refreshes, rule runs) write under a fresh folder inside the session's shared
 checkpoint folder and return what they wrote.
 """
@@ -36,31 +37,46 @@ from shopfloor.sources import Landing
 
 
 class Facts:
-    """Curated facts and derived tables of one landing folder, built lazily."""
+    """Curated facts and derived tables, built lazily.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    They come from the raw streams of a landing folder or, if a loaded
+    warehouse is given, from its stored facts and its published daily table.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, wh: Warehouse | None = None):
         self.spark = spark
         self.landing = Landing(spark, folder)
+        self.wh = wh
 
     @cached_property
     def production(self) -> DataFrame:
+        if self.wh:
+            return read_fact(self.wh, "production")
         l = self.landing
         return C.curated_production(l.raw_production, l.machines, l.products)
 
     @cached_property
     def telemetry(self) -> DataFrame:
+        if self.wh:
+            return read_fact(self.wh, "telemetry")
         return C.curated_telemetry(self.landing.raw_telemetry, self.landing.machines)
 
     @cached_property
     def downtime(self) -> DataFrame:
+        if self.wh:
+            return read_fact(self.wh, "downtime")
         return C.curated_downtime(self.landing.raw_downtime, self.landing.machines)
 
     @cached_property
     def quality(self) -> DataFrame:
+        if self.wh:
+            return read_fact(self.wh, "quality")
         return C.curated_quality(self.landing.raw_quality)
 
     @cached_property
     def daily(self) -> DataFrame:
+        if self.wh:
+            return self.wh.current("daily_machine_oee")
         l = self.landing
         return O.daily_machine_oee(self.production, self.downtime, l.machines, l.downtime_reasons)
 
@@ -171,6 +187,24 @@ def refresh_views(spark, sf_dir):
     return B.refresh_views(wh, f.production, f.downtime, f.landing.machines, f.landing.downtime_reasons)
 
 
+def publish_kpi_reports(spark, sf_dir, wh=None):
+    """Build the reports of the KPI pages from a warehouse, loaded first if none is given, and publish them together.
+
+    Returns their numbers in long form: report, row_key, measure, value.
+    """
+    if wh is None:
+        wh = Warehouse(spark, run_dir(spark, "kpi-reports"))
+        landing = Landing(spark, sf_dir)
+        for stream in ("production", "telemetry", "downtime"):
+            ingest_stream(wh, landing, stream, "batch-reports")
+        B.refresh_views(wh, read_fact(wh, "production"), read_fact(wh, "downtime"), landing.machines, landing.downtime_reasons)
+    reports = {"kpi_summary": (kpi_summary, []), "machine_oee": (machine_oee, ["machine_id"]), "oee_trends": (oee_trends, ["full_date"]),
+               "fleet_status": (fleet_status, ["machine_id"]), "machine_reliability": (machine_reliability, ["machine_id"]),
+               "downtime_pareto_top15": (downtime_pareto_top15, ["reason_id", "stoppage_type"])}
+    wh.publish_together("kpi_reports", {name: report(spark, sf_dir, wh=wh) for name, (report, _) in reports.items()})
+    return B.numbers_of({name: (wh.current("kpi_reports", name), key) for name, (_, key) in reports.items()})
+
+
 UPSERT_CUTOFF = dt.datetime(2026, 9, 10, tzinfo=dt.timezone.utc)
 
 
@@ -179,8 +213,8 @@ def upsert_daily_oee(spark, sf_dir, cutoff: dt.datetime = UPSERT_CUTOFF):
     return B.upsert_daily_oee(wh, Landing(spark, sf_dir), cutoff)
 
 
-def orphan_references(spark, sf_dir):
-    f = Facts(spark, sf_dir)
+def orphan_references(spark, sf_dir, wh=None):
+    f = Facts(spark, sf_dir, wh)
     l = f.landing
     return G.orphan_references(f.production, f.downtime, f.quality, f.telemetry, l.incidents, l.machines,
                                l.products, l.downtime_reasons, l.defect_reasons, l.staff)
@@ -203,8 +237,8 @@ def late_arrivals(spark, sf_dir):
     return K.late_arrivals(l.raw_production, l.raw_telemetry, l.raw_downtime, l.raw_quality)
 
 
-def approx_cycle_time_quantiles(spark, sf_dir):
-    return K.approx_cycle_time_quantiles(Facts(spark, sf_dir).production)
+def approx_cycle_time_quantiles(spark, sf_dir, wh=None):
+    return K.approx_cycle_time_quantiles(Facts(spark, sf_dir, wh).production)
 
 
 def approx_distinct_serials(spark, sf_dir):
@@ -213,200 +247,200 @@ def approx_distinct_serials(spark, sf_dir):
 
 # ---- OEE -------------------------------------------------------------------------
 
-def shift_oee(spark, sf_dir):
-    f = Facts(spark, sf_dir)
+def shift_oee(spark, sf_dir, wh=None):
+    f = Facts(spark, sf_dir, wh)
     return O.shift_oee(f.production, f.downtime, f.landing.machines, f.landing.downtime_reasons)
 
 
-def daily_machine_oee(spark, sf_dir):
-    return Facts(spark, sf_dir).daily
+def daily_machine_oee(spark, sf_dir, wh=None):
+    return Facts(spark, sf_dir, wh).daily
 
 
-def hourly_line_performance(spark, sf_dir):
-    return O.hourly_line_performance(Facts(spark, sf_dir).production)
+def hourly_line_performance(spark, sf_dir, wh=None):
+    return O.hourly_line_performance(Facts(spark, sf_dir, wh).production)
 
 
-def rolling_7d_oee(spark, sf_dir):
-    return O.rolling_7d_oee(Facts(spark, sf_dir).daily)
+def rolling_7d_oee(spark, sf_dir, wh=None):
+    return O.rolling_7d_oee(Facts(spark, sf_dir, wh).daily)
 
 
-def oee_trends(spark, sf_dir, days: int = 14):
-    return O.oee_trends(Facts(spark, sf_dir).daily, days)
+def oee_trends(spark, sf_dir, days: int = 14, wh=None):
+    return O.oee_trends(Facts(spark, sf_dir, wh).daily, days)
 
 
-def oee_30d_raw(spark, sf_dir):
-    f = Facts(spark, sf_dir)
+def oee_30d_raw(spark, sf_dir, wh=None):
+    f = Facts(spark, sf_dir, wh)
     return O.oee_30d_raw(f.production, f.landing.machines)
 
 
-def oee_30d_from_view(spark, sf_dir):
-    return O.oee_30d_from_view(Facts(spark, sf_dir).daily)
+def oee_30d_from_view(spark, sf_dir, wh=None):
+    return O.oee_30d_from_view(Facts(spark, sf_dir, wh).daily)
 
 
-def oee_band(spark, sf_dir):
-    return O.oee_band(Facts(spark, sf_dir).daily)
+def oee_band(spark, sf_dir, wh=None):
+    return O.oee_band(Facts(spark, sf_dir, wh).daily)
 
 
-def energy_intensity_trend(spark, sf_dir):
-    return O.energy_intensity_trend(Facts(spark, sf_dir).production)
+def energy_intensity_trend(spark, sf_dir, wh=None):
+    return O.energy_intensity_trend(Facts(spark, sf_dir, wh).production)
 
 
-def oee_losses(spark, sf_dir):
-    return O.oee_losses(Facts(spark, sf_dir).daily)
+def oee_losses(spark, sf_dir, wh=None):
+    return O.oee_losses(Facts(spark, sf_dir, wh).daily)
 
 
-def oee_rollup(spark, sf_dir):
-    return O.oee_rollup(Facts(spark, sf_dir).daily)
+def oee_rollup(spark, sf_dir, wh=None):
+    return O.oee_rollup(Facts(spark, sf_dir, wh).daily)
 
 
-def shift_line_summary(spark, sf_dir):
-    f = Facts(spark, sf_dir)
+def shift_line_summary(spark, sf_dir, wh=None):
+    f = Facts(spark, sf_dir, wh)
     return O.shift_line_summary(f.production, f.landing.machines)
 
 
-def kpi_summary(spark, sf_dir, factory_id: str | None = None):
-    f = Facts(spark, sf_dir)
+def kpi_summary(spark, sf_dir, factory_id: str | None = None, wh=None):
+    f = Facts(spark, sf_dir, wh)
     return O.kpi_summary(f.daily, f.landing.machines, f.landing.incidents, factory_id)
 
 
-def machine_oee(spark, sf_dir, factory_id: str | None = None):
-    f = Facts(spark, sf_dir)
+def machine_oee(spark, sf_dir, factory_id: str | None = None, wh=None):
+    f = Facts(spark, sf_dir, wh)
     return O.machine_oee(f.daily, f.landing.machines, f.landing.incidents, factory_id)
 
 
-def dashboard_slice(spark, sf_dir, **filters):
-    return O.dashboard_slice(Facts(spark, sf_dir).production, **filters)
+def dashboard_slice(spark, sf_dir, wh=None, **filters):
+    return O.dashboard_slice(Facts(spark, sf_dir, wh).production, **filters)
 
 
-def shift_handover(spark, sf_dir, **period):
-    f = Facts(spark, sf_dir)
+def shift_handover(spark, sf_dir, wh=None, **period):
+    f = Facts(spark, sf_dir, wh)
     return L.shift_handover(f.production, f.downtime, f.landing.machines, f.landing.incidents, **period)
 
 
-def line_bottlenecks(spark, sf_dir):
-    f = Facts(spark, sf_dir)
+def line_bottlenecks(spark, sf_dir, wh=None):
+    f = Facts(spark, sf_dir, wh)
     return L.line_bottlenecks(f.production, f.landing.machines)
 
 
 # ---- reliability and downtime -------------------------------------------------------
 
-def reliability_mtbf(spark, sf_dir):
-    f = Facts(spark, sf_dir)
+def reliability_mtbf(spark, sf_dir, wh=None):
+    f = Facts(spark, sf_dir, wh)
     return RL.reliability_mtbf(f.failures, f.landing.machines)
 
 
-def machine_reliability(spark, sf_dir):
-    f = Facts(spark, sf_dir)
+def machine_reliability(spark, sf_dir, wh=None):
+    f = Facts(spark, sf_dir, wh)
     return RL.machine_reliability(f.failures, f.landing.machines)
 
 
-def mtbf_mttr_classic(spark, sf_dir):
-    return RL.mtbf_mttr_classic(Facts(spark, sf_dir).daily)
+def mtbf_mttr_classic(spark, sf_dir, wh=None):
+    return RL.mtbf_mttr_classic(Facts(spark, sf_dir, wh).daily)
 
 
-def previous_failure_max_end(spark, sf_dir):
-    return RL.previous_failure_max_end(Facts(spark, sf_dir).failures)
+def previous_failure_max_end(spark, sf_dir, wh=None):
+    return RL.previous_failure_max_end(Facts(spark, sf_dir, wh).failures)
 
 
-def previous_failure_lag(spark, sf_dir):
-    return RL.previous_failure_lag(Facts(spark, sf_dir).failures)
+def previous_failure_lag(spark, sf_dir, wh=None):
+    return RL.previous_failure_lag(Facts(spark, sf_dir, wh).failures)
 
 
-def mtbf_trend(spark, sf_dir):
-    return RL.mtbf_trend(Facts(spark, sf_dir).failures)
+def mtbf_trend(spark, sf_dir, wh=None):
+    return RL.mtbf_trend(Facts(spark, sf_dir, wh).failures)
 
 
-def downtime_pareto(spark, sf_dir):
-    f = Facts(spark, sf_dir)
+def downtime_pareto(spark, sf_dir, wh=None):
+    f = Facts(spark, sf_dir, wh)
     return D.downtime_pareto(f.downtime, f.landing.downtime_reasons)
 
 
-def downtime_pareto_top15(spark, sf_dir):
-    f = Facts(spark, sf_dir)
+def downtime_pareto_top15(spark, sf_dir, wh=None):
+    f = Facts(spark, sf_dir, wh)
     return D.downtime_pareto_top(f.downtime, f.landing.downtime_reasons, 15)
 
 
-def micro_stoppage_surge(spark, sf_dir):
-    return D.micro_stoppage_surge(Facts(spark, sf_dir).downtime)
+def micro_stoppage_surge(spark, sf_dir, wh=None):
+    return D.micro_stoppage_surge(Facts(spark, sf_dir, wh).downtime)
 
 
-def downtime_episodes(spark, sf_dir):
-    return D.downtime_episodes(Facts(spark, sf_dir).downtime)
+def downtime_episodes(spark, sf_dir, wh=None):
+    return D.downtime_episodes(Facts(spark, sf_dir, wh).downtime)
 
 
-def stoppage_cascades(spark, sf_dir):
-    f = Facts(spark, sf_dir)
+def stoppage_cascades(spark, sf_dir, wh=None):
+    f = Facts(spark, sf_dir, wh)
     return D.stoppage_cascades(f.failures, f.landing.machines)
 
 
-def machine_failure_groups(spark, sf_dir):
-    f = Facts(spark, sf_dir)
+def machine_failure_groups(spark, sf_dir, wh=None):
+    f = Facts(spark, sf_dir, wh)
     return D.machine_failure_groups(f.failures, f.landing.machines)
 
 
 # ---- telemetry -------------------------------------------------------------------------
 
-def fleet_status(spark, sf_dir, factory_id: str | None = None, line_id: str | None = None):
-    f = Facts(spark, sf_dir)
+def fleet_status(spark, sf_dir, factory_id: str | None = None, line_id: str | None = None, wh=None):
+    f = Facts(spark, sf_dir, wh)
     return T.fleet_status(f.landing.machines, f.telemetry, f.landing.incidents, factory_id, line_id)
 
 
-def machine_telemetry(spark, sf_dir, machine_id: str = T.DEFAULT_MACHINE, limit: int = 60):
-    return T.machine_telemetry(Facts(spark, sf_dir).telemetry, machine_id, limit)
+def machine_telemetry(spark, sf_dir, machine_id: str = T.DEFAULT_MACHINE, limit: int = 60, wh=None):
+    return T.machine_telemetry(Facts(spark, sf_dir, wh).telemetry, machine_id, limit)
 
 
-def telemetry_anomaly_scan(spark, sf_dir):
-    return T.telemetry_anomaly_scan(Facts(spark, sf_dir).telemetry)
+def telemetry_anomaly_scan(spark, sf_dir, wh=None):
+    return T.telemetry_anomaly_scan(Facts(spark, sf_dir, wh).telemetry)
 
 
-def telemetry_anomaly_flag_scan(spark, sf_dir):
-    return T.telemetry_anomaly_flag_scan(Facts(spark, sf_dir).telemetry)
+def telemetry_anomaly_flag_scan(spark, sf_dir, wh=None):
+    return T.telemetry_anomaly_flag_scan(Facts(spark, sf_dir, wh).telemetry)
 
 
-def threshold_flags(spark, sf_dir):
-    return T.threshold_flags(Facts(spark, sf_dir).telemetry)
+def threshold_flags(spark, sf_dir, wh=None):
+    return T.threshold_flags(Facts(spark, sf_dir, wh).telemetry)
 
 
-def anomaly_heatmap(spark, sf_dir):
-    return T.anomaly_heatmap(Facts(spark, sf_dir).telemetry)
+def anomaly_heatmap(spark, sf_dir, wh=None):
+    return T.anomaly_heatmap(Facts(spark, sf_dir, wh).telemetry)
 
 
-def ewma_vibration(spark, sf_dir):
-    return T.ewma_vibration(Facts(spark, sf_dir).telemetry)
+def ewma_vibration(spark, sf_dir, wh=None):
+    return T.ewma_vibration(Facts(spark, sf_dir, wh).telemetry)
 
 
-def telemetry_zscore_outliers(spark, sf_dir):
-    return T.telemetry_zscore_outliers(Facts(spark, sf_dir).telemetry)
+def telemetry_zscore_outliers(spark, sf_dir, wh=None):
+    return T.telemetry_zscore_outliers(Facts(spark, sf_dir, wh).telemetry)
 
 
-def anomaly_classifier(spark, sf_dir):
-    f = Facts(spark, sf_dir)
+def anomaly_classifier(spark, sf_dir, wh=None):
+    f = Facts(spark, sf_dir, wh)
     return ML.anomaly_classifier(f.telemetry, f.landing.machines)
 
 
-def breakdown_risk(spark, sf_dir):
-    f = Facts(spark, sf_dir)
+def breakdown_risk(spark, sf_dir, wh=None):
+    f = Facts(spark, sf_dir, wh)
     return ML.breakdown_risk(f.telemetry, f.failures)
 
 
-def machine_health_clusters(spark, sf_dir):
-    return ML.machine_health_clusters(Facts(spark, sf_dir).telemetry)
+def machine_health_clusters(spark, sf_dir, wh=None):
+    return ML.machine_health_clusters(Facts(spark, sf_dir, wh).telemetry)
 
 
 # ---- rules and alerts ------------------------------------------------------------------
 
-def alerts_vibration(spark, sf_dir):
-    f = Facts(spark, sf_dir)
+def alerts_vibration(spark, sf_dir, wh=None):
+    f = Facts(spark, sf_dir, wh)
     return R.alerts_vibration(f.telemetry, f.landing.alert_rules)
 
 
-def alerts_downtime(spark, sf_dir):
-    f = Facts(spark, sf_dir)
+def alerts_downtime(spark, sf_dir, wh=None):
+    f = Facts(spark, sf_dir, wh)
     return R.alerts_downtime(f.downtime, f.landing.alert_rules)
 
 
-def incidents_from_alerts(spark, sf_dir):
-    f = Facts(spark, sf_dir)
+def incidents_from_alerts(spark, sf_dir, wh=None):
+    f = Facts(spark, sf_dir, wh)
     return R.incidents_from_alerts(B.fixed_rule_alerts(f.telemetry, f.downtime, f.landing.alert_rules))
 
 
@@ -436,8 +470,8 @@ def alert_listing(spark, sf_dir, severity: str | None = None, limit: int = 50):
     return R.alert_listing(_evaluated(spark, sf_dir), severity, limit)
 
 
-def batch_rejection_rates(spark, sf_dir):
-    return R.batch_rejection_rates(Facts(spark, sf_dir).production)
+def batch_rejection_rates(spark, sf_dir, wh=None):
+    return R.batch_rejection_rates(Facts(spark, sf_dir, wh).production)
 
 
 def default_rules(spark, sf_dir):
@@ -446,17 +480,17 @@ def default_rules(spark, sf_dir):
 
 # ---- quality ----------------------------------------------------------------------------
 
-def defect_pareto(spark, sf_dir):
-    f = Facts(spark, sf_dir)
+def defect_pareto(spark, sf_dir, wh=None):
+    f = Facts(spark, sf_dir, wh)
     return Q.defect_pareto(f.quality, f.landing.defect_reasons)
 
 
-def scrap_rework_fpy(spark, sf_dir):
-    return Q.scrap_rework_fpy(Facts(spark, sf_dir).quality)
+def scrap_rework_fpy(spark, sf_dir, wh=None):
+    return Q.scrap_rework_fpy(Facts(spark, sf_dir, wh).quality)
 
 
-def suspect_parts(spark, sf_dir):
-    f = Facts(spark, sf_dir)
+def suspect_parts(spark, sf_dir, wh=None):
+    f = Facts(spark, sf_dir, wh)
     return TR.suspect_parts(f.production, f.quality, f.landing.defect_reasons)
 
 
@@ -499,6 +533,6 @@ def incident_aging(spark, sf_dir):
     return I.incident_aging(Landing(spark, sf_dir).incidents)
 
 
-def incident_context(spark, sf_dir):
-    f = Facts(spark, sf_dir)
+def incident_context(spark, sf_dir, wh=None):
+    f = Facts(spark, sf_dir, wh)
     return TR.incident_context(f.landing.incidents, f.telemetry, f.downtime, f.production)

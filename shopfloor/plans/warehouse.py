@@ -118,16 +118,24 @@ class Warehouse:
 
     def publish(self, name: str, df: DataFrame) -> int:
         """Write a new complete version of a table, then make it the current one."""
+        return self._publish(name, {"": df})
+
+    def publish_together(self, name: str, tables: dict[str, DataFrame]) -> int:
+        """Like ``publish`` for several tables: readers see all of one run, never a mix of two."""
+        return self._publish(name, tables)
+
+    def _publish(self, name: str, tables: dict[str, DataFrame]) -> int:
         version = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-        path = f"{self.table_path(name)}/v-{version}"
-        df.write.mode("errorifexists").parquet(path)
-        rows = self.spark.read.parquet(path).count()
+        path, rows = f"{self.table_path(name)}/v-{version}", 0
+        for part, df in tables.items():
+            df.write.mode("errorifexists").parquet(f"{path}/{part}".rstrip("/"))
+            rows += self.spark.read.parquet(f"{path}/{part}".rstrip("/")).count()
         record = self.spark.createDataFrame([(version, path, rows)], "version string, path string, rows long")
         record.coalesce(1).write.mode("append").json(f"{self.table_path(name)}/_versions")
         return rows
 
-    def current(self, name: str) -> DataFrame | None:
-        """The newest published version of a table."""
+    def current(self, name: str, part: str = "") -> DataFrame | None:
+        """The newest published version of a table, or of one of those published together."""
         if not path_exists(self.spark, f"{self.table_path(name)}/_versions"):
             return None
         versions = self.spark.read.schema("version string, path string, rows long") \
@@ -135,4 +143,4 @@ class Warehouse:
         latest = versions.orderBy(F.col("version").desc()).select("path").limit(1).collect()
         if not latest:
             return None
-        return self.spark.read.parquet(latest[0]["path"])
+        return self.spark.read.parquet(f"{latest[0]['path']}/{part}".rstrip("/"))

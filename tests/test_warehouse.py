@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shopfloor.operators import curation as C
 from shopfloor.operators import oee as O
 from shopfloor.plans import batch as B
+from shopfloor.plans import queries as Q
 from shopfloor.plans.ingest import FACT_COLUMNS, STREAMS, ingest_stream, read_fact
 from shopfloor.plans.warehouse import Warehouse
 from shopfloor.session import run_dir
@@ -72,3 +73,22 @@ def test_seeding_is_idempotent(spark, small_dir):
     again = B.seed_reference_dims(wh, landing)
     assert again.where(F.col("action") != "kept").count() == 0
     assert wh.read_dim("machine").count() == landing.machines.count()
+
+
+def test_reports_from_a_warehouse_equal_those_from_raw(spark, small_dir):
+    wh = Warehouse(spark, run_dir(spark, "test-reports"))
+    landing = Landing(spark, small_dir)
+    for stream in STREAMS:
+        ingest_stream(wh, landing, stream, "b1")
+    B.refresh_views(wh, read_fact(wh, "production"), read_fact(wh, "downtime"), landing.machines, landing.downtime_reasons)
+    numbers = Q.publish_kpi_reports(spark, small_dir, wh)
+    assert numbers.groupBy("report", "row_key", "measure").count().where("count > 1").count() == 0
+    for name in ("kpi_summary", "machine_oee", "oee_trends", "fleet_status", "machine_reliability", "downtime_pareto_top15"):
+        raw = getattr(Q, name)(spark, small_dir)
+        assert _same(wh.current("kpi_reports", name), raw), name
+        assert numbers.where(F.col("report") == name).select("row_key").distinct().count() == raw.count()
+    for name in ("shift_oee", "telemetry_anomaly_scan", "defect_pareto"):
+        stored = getattr(Q, name)(spark, small_dir, wh=wh)
+        assert _same(stored, getattr(Q, name)(spark, small_dir)), name
+        assert "_landing_rank" not in stored._jdf.queryExecution().toString()
+    assert _same(Q.publish_kpi_reports(spark, small_dir, wh), numbers)
