@@ -348,22 +348,24 @@ _METRICS_CTE = f"""metric_rows AS (
     SELECT 'QUALITY_RATE', machine_id, NULL, date_key, timezone('UTC', CAST(full_date AS TIMESTAMP)), quality_rate
     FROM daily WHERE quality_rate IS NOT NULL)"""
 
+BREACH_SQL = f"""x.value IS NOT NULL AND NOT {_is_nan('x.value')}
+      AND CASE r.comparison_operator
+            WHEN '<' THEN x.value < CAST(r.threshold_value AS DOUBLE)
+            WHEN '>' THEN x.value > CAST(r.threshold_value AS DOUBLE)
+            WHEN '<=' THEN x.value <= CAST(r.threshold_value AS DOUBLE)
+            WHEN '>=' THEN x.value >= CAST(r.threshold_value AS DOUBLE)
+            WHEN '==' THEN x.value = CAST(r.threshold_value AS DOUBLE)
+            ELSE false END"""
+
 EVALUATED_CTE = f"""evaluated AS (
-    SELECT r.rule_id, x.machine_id, x.shift_id, x.date_key, x.triggered_at, x.metric_name,
+    SELECT DISTINCT r.rule_id, x.machine_id, x.shift_id, x.date_key, x.triggered_at, x.metric_name,
            CAST(round(CAST(x.value AS DECIMAL(28,10)), 4) AS DECIMAL(12,4)) AS observed_value,
            CAST(r.threshold_value AS DECIMAL(12,4)) AS threshold_value, r.severity, 'OPEN' AS status
     FROM metric_rows x
     LEFT JOIN machines m ON m.machine_id = x.machine_id
     JOIN alert_rules r ON r.is_active AND r.metric_name = x.metric_name
                       AND (r.machine_type IS NULL OR r.machine_type = m.machine_type)
-    WHERE x.value IS NOT NULL AND NOT {_is_nan('x.value')}
-      AND CASE r.comparison_operator
-            WHEN '<' THEN x.value < CAST(r.threshold_value AS DOUBLE)
-            WHEN '>' THEN x.value > CAST(r.threshold_value AS DOUBLE)
-            WHEN '<=' THEN x.value <= CAST(r.threshold_value AS DOUBLE)
-            WHEN '>=' THEN x.value >= CAST(r.threshold_value AS DOUBLE)
-            WHEN '==' THEN x.value = CAST(r.threshold_value AS DOUBLE)
-            ELSE false END)"""
+    WHERE {BREACH_SQL})"""
 
 EVALUATE_WITH = (f"WITH {CUR_PRODUCTION_CTE},\n{CUR_DOWNTIME_CTE},\n{KNOWN_DOWNTIME_CTE},\n{CUR_TELEMETRY_CTE},\n"
                  f"{DAILY_CTE},\n{SHIFT_OEE_CTE},\n{BATCH_RATES_CTE},\n{_METRICS_CTE},\n{EVALUATED_CTE}\n")

@@ -7,6 +7,7 @@ tests; streaming jobs are checked against the statement of their batch twin.
 
 from __future__ import annotations
 
+from shopfloor.operators import backtest as BT
 from shopfloor.operators import curation as C
 from shopfloor.operators import downtime as D
 from shopfloor.operators import incidents as I
@@ -82,6 +83,7 @@ ORACLES: dict[str, str] = {
     "pressure_and_quality_alerts": R.PRESSURE_AND_QUALITY_ALERTS_SQL,
     "alert_listing": R.ALERT_LISTING_SQL,
     "batch_rejection_rates": R.BATCH_REJECTION_RATES_SQL,
+    "sensor_rule_backtest": BT.SENSOR_RULE_BACKTEST_SQL,
     "default_rules": R.DEFAULT_RULES_SQL,
     "defect_pareto": Q.DEFECT_PARETO_SQL,
     "scrap_rework_fpy": Q.SCRAP_REWORK_FPY_SQL,

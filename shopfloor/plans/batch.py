@@ -180,7 +180,6 @@ def open_incidents_from_alerts(wh: Warehouse, alerts: DataFrame) -> DataFrame:
 
 def store_alerts(wh: Warehouse, alerts: DataFrame) -> DataFrame:
     """Append the alerts that the rule-alert fact lacks; returns the whole fact."""
-    alerts = alerts.distinct()
     wh.append_new("rule_alerts", alerts, ["rule_id", "machine_id", "triggered_at", "observed_value", "shift_id"], "triggered_at")
     stored = wh.read_fact("rule_alerts", alerts.columns)
     return alerts if stored is None else stored
@@ -189,7 +188,11 @@ def store_alerts(wh: Warehouse, alerts: DataFrame) -> DataFrame:
 def evaluated_alerts(production: DataFrame, telemetry: DataFrame, downtime: DataFrame, machines: DataFrame,
                      reasons: DataFrame, rules: DataFrame, metrics=R.ALL_METRICS,
                      as_of: dt.date = O.DEFAULT_AS_OF) -> DataFrame:
-    """All active rules against every metric they name (the full rule evaluation)."""
+    """All active rules against every metric they name (the full rule evaluation).
+
+    Several metric rows of a machine can lie at one instant; alerts that are
+    equal in every column are one.
+    """
     needs = set(metrics)
     shift = O.shift_oee(production, downtime, machines, reasons) if needs & {"OEE", "TARGET_ACHIEVEMENT"} else None
     fails = None
@@ -199,7 +202,7 @@ def evaluated_alerts(production: DataFrame, telemetry: DataFrame, downtime: Data
     daily = O.daily_machine_oee(production, downtime, machines, reasons, as_of) if "QUALITY_RATE" in needs else None
     rows = R.metric_rows(list(metrics), shift=shift, failures=fails, batches=batches,
                          telemetry=telemetry if needs & set(R.SENSOR_METRICS) else None, daily=daily)
-    return R.evaluate_rules(rows, rules, machines)
+    return R.evaluate_rules(rows, rules, machines).distinct()
 
 
 # ---- the whole load ------------------------------------------------------------------
@@ -260,8 +263,7 @@ def ingest_batch(spark: SparkSession, wh: Warehouse, landing: Landing, batch_id:
     refresh_views(wh, prod, down, m, r, as_of)
     opened = open_incidents_from_alerts(wh, fixed_rule_alerts(tel, down, rules))
     n_opened = opened.count()
-    evaluated = evaluated_alerts(prod, tel, down, m, r, rules, as_of=as_of)
-    wh.append_new("evaluated_alerts", evaluated, ALERT_KEY, "triggered_at")
+    store_alerts(wh, evaluated_alerts(prod, tel, down, m, r, rules, as_of=as_of))
     report = data_quality_report(wh, landing.incidents)
     counts = report.select(
         F.lit(batch_id).alias("batch_identifier"), "fact_production_rows", "fact_sensor_telemetry_rows",

@@ -15,6 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopfloor.operators import backtest as BT
 from shopfloor.operators import curation as C
 from shopfloor.operators import downtime as D
 from shopfloor.operators import incidents as I
@@ -474,6 +475,12 @@ def batch_rejection_rates(spark, sf_dir, wh=None):
     return R.batch_rejection_rates(Facts(spark, sf_dir, wh).production)
 
 
+def sensor_rule_backtest(spark, sf_dir, wh=None, horizon: dt.timedelta = dt.timedelta(hours=24)):
+    f = Facts(spark, sf_dir, wh)
+    l = f.landing
+    return BT.sensor_rule_backtest(f.telemetry, f.downtime, l.machines, l.downtime_reasons, l.alert_rules, horizon)
+
+
 def default_rules(spark, sf_dir):
     return R.default_rules(Landing(spark, sf_dir).alert_rules)
 
