@@ -42,11 +42,12 @@ def process_actions(wh: Warehouse, batch: DataFrame, epoch: int, incidents: Data
 
 
 def start_incident_state(spark: SparkSession, wh: Warehouse, source_dir: str, checkpoint_dir: str,
-                         incidents: DataFrame, staff: DataFrame, max_files_per_trigger: int = 1,
+                         incidents: DataFrame, staff: DataFrame, max_files_per_trigger: int | None = 1,
                          available_now: bool = True) -> StreamingQuery:
-    source = (spark.readStream.schema(INCIDENT_ACTIONS).option("maxFilesPerTrigger", max_files_per_trigger)
-              .parquet(source_dir))
-    writer = (source.writeStream
+    source = spark.readStream.schema(INCIDENT_ACTIONS)
+    if max_files_per_trigger:
+        source = source.option("maxFilesPerTrigger", max_files_per_trigger)
+    writer = (source.parquet(source_dir).writeStream
               .foreachBatch(lambda df, epoch: process_actions(wh, df, epoch, incidents, staff))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

@@ -122,14 +122,14 @@ def process_epoch(wh: Warehouse, stream: str, batch: DataFrame, epoch: int, mach
 
 def start_stream_ingest(spark: SparkSession, wh: Warehouse, stream: str, source_dir: str,
                         checkpoint_dir: str, machines: DataFrame, products: DataFrame,
-                        rules: DataFrame | None = None, max_files_per_trigger: int = 1,
+                        rules: DataFrame | None = None, max_files_per_trigger: int | None = 1,
                         available_now: bool = True) -> StreamingQuery:
-    """Start the continuous load of one raw landing folder."""
+    """Start the continuous load of one raw landing folder; without a file limit, a micro-batch takes all that is new."""
     spec = STREAMS[stream]
-    source = (spark.readStream.schema(TABLE_SCHEMAS[spec.raw])
-              .option("maxFilesPerTrigger", max_files_per_trigger)
-              .parquet(source_dir))
-    writer = (source.writeStream
+    source = spark.readStream.schema(TABLE_SCHEMAS[spec.raw])
+    if max_files_per_trigger:
+        source = source.option("maxFilesPerTrigger", max_files_per_trigger)
+    writer = (source.parquet(source_dir).writeStream
               .foreachBatch(lambda df, epoch: process_epoch(wh, stream, df, epoch, machines, products, rules))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
