@@ -94,6 +94,14 @@ def encode_long(tokenizer: Tokenizer, text: str, leaf: int = LEAF) -> list[int]:
     return [token for token, _, _ in nodes[0][1]] if nodes else []
 
 
+def encode_words(tokenizer: Tokenizer, words: list[bytes]) -> list[list[int]]:
+    """Token ids of each word."""
+    texts = [word.decode() for word in words]
+    found = [encode_long(tokenizer, text) if len(text) > LEAF else None for text in texts]
+    short = iter(tokenizer.encode_batch_fast([t for t, f in zip(texts, found) if f is None], add_special_tokens=False))
+    return [next(short).ids if f is None else f for f in found]
+
+
 class WordCoder:
     """Encodes texts word by word and remembers the words, up to a fixed number."""
 
@@ -107,10 +115,7 @@ class WordCoder:
         self.starts, self.sizes, self.ids = (np.empty(0, np.int64) for _ in range(3))
 
     def learn(self, words: list[bytes]) -> None:
-        texts = [word.decode() for word in words]
-        found = [encode_long(self.tokenizer, text) if len(text) > LEAF else None for text in texts]
-        short = iter(self.tokenizer.encode_batch_fast([t for t, f in zip(texts, found) if f is None], add_special_tokens=False))
-        found = [next(short).ids if f is None else f for f in found]
+        found = encode_words(self.tokenizer, words)
         sizes = np.array([len(f) for f in found], np.int64)
         self.starts = np.concatenate((self.starts, len(self.ids) + np.cumsum(sizes) - sizes))
         self.sizes = np.concatenate((self.sizes, sizes))

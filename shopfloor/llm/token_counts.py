@@ -12,13 +12,14 @@ single chunk holds the whole text.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.llm.bpe import WordCoder, load_tokenizer, read_definition
+from shopfloor.llm.bpe import encode_words, load_tokenizer, read_definition
 from shopfloor.llm.hashing import slices
 from shopfloor.session import shared_dir
 
@@ -26,6 +27,24 @@ CHUNKS = "doc long, doc_id {id}, n_bytes long, last int, chunk int, start long,
 EDGES = "doc long, doc_id {id}, n_bytes long, last int, chunk int, tokens long, places array<long>, before array<long>"
 
 
+@lru_cache(maxsize=2)
+def known_words(definition: str) -> dict[bytes, int]:
+    """Tokens of the words that this worker has met, also in earlier tasks."""
+    return {}
+
+
+def word_counts(definition: str, texts: list[bytes | None], most: int = 300_000) -> list[int]:
+    """Tokens of each text, from those of its words; up to about ``most`` words are remembered."""
+    known = known_words(definition)
+    if len(known) > most:
+        known.clear()
+    split = [(text or b"").split() for text in texts]
+    new = list(set().union(*split).difference(known))
+    if new:
+        known.update(zip(new, map(len, encode_words(load_tokenizer(definition), new))))
+    return [sum(map(known.__getitem__, words)) for words in split]
+
+
 def stable_places(ids: list[int], offsets: list[tuple[int, int]], start: int) -> tuple[np.ndarray, np.ndarray]:
     """Characters at which a token begins after white space, and how many tokens lie before each."""
     if not ids:
@@ -61,12 +80,10 @@ def count_tokens(docs: DataFrame, tokenizer: str | None = None, chunk: int = 1 <
     short = F.length("text") <= chunk
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = WordCoder(definition)
         for batch in batches:
             for some in slices(batch, 1):
                 texts = some.column(1).cast(pa.large_binary()).to_pylist()
-                tokens = [int(coder.sizes[words].sum()) if words else 0 for words in coder.words(texts)]
-                yield pa.record_batch([some.column(0), pa.array(map(len, texts), pa.int64()), pa.array(tokens, pa.int64())],
+                yield pa.record_batch([some.column(0), pa.array(map(len, texts), pa.int64()), pa.array(word_counts(definition, texts), pa.int64())],
                                       ["doc_id", "n_bytes", "n_tokens"])
 
     def cut(width: int):
