@@ -5,7 +5,8 @@ of the resulting templates are joined by hash with those of the benchmark. A
 document holds an item when it has most of the item's windows and its values
 fit the item's slots one to one: the same number or name must always have
 become the same other one. That finds questions whose parameters were changed,
-beside plain copies.
+beside plain copies. Each occurrence is judged by itself, as a document may hold
+several variants of one question.
 """
 
 from __future__ import annotations
@@ -27,6 +28,10 @@ PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 NUMBER, NAME, UNIT = (np.uint64(k) for k in (0x1111111111111111, 0x2222222222222222, 0x3333333333333333))
 #: Windows of the benchmark sent to the executors at a time: 8 bytes each.
 BLOCK = 1 << 22
+#: What a window belongs to, by the words its place is shifted against the item: windows shifted alike, those within
+#: half a band of each other (names of more or fewer words shift what follows), and all of the document.
+OCCURRENCES = """explode(array(array(0, place - at), array(1, place - at - pmod(place - at, 16)),
+    array(2, place - at - pmod(place - at + 8, 16)), array(3, 0)))"""
 WINDOWS = "id {id}, place int, hash long, slots array<string>"
 
 _KEPT = np.ones(256, bool)
@@ -100,8 +105,8 @@ def windows_of(size: int, wanted=None):
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, size: int = 6, share: float = 0.5, fit: float = 0.8) -> DataFrame:
     """doc_id, item_id, window_share, slot_fit: the items of ``benchmark`` (item_id, text) that ``docs`` (doc_id, text) hold.
 
-    ``window_share`` is the part of the item's template windows found in the
-    document, ``slot_fit`` the part of its slots whose values map one to one.
+    ``window_share`` is the part of the item's template windows found in its
+    best occurrence, ``slot_fit`` the part of its slots whose values map one to one there.
     Null and blank texts hold nothing and are held by nothing, nor are items
     shorter than a window. Repeated rows give one result row; rows without an
     id are passed over.
@@ -123,7 +128,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, size: int = 6, s
         return spark.createDataFrame([], f"doc_id {id_type}, item_id {item_type}, window_share double, slot_fit double")
     totals = items.groupBy("item_id").agg(F.countDistinct("place").alias("windows"))
     met = hits.join(items.withColumnRenamed("place", "at"), "hash")
-    found = met.groupBy("doc_id", "item_id").agg(
+    found = met.withColumn("occurrence", F.expr(OCCURRENCES)).groupBy("doc_id", "item_id", "occurrence").agg(
         F.countDistinct("at").alias("matched"),
         F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("asked", "slots")))).alias("pairs"))
     pairs = F.filter("pairs", lambda p: p["asked"].isNotNull())
@@ -131,7 +136,9 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, size: int = 6, s
     return (found.join(totals, "item_id")
                  .select("doc_id", "item_id", (F.col("matched") / F.col("windows")).alias("window_share"),
                          F.when(F.size(pairs) == 0, 1.0).otherwise(F.least(*sides) / F.size(pairs)).alias("slot_fit"))
-                 .where((F.col("window_share") >= share) & (F.col("slot_fit") >= fit)))
+                 .where((F.col("window_share") >= share) & (F.col("slot_fit") >= fit))
+                 .groupBy("doc_id", "item_id").agg(F.max(F.struct("window_share", "slot_fit")).alias("best"))
+                 .select("doc_id", "item_id", "best.*"))
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

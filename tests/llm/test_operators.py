@@ -134,6 +134,16 @@ def test_benchmark_items_with_other_numbers_are_found(spark, docs, empty):
     assert templates.find_benchmark_items(docs, items.limit(0)).count() == 0
 
 
+def test_each_occurrence_of_a_benchmark_item_is_judged_by_itself(spark):
+    question = "A shop sold {} pens to each of the {} pupils on the first day and then sold {} pens to each of the {} pupils on the last day"
+    items = spark.createDataFrame([(1, question.format(5, 8, 7, 9))], "item_id int, text string")
+    changed = question.format(9, 5, 8, 7)
+    asked = spark.createDataFrame([(1, question.format(5, 8, 7, 9)), (2, f"{question.format(5, 8, 7, 9)} or else {changed}"),
+                                   (3, f"{changed} or {question.format(2, 9, 5, 1)}"), (4, "A shop sold 5 pens")], "doc_id long, text string")
+    found = {(r.doc_id, r.item_id): (r.window_share, r.slot_fit) for r in templates.find_benchmark_items(asked, items).collect()}
+    assert found == {(k, 1): (1.0, 1.0) for k in (1, 2, 3)}
+
+
 def test_repeated_line_chunks_keep_their_first_copy(spark, docs, texts, empty):
     passage = "\n".join(f"line {k}" for k in range(12))
     rows = [(1, passage), (2, f"new\nstart\n{passage}\nnew\nend"), (3, passage), (4, None), (5, "")]
