@@ -7,6 +7,10 @@ fit the item's slots one to one: the same number or name must always have
 become the same other one. That finds questions whose parameters were changed,
 beside plain copies. Each occurrence is judged by itself, as a document may hold
 several variants of one question.
+
+Windows are also hashed with their names left as words, and with all words left.
+Texts in capitals, where names can't be told from other words, and windows made
+mostly of placeholders, which say too little as templates, thus meet by wording.
 """
 
 from __future__ import annotations
@@ -32,7 +36,8 @@ BLOCK = 1 << 22
 #: half a band of each other (names of more or fewer words shift what follows), and all of the document.
 OCCURRENCES = """explode(array(array(0, place - at), array(1, place - at - pmod(place - at, 16)),
     array(2, place - at - pmod(place - at + 8, 16)), array(3, 0)))"""
-WINDOWS = "id {id}, place int, hash long, slots array<string>"
+#: ``templated``: the window at this place is not mostly placeholders.
+WINDOWS = "id {id}, place int, hash long, slots array<string>, templated boolean"
 
 _KEPT = np.ones(256, bool)
 _KEPT[list(PUNCTUATION)] = False
@@ -45,7 +50,7 @@ _UPPER[65:91] = True
 
 
 class Templates:
-    """Words of some texts without punctuation, and the template word each becomes."""
+    """Words of some texts without punctuation, and the template words they become in each rendering."""
 
     def __init__(self, texts: Texts):
         self.original = texts.data
@@ -61,21 +66,34 @@ class Templates:
         opens[1:] = breaks[self.start[1:]] > breaks[self.end[:-1]]
         opens[self.first[:-1][self.first[:-1] < len(opens)]] = True
         number, unit = digits[ends] > digits[starts], np.isin(hashes, unit_hashes())
-        self.slot = number | unit | (_UPPER[texts.data[self.start]] & ~opens)
-        self.words = np.where(number, NUMBER, np.where(unit, UNIT, np.where(self.slot, NAME, hashes)))
+        typed = np.where(number, NUMBER, np.where(unit, UNIT, hashes))
+        name = _UPPER[texts.data[self.start]] & ~opens & ~number & ~unit
+        #: Placeholders and words: with all placeholders, without those of names, and without any.
+        self.renderings = [(number | unit | name, np.where(name, NAME, typed)), (number | unit, typed), (np.zeros(len(name), bool), hashes)]
+
+    def windows(self, size: int) -> tuple[np.ndarray, ...]:
+        """Hash, text, first word, rendering and ``templated`` of each window within a text.
 
-    def windows(self, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Hash, text and first word of each window within a text that is not mostly placeholders."""
-        hashes = Rolling(self.words).windows(size)
+        Left out are renderings that are mostly placeholders or don't differ from the one before.
+        """
         text = np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
-        slots = np.concatenate(([0], np.cumsum(self.slot)))
-        at = np.flatnonzero((text[:len(hashes)] == text[size - 1:]) & (2 * (slots[size:] - slots[:len(hashes)]) <= size)) \
-            if len(hashes) else np.empty(0, np.int64)
-        return hashes[at], text[at], at
-
-    def values(self, start: int, size: int) -> list[str | None]:
-        """The words behind the placeholders of a window; None for its other words."""
-        return [self.original[self.start[k]:self.end[k]].tobytes().decode(errors="replace") if self.slot[k] else None
+        count = max(len(text) - size + 1, 0)
+        inside = text[:count] == text[len(text) - count:]
+        found, before, templated = [], np.full(count, size + 1), None
+        for k, (slot, words) in enumerate(self.renderings):
+            total = np.concatenate(([0], np.cumsum(slot)))
+            slots = total[len(total) - count:] - total[:count]
+            if templated is None:
+                templated = 2 * slots <= size
+            at = np.flatnonzero(inside & (2 * slots <= size) & (slots < before))
+            found.append((Rolling(words).windows(size)[at], text[at], at, np.full(len(at), k), templated[at]))
+            before = slots
+        return tuple(np.concatenate(x) for x in zip(*found))
+
+    def values(self, start: int, size: int, rendering: int) -> list[str | None]:
+        """The words behind the placeholders of a window, A-Z in lower case; None for its other words."""
+        slot = self.renderings[rendering][0]
+        return [self.original[self.start[k]:self.end[k]].tobytes().lower().decode(errors="replace") if slot[k] else None
                 for k in range(start, start + size)]
 
 
@@ -90,23 +108,26 @@ def windows_of(size: int, wanted=None):
         for batch in batches:
             for some in slices(batch, 1):
                 templates = Templates(Texts(some.column(1)))
-                hashes, text, at = templates.windows(size)
+                found = templates.windows(size)
                 if wanted is not None:
-                    near = np.minimum(np.searchsorted(wanted.value, hashes), len(wanted.value) - 1)
-                    hit = np.flatnonzero(wanted.value[near] == hashes)
-                    hashes, text, at = hashes[hit], text[hit], at[hit]
+                    near = np.minimum(np.searchsorted(wanted.value, found[0]), len(wanted.value) - 1)
+                    hit = np.flatnonzero(wanted.value[near] == found[0])
+                    found = [x[hit] for x in found]
+                hashes, text, at, rendering, templated = found
                 yield pa.record_batch([some.column(0).take(pa.array(text)), pa.array((at - templates.first[text]).astype(np.int32)),
                                        pa.array(hashes.view(np.int64)),
-                                       pa.array([templates.values(k, size) for k in at.tolist()], pa.list_(pa.string()))],
-                                      ["id", "place", "hash", "slots"])
+                                       pa.array([templates.values(k, size, r) for k, r in zip(at.tolist(), rendering.tolist())],
+                                                pa.list_(pa.string())), pa.array(templated)],
+                                      ["id", "place", "hash", "slots", "templated"])
     return find
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, size: int = 6, share: float = 0.5, fit: float = 0.8) -> DataFrame:
     """doc_id, item_id, window_share, slot_fit: the items of ``benchmark`` (item_id, text) that ``docs`` (doc_id, text) hold.
 
-    ``window_share`` is the part of the item's template windows found in its
-    best occurrence, ``slot_fit`` the part of its slots whose values map one to one there.
+    ``window_share`` is the part of the item's windows found in its best
+    occurrence, of all or of those not mostly placeholders, whichever is more;
+    ``slot_fit`` is the part of its slots whose values map one to one there.
     Null and blank texts hold nothing and are held by nothing, nor are items
     shorter than a window. Repeated rows give one result row; rows without an
     id are passed over.
@@ -122,19 +143,20 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, size: int = 6, s
         if len(hashes):
             wanted = spark.sparkContext.broadcast(np.sort(hashes.view(np.uint64)))
             found = (docs.where("doc_id IS NOT NULL").select("doc_id", "text")
-                         .mapInArrow(windows_of(size, wanted), WINDOWS.format(id=id_type)).withColumnRenamed("id", "doc_id"))
+                         .mapInArrow(windows_of(size, wanted), WINDOWS.format(id=id_type)).withColumnRenamed("id", "doc_id").drop("templated"))
             hits = found if hits is None else hits.union(found)
     if hits is None:
         return spark.createDataFrame([], f"doc_id {id_type}, item_id {item_type}, window_share double, slot_fit double")
-    totals = items.groupBy("item_id").agg(F.countDistinct("place").alias("windows"))
+    totals = items.groupBy("item_id").agg(F.countDistinct("place").alias("windows"),
+                                          F.countDistinct(F.when(F.col("templated"), F.col("place"))).alias("templates"))
     met = hits.join(items.withColumnRenamed("place", "at"), "hash")
     found = met.withColumn("occurrence", F.expr(OCCURRENCES)).groupBy("doc_id", "item_id", "occurrence").agg(
-        F.countDistinct("at").alias("matched"),
+        F.size(F.collect_set("at")).alias("matched"), F.size(F.collect_set(F.when(F.col("templated"), F.col("at")))).alias("as_templates"),
         F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("asked", "slots")))).alias("pairs"))
     pairs = F.filter("pairs", lambda p: p["asked"].isNotNull())
     sides = [F.size(F.array_distinct(pairs[c])) for c in ("asked", "slots")]
     return (found.join(totals, "item_id")
-                 .select("doc_id", "item_id", (F.col("matched") / F.col("windows")).alias("window_share"),
+                 .select("doc_id", "item_id", F.expr("greatest(matched / windows, as_templates / nullif(templates, 0))").alias("window_share"),
                          F.when(F.size(pairs) == 0, 1.0).otherwise(F.least(*sides) / F.size(pairs)).alias("slot_fit"))
                  .where((F.col("window_share") >= share) & (F.col("slot_fit") >= fit))
                  .groupBy("doc_id", "item_id").agg(F.max(F.struct("window_share", "slot_fit")).alias("best"))

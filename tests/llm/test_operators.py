@@ -144,6 +144,14 @@ def test_each_occurrence_of_a_benchmark_item_is_judged_by_itself(spark):
     assert found == {(k, 1): (1.0, 1.0) for k in (1, 2, 3)}
 
 
+def test_benchmark_items_in_capitals_or_of_numbers_are_found(spark):
+    story = "Last week Tom bought some apples and gave most of them to Anna before the market closed"
+    items = spark.createDataFrame([(1, story), (2, "What is 12 + 30 * 4 - 7 / 3 ?")], "item_id int, text string")
+    asked = spark.createDataFrame([(1, f"READ THIS!! {story.upper()}!! NOW"), (2, "well, what is 12 + 30 * 4 - 7 / 3 ?"),
+                                   (3, "What is 11 + 20 * 5 - 8 / 2 ?")], "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in templates.find_benchmark_items(asked, items).collect()} == {(1, 1), (2, 2)}
+
+
 def test_repeated_line_chunks_keep_their_first_copy(spark, docs, texts, empty):
     passage = "\n".join(f"line {k}" for k in range(12))
     rows = [(1, passage), (2, f"new\nstart\n{passage}\nnew\nend"), (3, passage), (4, None), (5, "")]
