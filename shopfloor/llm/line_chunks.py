@@ -1,11 +1,11 @@
 """Removing repeated passages of several lines.
 
-Texts are cut into chunks of lines where a rolling hash over the hashes of two
-neighbouring lines is less than before and after. Boundaries thus depend on
-the lines around them and not on their place, so a passage is cut alike
-wherever it stands, and a chunk has two lines at least. Chunks that occur
-again, in any document, are compared byte by byte, and all but the first copy
-are removed.
+A passage is any run of two or more lines. Pairs of neighbouring lines are
+compared by their SHA-256 digests, and where a pair stands in an earlier place
+already, both its lines are removed. As pairs overlap, a repeated passage goes
+from its first line to its last, however short it is and whatever surrounds it.
+Blank lines belong to the line before them: they neither make a passage of a
+single line nor keep two lines apart.
 """
 
 from __future__ import annotations
@@ -15,41 +15,37 @@ from pyspark.sql import functions as F
 
 from shopfloor.llm.lines import identity, let, without
 
-
-def chunks_of(text: str) -> str:
-    """SQL for the chunks of a text: an array of (size in lines, body); bodies joined by line breaks give the text."""
-    ends = """filter(sequence(1, size(lines)), i -> i = size(lines) OR (i BETWEEN 2 AND size(lines) - 2
-        AND rolled[i - 1] < rolled[i - 2] AND rolled[i - 1] < rolled[i]))"""
-    chunks = """transform(ends, (e, k) -> named_struct('size', e - coalesce(get(ends, k - 1), 0),
-        'body', array_join(slice(lines, coalesce(get(ends, k - 1), 0) + 1, e - coalesce(get(ends, k - 1), 0)), '\n')))"""
-    return let("lines", f"split(coalesce({text}, ''), '\n', -1)",
-               let("hashes", "transform(lines, line -> xxhash64(line))",
-                   let("rolled", "transform(hashes, (hash, i) -> xxhash64(hash, get(hashes, i - 1)))", let("ends", ends, chunks))))
+#: SQL for the lines of a text, each with the blank lines after it; joined by line breaks they give the text.
+LINES = r"split(coalesce(text, ''), '\\n(?=[\\x20\\x09\\x0B-\\x0D]*+[^\\x20\\x09-\\x0D])', -1)"
+#: SQL for the digests of all pairs of neighbouring lines; null where the first is blank, as only the start of a text can be.
+PAIRS = let("digests", rf"""transform(transform({LINES}, line -> trim(TRAILING ' \t\n\r\u000B\u000C' FROM line)),
+                line -> IF(line = '', NULL, unhex(sha2(line, 256))))""",
+            "transform(slice(digests, 2, size(digests)), (next, i) -> unhex(sha2(digests[i] || next, 256)))")
 
 
 def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """``docs`` (doc_id, text, ...) with repeated chunks cut from the text, plus n_cut: the number of chunks removed.
+    """``docs`` (doc_id, text, ...) with repeated passages cut from the text, plus n_cut: the number of cuts.
 
-    The first copy, by doc_id and place, stays. Null texts stay null,
-    texts of one line stay whole, and a text that is one large copy becomes
-    empty. Rows equal in id and text are one document and keep or lose the
-    same chunks. A column of ``docs`` called n_cut is replaced.
+    The first copy, by doc_id and place, stays, so every line that goes still
+    stands in an earlier place. Null texts stay null, texts of one line stay
+    whole, and a text that is one large copy becomes empty. Blanks at the end
+    of a line don't count. Rows equal in id and text are one document and keep
+    or lose the same lines. A column of ``docs`` called n_cut is replaced.
     """
     columns = [c for c in docs.columns if c != "n_cut"]
-    # outer: a plain explode would add a filter that computes all chunks once more
-    chunks = (docs.select("doc_id", identity().alias("doc"), F.posexplode_outer(F.expr(chunks_of("text"))).alias("place", "chunk"))
-                  .where("chunk.size > 1")
-                  .selectExpr("doc", "named_struct('doc_id', doc_id, 'place', place) AS at", "chunk.body AS body", "xxhash64(chunk.body) AS hash"))
-    copies = chunks.groupBy("hash", "body").agg(F.count("*").alias("copies"), F.min("at").alias("first"))
-    # a hash that stands for two different chunks proves nothing, so both stay
-    proven = copies.groupBy("hash").agg(F.count("*").alias("bodies"), F.max("copies").alias("copies"), F.min("first").alias("first"))
-    gone = (chunks.select("doc", "at", "hash").join(proven.where("bodies = 1 AND copies > 1").select("hash", "first"), "hash")
-                  .where("NOT at <=> first").groupBy("doc").agg(F.sort_array(F.collect_set("at.place")).alias("gone")))
+    # outer: a plain explode would add a filter that computes all pairs once more
+    pairs = (docs.select("doc_id", identity().alias("doc"), F.posexplode_outer(F.expr(PAIRS)).alias("place", "pair"))
+                 .where("pair IS NOT NULL").select("pair", F.struct("doc_id", "doc", "place").alias("at")))
+    repeated = pairs.groupBy("pair").agg(F.count("*").alias("copies"), F.min("at").alias("first")).where("copies > 1")
+    # a pair that shares a line with its own first copy is no copy beside it
+    gone = (pairs.join(repeated, "pair").where("at.doc != first.doc OR at.place > first.place + 1")
+                 .select("at.doc", F.explode(F.expr("array(at.place, at.place + 1)")).alias("place"))
+                 .groupBy("doc").agg(F.sort_array(F.collect_set("place")).alias("gone")))
     marked = docs.select(*columns, identity().alias("doc")).join(gone, "doc", "left")
-    text = F.expr(f"""IF(gone IS NULL, text,
-        array_join(transform({without(chunks_of("text"), "gone")}, chunk -> chunk.body), '\n'))""")
+    text = F.expr(f"IF(gone IS NULL, text, array_join({without(LINES, 'gone')}, '\n'))")
+    cuts = F.expr("size(filter(gone, (place, i) -> i = 0 OR place > gone[i - 1] + 1))")
     return marked.select(*(text.alias(c) if c == "text" else F.col(f"`{c}`") for c in columns),
-                         F.coalesce(F.size("gone"), F.lit(0)).alias("n_cut"))
+                         F.when(F.col("gone").isNull(), 0).otherwise(cuts).alias("n_cut"))
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:

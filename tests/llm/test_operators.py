@@ -162,6 +162,15 @@ def test_repeated_line_chunks_keep_their_first_copy(spark, docs, texts, empty):
     assert same == texts and line_chunks.remove_repeated_chunks(empty).count() == 0
 
 
+def test_short_repeated_passages_are_cut_to_their_edges(spark):
+    rows = [(1, "a\nb\nc\nd"), (2, "x\nb\nc\ny"), (3, "v\n\nb\n\nc\n\nw"), (4, "b\n\nv\n\nd"), (5, "k\nk\nk"), (6, "m\nm\nm\nm\nm"),
+            (7, "\n\na\n\n"), (8, "\n\na\n\n\n"), (None, "p\nq"), (None, "p\nq\nr")]
+    cut = [(r.text, r.n_cut) for r in line_chunks.remove_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert {c for c in cut if c[1]} >= {("x\ny", 1), ("v\n\nw", 1), ("m\nm", 1)}
+    assert {t for t, n in cut if not n} >= {rows[k][1] for k in (0, 3, 4, 6, 7)}
+    assert sum("p" in t for t, _ in cut) == 1
+
+
 def test_quality_counts_and_frequent_lines(spark, docs, texts, empty):
     for row in line_quality.apply_rules(docs).collect():
         words = re.findall(r"[^\x20\x09-\x0D]+", texts[row.doc_id] or "")
