@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.llm.bpe import encode_documents
 from shopfloor.llm.line_chunks import remove_repeated_chunks
+from shopfloor.llm.lines import identity
 from shopfloor.llm.simhash import near_duplicates
 from shopfloor.llm.templates import find_benchmark_items
 from shopfloor.llm.toxicity import is_held_out, score_toxicity
@@ -31,15 +32,18 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates."""
-    first = near_duplicates(docs, shingle=3).select("component_id").distinct()
-    return docs.join(first, F.col("doc_id") == F.col("component_id"), "left_semi")
+    """Keep one document of each group of near-duplicates: the first by id; those without an id come last."""
+    keyed = docs.withColumn("row_key", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", identity().alias("content")))
+    groups = near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"), shingle=3)
+    first = groups.select(F.col("component_id").alias("row_key")).distinct()
+    return keyed.join(first, "row_key", "left_semi").dropDuplicates(["row_key"]).select(*docs.columns)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
-    found = find_benchmark_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    keyed = docs.withColumn("row_key", identity())
+    found = find_benchmark_items(keyed.select(F.col("row_key").alias("doc_id"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return keyed.join(found.select(F.col("doc_id").alias("row_key")).distinct(), "row_key", "left_anti").select(*docs.columns)
 
 
 def encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

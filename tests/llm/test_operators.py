@@ -10,6 +10,7 @@ from collections import Counter
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from shopfloor.llm import bpe, line_chunks, line_quality, personal_data, simhash, suffix_dedup, templates, token_counts, toxicity, window_dedup
 
 SCHEMA = "doc_id long, text string, source string, score double, ids int, n_cut int"
@@ -185,6 +186,17 @@ def test_quality_counts_and_frequent_lines(spark, docs, texts, empty):
     assert line_quality.apply_rules(empty).count() == 0
 
 
+def test_documents_without_an_id_pass_the_pipeline(spark, tmp_path):
+    text = lambda k: " ".join(f"{chr(97 + k)}{n}" for n in range(40))
+    question = "which of the rivers in this country is longer than the one before"
+    rows = [(1, text(0)), (1, text(0)), (2, text(0)), (None, text(0)), (None, text(1)), (None, text(1)), (1, text(2)), (None, f"so {question}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.near_dedup(spark, docs, "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[0], rows[4], rows[6], rows[7]], key=str)
+    spark.createDataFrame([(1, question)], "item_id int, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert sorted(map(tuple, corpus_pipeline.decontamination(spark, docs, str(tmp_path)).collect()), key=str) == sorted(rows[:7], key=str)
+
+
 def test_personal_data_is_placed_by_characters(spark, docs, empty):
     # invented addresses and numbers
     text = "é ann@example.org, 10.0.0.1 or 10.0.0.999; card 4111 1111 1111 1111 tel +49 (30) 1234-567"
