@@ -2,8 +2,9 @@
 
 A line that stands in many documents of one host is navigation, a notice or
 an advert. Lines are normalised and hashed, the documents of each host that
-hold a line are counted, and lines above the limit are removed. A document
-left with too little of its text is rejected.
+hold a line are counted, and lines above the limit are removed. The limit is a
+share of the host's documents, so small and large hosts are cleaned alike. A
+document left with too little of its text is rejected.
 """
 
 from __future__ import annotations
@@ -44,25 +45,27 @@ def base_counts(docs: DataFrame) -> DataFrame:
                 .drop("body", "words", "triples", "full_lines"))
 
 
-def apply_rules(docs: DataFrame, host: str = "source", most_documents: int = 30, least_left: float = 0.5) -> DataFrame:
+def apply_rules(docs: DataFrame, host: str = "source", most_documents: int = 5, most_share: float = 0.06,
+                least_left: float = 0.5) -> DataFrame:
     """doc_id, text, the counts of ``base_counts``, base_failed, left_share and kept for every row of ``docs``.
 
     ``text`` is without the lines that stand in more than ``most_documents``
-    documents of one host; ``left_share`` is the share of its characters left.
+    documents of one host and in more than ``most_share`` of its documents; ``left_share`` is the share of its characters left.
     Rejected are texts under 50 words, texts of which over half is repeated
     and texts with less than ``least_left`` left. Null texts have no words and
     are rejected; documents without a host share one. Rows equal in id and
     text count as one document.
     """
-    rows = docs.select("doc_id", "text", F.col(host).alias("host")).withColumn("doc", identity())
+    rows = docs.select("doc_id", "text", F.coalesce(host, F.lit("")).alias("host")).withColumn("doc", identity())
     lines = (rows.withColumn("lines", F.split(F.coalesce("text", F.lit("")), "\n", -1))
                  .select("doc", "host", F.posexplode_outer("lines").alias("place", "line")).where(f"line RLIKE '[^{SPACE}]'")
                  .select("doc", "host", "place", F.length("line").alias("chars"),
                          F.xxhash64(F.lower(F.trim(F.regexp_replace("line", "[0-9]+", "0")))).alias("hash")))
+    hosts = rows.select("host", "doc").distinct().groupBy("host").agg(F.count("*").alias("all_documents"))
     frequent = (lines.groupBy("host", "hash", "doc").agg(F.lit(1).alias("one"))
                      .groupBy("host", "hash").agg(F.count("*").alias("documents")).where(F.col("documents") > most_documents)
-                     .select(F.coalesce("host", F.lit("")).alias("host"), "hash"))
-    removed = (lines.withColumn("host", F.coalesce("host", F.lit(""))).join(frequent.distinct(), ["host", "hash"])
+                     .join(hosts, "host").where(F.col("documents") > most_share * F.col("all_documents")).select("host", "hash"))
+    removed = (lines.join(frequent, ["host", "hash"])
                     .groupBy("doc").agg(F.sort_array(F.collect_set(F.struct("place", "chars"))).alias("removed"))
                     .select("doc", F.col("removed.place").alias("gone"),
                             F.expr("aggregate(removed, 0L, (sum, line) -> sum + line.chars)").alias("gone_chars")))

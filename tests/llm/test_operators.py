@@ -186,6 +186,14 @@ def test_quality_counts_and_frequent_lines(spark, docs, texts, empty):
     assert line_quality.apply_rules(empty).count() == 0
 
 
+def test_frequent_lines_are_a_share_of_the_documents_of_a_host(spark):
+    own = lambda k: " ".join(f"{chr(97 + k % 26)}{chr(97 + k // 26)}" + "x" * n for n in range(60))
+    rows = [(k, f"{own(k)}\nsmall notice" if k < 10 else own(k), "small") for k in range(50)]
+    rows += [(k, f"{own(k - 50)}\nrare line" if k < 85 else own(k - 50), "large") for k in range(50, 700)]
+    found = {r.doc_id: r.text for r in line_quality.apply_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert found[0] == own(0) and found[50] == rows[50][1]
+
+
 def test_documents_without_an_id_pass_the_pipeline(spark, tmp_path):
     text = lambda k: " ".join(f"{chr(97 + k)}{n}" for n in range(40))
     question = "which of the rivers in this country is longer than the one before"
