@@ -12,7 +12,9 @@ not seen.
 
 Language models and regression learn from at most ``per_class`` labelled rows
 of either class; the shared counts cover every document. The model is sent to
-the executors as one table of fixed size.
+the executors as one sorted table. It leaves out n-grams after contexts that no
+labelled text holds: both models give them the same probability, so the table
+grows with the labelled texts and not with the corpus.
 """
 
 from __future__ import annotations
@@ -30,8 +32,6 @@ from shopfloor.session import shared_dir
 
 ORDER = 5
 DISCOUNT = 0.75
-#: Slots of the table of log-likelihood differences: 4 bytes each.
-SLOTS = 1 << 22
 PAD, END = "\x02" * (ORDER - 1), "\x03"
 FEATURES = ("mean", "peak", "second")
 
@@ -72,7 +72,7 @@ DIGITS = {k: "0" for k in range(48, 58)}
 
 
 def differences(counted: DataFrame) -> DataFrame:
-    """(slot, difference): log-likelihood of an n-gram's last character in toxic less that in ordinary text."""
+    """(hash, difference): log-likelihood of an n-gram's last character in toxic less that in ordinary text, where they differ."""
     grams = (counted.groupBy("hash").agg(F.min("gram").alias("gram"), F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
                     .checkpoint()  # read three times below, and far smaller than the texts
                     .withColumn("context", F.expr(f"left(gram, {ORDER - 1})")).withColumn("ending", F.expr("right(gram, 3)")))
@@ -86,11 +86,8 @@ def differences(counted: DataFrame) -> DataFrame:
     def likelihood(c: str) -> str:
         return f"ln(IF({c}_all > 0, (greatest({c} - {DISCOUNT}, 0) + {DISCOUNT} * {c}_kinds * lower) / {c}_all, lower))"
 
-    return (grams.join(contexts, "context").join(backoff, "ending")
-                 .selectExpr(f"pmod(hash, {SLOTS}) AS slot", f"{likelihood('toxic')} - {likelihood('ordinary')} AS difference")
-                 # n-grams that share a slot: the more cautious one counts
-                 .groupBy("slot").agg(F.min(F.abs("difference")).alias("size"), F.min("difference").alias("least"))
-                 .select("slot", F.when(F.col("least") < 0, -F.col("size")).otherwise(F.col("size")).cast("float").alias("difference")))
+    return (grams.join(contexts.where("toxic_all + ordinary_all > 0"), "context").join(backoff, "ending")
+                 .selectExpr("hash", f"CAST({likelihood('toxic')} - {likelihood('ordinary')} AS FLOAT) AS difference"))
 
 
 def measure(docs: DataFrame, table) -> DataFrame:
@@ -108,7 +105,9 @@ def measure(docs: DataFrame, table) -> DataFrame:
                 new = list(set().union(*split).difference(known))
                 if new:
                     _, _, grams, word = character_grams(new)
-                    found = table.value[(grams & np.uint64(SLOTS - 1)).astype(np.int64)]
+                    hashes, values = table.value
+                    near = np.searchsorted(hashes, grams)
+                    found = np.where(hashes[near] == grams, values[near], 0)
                     total, size = np.bincount(word, found, len(new)), np.bincount(word, minlength=len(new))
                     known.update(zip(new, zip(total.tolist(), size.tolist())))
                 rows = []
@@ -159,9 +158,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 20_000)
     counted = (texts.join(F.broadcast(sample.where("NOT held").select("doc_id", "toxic")), "doc_id", "left")
                     .select("text", "toxic").mapInArrow(gather, "gram string, hash long, toxic double, ordinary double"))
     model = differences(counted).toArrow()
-    table = np.zeros(SLOTS, np.float32)
-    table[model["slot"].to_numpy()] = model["difference"].to_numpy()
-    table = spark.sparkContext.broadcast(table)
+    hashes = model["hash"].to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    # the greatest number closes the table, so that every search ends within it
+    table = spark.sparkContext.broadcast((np.append(hashes[order], np.uint64(2**64 - 1)),
+                                          np.append(model["difference"].to_numpy()[order], np.float32(0))))
     seen = measure(texts.join(F.broadcast(sample.where("held").select("doc_id", "toxic")), "doc_id"), table)
     seen = seen.select(*FEATURES, "toxic").toPandas()
     weights = fit_logistic(seen[list(FEATURES)].to_numpy(), seen["toxic"].to_numpy(float)).tolist()

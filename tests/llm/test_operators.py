@@ -224,3 +224,9 @@ def test_toxicity_ranks_held_out_texts(spark, docs, empty):
     assert min(scores[k] for k in range(300, 400, 4)) > max(scores[k] for k in range(300, 400) if k % 4)
     assert {r.score for r in toxicity.score_toxicity(docs, table.limit(0)).collect()} == {0.0}
     assert toxicity.score_toxicity(empty, table).count() == 0
+
+
+def test_toxic_evidence_outlasts_other_words_of_the_corpus(spark):
+    counts = [("abcde", 7, 3.0, 0.0), ("abcdf", 8, 0.0, 5.0)] + [(f"vwxy{k}", 7 + (k << 22), 0.0, 0.0) for k in range(1, 9)]
+    found = toxicity.differences(spark.createDataFrame(counts, "gram string, hash long, toxic double, ordinary double")).collect()
+    assert len(found) == 2 and max(r.difference for r in found) > 0 > min(r.difference for r in found)
