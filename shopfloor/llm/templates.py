@@ -19,10 +19,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopfloor.llm.hashing import Rolling, Texts, slices
+from shopfloor.session import shared_dir
 
 #: Words that count as units of measurement.
 UNITS = ("mm cm m km inch inches foot feet yard yards mile miles mg g kg ton tons pound pounds ounce ounces ml l litre litres liter "
@@ -122,17 +123,41 @@ def windows_of(size: int, wanted=None):
     return find
 
 
+def weigh(items: DataFrame, share: float) -> tuple[DataFrame, DataFrame]:
+    """The windows of all items with their weights, and the weight of each item as a whole and of its templates.
+
+    A window weighs the less the more items hold it, so that shared wording
+    tells little. Without its ``telling`` windows no document reaches ``share``.
+    """
+    held = items.groupBy("hash").agg(F.countDistinct("item_id").alias("held"))
+    at = Window.partitionBy("item_id", "at")
+    windows = items.withColumnRenamed("place", "at").join(held, "hash").withColumn("weight", 1 / F.max("held").over(at)).checkpoint()
+    places = windows.select("item_id", "at", "templated", "weight").distinct()
+    template = F.when(F.col("templated"), F.col("weight")).otherwise(0.0)
+    totals = places.groupBy("item_id").agg(F.sum("weight").alias("whole"), F.sum(template).alias("templates"))
+    rising = Window.partitionBy("item_id").orderBy("weight", "at")
+    least = share - 1e-6  # sums of weights may be rounded
+    telling = (places.join(totals, "item_id")
+                     .withColumn("telling", (F.sum("weight").over(rising) >= least * F.col("whole"))
+                                 | F.col("templated") & (F.sum(template).over(rising) >= least * F.col("templates")))
+                     .select("item_id", "at", "telling"))
+    return windows.join(telling, ["item_id", "at"]), totals
+
+
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, size: int = 6, share: float = 0.5, fit: float = 0.8) -> DataFrame:
     """doc_id, item_id, window_share, slot_fit: the items of ``benchmark`` (item_id, text) that ``docs`` (doc_id, text) hold.
 
     ``window_share`` is the part of the item's windows found in its best
-    occurrence, of all or of those not mostly placeholders, whichever is more;
+    occurrence, of all or of those not mostly placeholders, whichever is more.
+    Windows that several items hold count less, so an instruction that many
+    questions share makes no hit;
     ``slot_fit`` is the part of its slots whose values map one to one there.
     Null and blank texts hold nothing and are held by nothing, nor are items
     shorter than a window. Repeated rows give one result row; rows without an
     id are passed over.
     """
     spark = docs.sparkSession
+    shared_dir(spark)
     id_type, item_type = (frame.schema[c].dataType.simpleString() for frame, c in ((docs, "doc_id"), (benchmark, "item_id")))
     items = (benchmark.where("item_id IS NOT NULL").select("item_id", "text").distinct()
                       .mapInArrow(windows_of(size), WINDOWS.format(id=item_type)).withColumnsRenamed({"id": "item_id", "slots": "asked"}))
@@ -147,16 +172,18 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, size: int = 6, s
             hits = found if hits is None else hits.union(found)
     if hits is None:
         return spark.createDataFrame([], f"doc_id {id_type}, item_id {item_type}, window_share double, slot_fit double")
-    totals = items.groupBy("item_id").agg(F.countDistinct("place").alias("windows"),
-                                          F.countDistinct(F.when(F.col("templated"), F.col("place"))).alias("templates"))
-    met = hits.join(items.withColumnRenamed("place", "at"), "hash")
+    hits, (windows, totals) = hits.checkpoint(), weigh(items, share)
+    likely = hits.join(windows.where("telling"), "hash").select("doc_id", "item_id").distinct()
+    met = likely.join(hits, "doc_id").join(windows, ["item_id", "hash"])
     found = met.withColumn("occurrence", F.expr(OCCURRENCES)).groupBy("doc_id", "item_id", "occurrence").agg(
-        F.size(F.collect_set("at")).alias("matched"), F.size(F.collect_set(F.when(F.col("templated"), F.col("at")))).alias("as_templates"),
+        F.collect_set(F.struct("at", "weight", "templated")).alias("matched"),
         F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("asked", "slots")))).alias("pairs"))
     pairs = F.filter("pairs", lambda p: p["asked"].isNotNull())
     sides = [F.size(F.array_distinct(pairs[c])) for c in ("asked", "slots")]
+    part = "aggregate({}, 0D, (sum, place) -> sum + place.weight) / {}"
     return (found.join(totals, "item_id")
-                 .select("doc_id", "item_id", F.expr("greatest(matched / windows, as_templates / nullif(templates, 0))").alias("window_share"),
+                 .select("doc_id", "item_id", F.round(F.greatest(F.expr(part.format("matched", "whole")), F.expr(
+                             part.format("filter(matched, place -> place.templated)", "nullif(templates, 0)"))), 6).alias("window_share"),
                          F.when(F.size(pairs) == 0, 1.0).otherwise(F.least(*sides) / F.size(pairs)).alias("slot_fit"))
                  .where((F.col("window_share") >= share) & (F.col("slot_fit") >= fit))
                  .groupBy("doc_id", "item_id").agg(F.max(F.struct("window_share", "slot_fit")).alias("best"))

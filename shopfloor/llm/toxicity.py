@@ -34,6 +34,8 @@ ORDER = 5
 DISCOUNT = 0.75
 PAD, END = "\x02" * (ORDER - 1), "\x03"
 FEATURES = ("mean", "peak", "second")
+#: Text taken apart at a time; its n-grams need about a hundred times as much memory.
+SLICE_BYTES = 1 << 20
 
 
 def character_grams(words: list[bytes]) -> tuple[str, np.ndarray, np.ndarray, np.ndarray]:
@@ -53,7 +55,7 @@ def character_grams(words: list[bytes]) -> tuple[str, np.ndarray, np.ndarray, np
 def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(text, toxic or null) → the n-grams of some texts with their counts in either class."""
     for batch in batches:
-        for some in slices(batch, 0, 4 << 20):
+        for some in slices(batch, 0, SLICE_BYTES):
             counts = {1: Counter(), 0: Counter(), None: Counter()}
             for text, toxic in zip(some.column(0).cast(pa.large_binary()).to_pylist(), some.column(1).to_pylist()):
                 counts[toxic].update((text or b"").split())
@@ -90,17 +92,16 @@ def differences(counted: DataFrame) -> DataFrame:
                  .selectExpr("hash", f"CAST({likelihood('toxic')} - {likelihood('ordinary')} AS FLOAT) AS difference"))
 
 
-def measure(docs: DataFrame, table) -> DataFrame:
-    """``docs`` with ``FEATURES``: the mean difference of a character, and the two words that stand out most."""
-    names = [*docs.columns, *FEATURES]
-    column = names.index("text")
-
-    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def measure(table):
+    """A function of a text column that gives ``FEATURES``: the mean difference of a character, and the two words that stand out most."""
+    @F.arrow_udf(", ".join(f"{c} double" for c in FEATURES))
+    def features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known: dict[bytes, tuple[float, int]] = {}
         for batch in batches:
-            for some in slices(batch, column, 4 << 20):
-                split = [(text or b"").split() for text in some.column(column).cast(pa.large_binary()).to_pylist()]
-                if len(known) > 300_000:
+            rows = []
+            for some in slices(pa.record_batch([batch], ["text"]), 0, SLICE_BYTES):
+                split = [(text or b"").split() for text in some.column(0).cast(pa.large_binary()).to_pylist()]
+                if len(known) > 100_000:
                     known = {}
                 new = list(set().union(*split).difference(known))
                 if new:
@@ -110,7 +111,6 @@ def measure(docs: DataFrame, table) -> DataFrame:
                     found = np.where(hashes[near] == grams, values[near], 0)
                     total, size = np.bincount(word, found, len(new)), np.bincount(word, minlength=len(new))
                     known.update(zip(new, zip(total.tolist(), size.tolist())))
-                rows = []
                 for words in split:
                     if not words:
                         rows.append((0.0, 0.0, 0.0))
@@ -118,11 +118,10 @@ def measure(docs: DataFrame, table) -> DataFrame:
                     total, size = np.array([known[w] for w in words]).T
                     top = np.sort(total)[-2:]
                     rows.append((total.sum() / size.sum(), max(top[-1], 0.0), max(top[0], 0.0) if len(total) > 1 else 0.0))
-                yield pa.record_batch([*some.columns, *(pa.array(x, pa.float64()) for x in zip(*rows))],
-                                      names)
+            columns = np.array(rows, float).reshape(-1, len(FEATURES)).T
+            yield pa.StructArray.from_arrays([pa.array(c) for c in columns], list(FEATURES))
 
-    kinds = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema] + [f"{c} double" for c in FEATURES])
-    return docs.mapInArrow(features, kinds)
+    return features
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2, steps: int = 30) -> np.ndarray:
@@ -136,23 +135,24 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2, steps: int =
     return weights
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 20_000) -> DataFrame:
-    """``docs`` (doc_id, text, ...) with a score from 0 to 1, learnt from ``labels`` (doc_id, toxic 0/1).
+def score_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 20_000, score: str = "score") -> DataFrame:
+    """``docs`` (doc_id, text, ...) with a ``score`` from 0 to 1, learnt from ``labels`` (doc_id, toxic 0/1).
 
     Scores depend on the text alone. Null and blank texts get the score of a
     text without any evidence. Labels that are null are ignored, and of
     conflicting ones toxic holds. Without labels of both classes every score
-    is 0. Columns of ``docs`` called score, mean, peak or second are dropped.
+    is 0. Rows equal in id and text have equal scores. A column of ``docs``
+    called like ``score`` is replaced, all others pass through.
     """
     spark, kind = docs.sparkSession, docs.schema["doc_id"].dataType.simpleString()
     shared_dir(spark)
-    docs = docs.drop("score", *FEATURES)
+    docs = docs.drop(score)
     known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     # at most per_class ids of each class: bounded, so the texts stay where they are
     chosen = [known.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id")).limit(per_class) for c in (0, 1)]
     sample = chosen[0].union(chosen[1]).withColumn("held", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(3)) == 0).toPandas()
     if sample.groupby("held")["toxic"].nunique().tolist() != [2, 2]:
-        return docs.withColumn("score", F.lit(0.0))
+        return docs.withColumn(score, F.lit(0.0))
     sample = spark.createDataFrame(sample, f"doc_id {kind}, toxic int, held boolean")
     texts = docs.select("doc_id", "text")
     counted = (texts.join(F.broadcast(sample.where("NOT held").select("doc_id", "toxic")), "doc_id", "left")
@@ -163,11 +163,16 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 20_000)
     # the greatest number closes the table, so that every search ends within it
     table = spark.sparkContext.broadcast((np.append(hashes[order], np.uint64(2**64 - 1)),
                                           np.append(model["difference"].to_numpy()[order], np.float32(0))))
-    seen = measure(texts.join(F.broadcast(sample.where("held").select("doc_id", "toxic")), "doc_id"), table)
-    seen = seen.select(*FEATURES, "toxic").toPandas()
+    features = measure(table)
+    held = texts.join(F.broadcast(sample.where("held").select("doc_id", "toxic")), "doc_id")
+    seen = held.select(features("text").alias("found"), "toxic").select("found.*", "toxic").toPandas()
     weights = fit_logistic(seen[list(FEATURES)].to_numpy(), seen["toxic"].to_numpy(float)).tolist()
-    logit = sum((F.col(c) * w for c, w in zip(FEATURES, weights)), F.lit(weights[-1]))
-    return measure(docs, table).withColumn("score", 1 / (1 + F.exp(-logit))).drop(*FEATURES)
+
+    def probability(found: F.Column) -> F.Column:
+        return 1 / (1 + F.exp(-sum((found[c] * w for c, w in zip(FEATURES, weights)), F.lit(weights[-1]))))
+
+    # computed once for each row: a lambda's argument is never copied into its body
+    return docs.withColumn(score, F.transform(F.array(features("text")), probability)[0])
 
 
 def is_held_out(doc_id: str = "doc_id") -> F.Column:

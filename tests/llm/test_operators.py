@@ -153,25 +153,66 @@ def test_benchmark_items_in_capitals_or_of_numbers_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in templates.find_benchmark_items(asked, items).collect()} == {(1, 1), (2, 2)}
 
 
+def test_wording_that_many_items_share_is_no_leak(spark):
+    instruction = "Read the following short story with care and then answer the question below in one word"
+    own = lambda k: " ".join(f"{chr(97 + k % 26)}{chr(97 + k // 26)}{chr(97 + n)}" for n in range(10))
+    items = spark.createDataFrame([(k, f"{instruction} {own(k)}") for k in range(100)], "item_id int, text string")
+    asked = spark.createDataFrame([(k, f"{instruction} and rest") for k in range(10)] + [(10, f"so {instruction} {own(7)}")], "doc_id long, text string")
+    assert [(r.doc_id, r.item_id) for r in templates.find_benchmark_items(asked, items).collect()] == [(10, 7)]
+
+
+def line(k: int | str) -> str:
+    return f"line {k} " + f"{k} of these words " * 3
+
+
 def test_repeated_line_chunks_keep_their_first_copy(spark, docs, texts, empty):
-    passage = "\n".join(f"line {k}" for k in range(12))
+    passage = "\n".join(line(k) for k in range(12))
     rows = [(1, passage), (2, f"new\nstart\n{passage}\nnew\nend"), (3, passage), (4, None), (5, "")]
     cut = {r.doc_id: r for r in line_chunks.remove_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert (cut[1].text, cut[3].text, cut[4].text, cut[5].text) == (passage, "", None, "")
-    assert cut[2].n_cut > 0 and cut[2].text.startswith("new\nstart") and cut[2].text.endswith("new\nend")
+    assert cut[2].n_cut == 1 and cut[2].text == "new\nstart\nnew\nend"
     same = {r.doc_id: r.text for r in line_chunks.remove_repeated_chunks(docs).collect()}
     assert same == texts and line_chunks.remove_repeated_chunks(empty).count() == 0
 
 
 def test_short_repeated_passages_are_cut_to_their_edges(spark):
-    rows = [(1, "a\nb\nc\nd"), (2, "x\nb\nc\ny"), (3, "v\n\nb\n\nc\n\nw"), (4, "b\n\nv\n\nd"), (5, "k\nk\nk"), (6, "m\nm\nm\nm\nm"),
-            (7, "\n\na\n\n"), (8, "\n\na\n\n\n"), (None, "p\nq"), (None, "p\nq\nr")]
+    a, b, c, d, k, m = map(line, "abcdkm")
+    rows = [(1, f"{a}\n{b}\n{c}\n{d}"), (2, f"x\n{b}\n{c}\ny"), (3, f"v\n\n{b}\n\n{c}\n\nw"), (4, f"{b}\n\nv\n\n{d}"), (5, f"{k}\n{k}\n{k}"),
+            (6, f"{m}\n{m}\n{m}\n{m}"), (7, f"\n\n{a}\n\n"), (8, f"\n\n{a}\n\n\n"), (9, "}\n}\nfirst"), (10, "}\n}\nsecond"),
+            (None, f"p{k}\nq{k}"), (None, f"p{k}\nq{k}\nr")]
     cut = [(r.text, r.n_cut) for r in line_chunks.remove_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
-    assert {c for c in cut if c[1]} >= {("x\ny", 1), ("v\n\nw", 1), ("m\nm", 1)}
-    assert {t for t, n in cut if not n} >= {rows[k][1] for k in (0, 3, 4, 6, 7)}
+    assert {c for c in cut if c[1]} >= {("x\ny", 1), ("v\n\nw", 1), (f"{m}\n{m}", 1)}
+    assert {t for t, n in cut if not n} >= {rows[k][1] for k in (0, 3, 4, 6, 7, 8, 9)}
     assert sum("p" in t for t, _ in cut) == 1
 
 
+def test_cut_passages_stand_elsewhere_as_a_whole(spark):
+    a, b, c = map(line, "abc")
+    rows = [(1, f"{a}\n{b}"), (2, f"{b}\n{c}"), (3, f"{a}\n{b}\n{c}")]
+    cut = {r.doc_id: r.text for r in line_chunks.remove_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert cut == {1: rows[0][1], 2: rows[1][1], 3: c}
+
+    rng = random.Random(9)
+    known = [line(k) for k in range(40)]
+    texts = [[rng.choice(known) if rng.random() < 0.2 else line(rng.random()) for _ in range(rng.randint(1, 12))] for _ in range(60)]
+    for n in range(60):  # passages copied from earlier texts, of any length
+        source, at = rng.choice(texts[:n] or [[]]), rng.randint(0, len(texts[n]))
+        start = rng.randint(0, max(len(source) - 1, 0))
+        texts[n][at:at] = source[start:start + rng.randint(1, 6)]
+    table = spark.createDataFrame([(n, "\n".join(t), n) for n, t in enumerate(texts)], "doc_id long, text string, doc long")
+    found = {n: set() for n in range(60)}
+    for row in line_chunks.repeated_passages(table).collect():
+        passage, own = texts[row.doc][row.first:row.last + 1], set(range(row.first, row.last + 1))
+        earlier = [(n, k) for n in range(row.doc + 1) for k in range(len(texts[n]) - len(passage) + 1)
+                   if texts[n][k:k + len(passage)] == passage and (n < row.doc or k + len(passage) <= row.first)]
+        assert earlier and len(passage) > 1 and not own & found[row.doc]
+        found[row.doc] |= own
+    for n, text in enumerate(texts):  # of two repeated neighbours one may stay, where passages of different sources meet
+        for k in range(len(text) - 1):
+            if any(text[k:k + 2] == other[i:i + 2] for other in texts[:n] for i in range(len(other) - 1)):
+                assert {k, k + 1} & found[n]
+
+
 def test_quality_counts_and_frequent_lines(spark, docs, texts, empty):
     for row in line_quality.apply_rules(docs).collect():
         words = re.findall(r"[^\x20\x09-\x0D]+", texts[row.doc_id] or "")
@@ -205,6 +246,34 @@ def test_documents_without_an_id_pass_the_pipeline(spark, tmp_path):
     assert sorted(map(tuple, corpus_pipeline.decontamination(spark, docs, str(tmp_path)).collect()), key=str) == sorted(rows[:7], key=str)
 
 
+def test_stages_pass_other_columns_through(spark, tmp_path):
+    rng = random.Random(7)
+    calm, rude = [f"calm{chr(97 + k)}" for k in range(26)], ["grumblo", "grumbla"]  # invented words
+    text = lambda bad: "\n".join(" ".join(rng.choices(calm, k=12) + rude * bad) for _ in range(4))
+    question = "which of the rivers in this country is longer than the one before"
+    passage = text(0)
+    rows = {k: text(k < 90 and k % 3 == 0) for k in range(200)}
+    rows |= {200: f"{text(0)}\n{passage}", 201: f"{passage}\n{text(0)}", 202: rows[100], 203: f"{text(0)}\nso {question}", 204: None, 205: ""}
+    extra = {"doc": 1, "gone": 2, "mean": 3, "score": 4, "row_key": 5, "cuts": 6, "place": 7, "found": 8}
+    docs = spark.createDataFrame([(k, t, len(t or ""), *extra.values()) for k, t in rows.items()],
+                                 "doc_id long, text string, n_chars int, " + ", ".join(f"{c} int" for c in extra))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, question)], "item_id int, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    spark.createDataFrame([(k, int(k % 3 == 0)) for k in range(90)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    toxic = {k for k in range(90) if k % 3 == 0}
+    left = {0: set(rows) - toxic, 1: set(rows) - {202}, 2: set(rows) - {202, 205}, 3: set(rows) - {203}}
+    for k, (_, stage) in enumerate(corpus_pipeline.STAGES[:-1]):
+        kept = stage(spark, docs, str(tmp_path))
+        assert kept.columns == docs.columns and {r.doc_id for r in kept.select("doc_id").collect()} == left[k]
+        assert kept.select(*extra).distinct().collect() == [tuple(extra.values())]
+        assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0
+        if k == 1:
+            cut = {r.doc_id: r for r in kept.collect()}
+            assert cut[201].text == rows[201][len(passage) + 1:] and cut[201].n_chars == len(cut[201].text) and cut[200].text == rows[200]
+    tokens = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {r.doc_id for r in tokens} == set(rows) - toxic - {202, 203, 205}
+
+
 def test_personal_data_is_placed_by_characters(spark, docs, empty):
     # invented addresses and numbers
     text = "é ann@example.org, 10.0.0.1 or 10.0.0.999; card 4111 1111 1111 1111 tel +49 (30) 1234-567"
