@@ -38,7 +38,7 @@ BOUNDARIES = let("lines", BARE, let("hashes", "transform(lines, line -> xxhash64
     transform(cuts, (cut, i) -> struct(cut.key, cut.place, cut.place - coalesce(get(cuts, i - 1).place, -1) AS back,
                                        coalesce(get(cuts, i + 1).place, size(lines) - 1) - cut.place AS ahead))""")))
 #: SQL for the lines around each of the boundaries ``found``: those before in reverse, so that both run away from the boundary.
-AROUND = let("lines", BARE, """transform(found, cut -> struct(cut.key, cut.place, cut.at, cut.origin,
+AROUND = let("lines", BARE, """transform(found, cut -> struct(cut.key, cut.place, cut.origin,
                      reverse(slice(lines, cut.place - cut.back + 2, cut.back)) AS before, slice(lines, cut.place + 2, cut.ahead) AS after))""")
 
 
@@ -54,13 +54,17 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     cuts = docs.select("doc_id", "doc", F.explode(F.expr(BOUNDARIES)).alias("cut")).select("doc", at.alias("at"), "cut")
     origins = (cuts.groupBy(F.col("cut.key").alias("key")).agg(F.min("at").alias("origin"), F.max("at").alias("latest"))
                    .where("latest != origin").select("key", "origin").checkpoint())  # stored, so that the join can split a frequent key
-    found = (cuts.join(origins, F.col("cut.key") == F.col("key")).groupBy("doc")
-                 .agg(F.collect_set(F.struct("cut.*", "at", "origin")).alias("found")))
-    around = docs.select("doc", "text").join(found, "doc").select("doc", F.explode(F.expr(AROUND)).alias("cut")).select("doc", "cut.*")
-    known = (around.where("at = origin").groupBy("key")
-                   .agg(F.first(F.struct("before", "after")).alias("known")).checkpoint())
+    found = (cuts.join(origins, F.col("cut.key") == F.col("key")).groupBy(F.col("doc").alias("of"))
+                 .agg(F.collect_set(F.struct("cut.*", "origin")).alias("found")))
+    # with the same columns as in the last join of the job, so that the texts are shuffled once for both
+    around = (docs.select("doc_id", "text", "doc").join(found, F.col("doc") == F.col("of"))
+                  .select("doc_id", "doc", F.explode(F.expr(AROUND)).alias("cut")).select("doc", "cut.*", F.struct("doc_id", "doc", "cut.place").alias("at"))
+                  .withColumn("half", F.pmod("doc", F.lit(2))))
+    # the source's lines go to two halves of its copies: by both columns the join can split a frequent key further
+    known = (around.where("at = origin").groupBy("key").agg(F.first(F.struct("before", "after")).alias("known"))
+                   .withColumn("half", F.explode(F.array(F.lit(0).cast("long"), F.lit(1).cast("long")))))
     shift = F.when(F.col("origin.doc") == F.col("doc"), F.col("place") - F.col("origin.place"))
-    met = (around.where("at != origin").join(known, "key")
+    met = (around.where("at != origin").join(known, ["key", "half"])
                  .select("doc", "place", "origin", shift.alias("shift"), F.expr(agreeing("before", "known.before")).alias("back"),
                          F.expr(agreeing("after", "known.after")).alias("ahead"))
                  .where("back > 0 AND ahead > 0 AND coalesce(shift > 1, true)")
