@@ -210,9 +210,12 @@ def oee_trends(daily: DataFrame, days: int = 14) -> DataFrame:
     return latest.orderBy("full_date")
 
 
-def oee_30d_raw(production: DataFrame, machines: DataFrame,
-                start: dt.datetime = dt.datetime(2026, 8, 1, tzinfo=dt.timezone.utc),
-                end: dt.datetime = dt.datetime(2026, 8, 31, tzinfo=dt.timezone.utc)) -> DataFrame:
+#: The range that the 30-day rollup of production covers unless told otherwise, both ends included.
+ROLLUP_START, ROLLUP_END = dt.datetime(2026, 8, 1, tzinfo=dt.timezone.utc), dt.datetime(2026, 8, 31, tzinfo=dt.timezone.utc)
+
+
+def oee_30d_raw(production: DataFrame, machines: DataFrame, start: dt.datetime = ROLLUP_START,
+                end: dt.datetime = ROLLUP_END) -> DataFrame:
     """Quality and performance per factory and machine from the fact, ``start``..``end`` inclusive."""
     in_range = production.where(F.col("event_timestamp").between(F.lit(start), F.lit(end)))
     per_machine = (in_range.groupBy("machine_id")

@@ -72,14 +72,17 @@ def machine_telemetry(telemetry: DataFrame, machine_id: str = DEFAULT_MACHINE, l
 SCAN_COLUMNS = ["telemetry_id", "machine_id", "recorded_at", "vibration_rms", "temperature_c", "is_anomaly"]
 
 
+#: The month that the anomaly scans cover unless told otherwise, as [start, end).
+SCAN_START, SCAN_END = dt.datetime(2026, 8, 1, tzinfo=dt.timezone.utc), dt.datetime(2026, 9, 1, tzinfo=dt.timezone.utc)
+
+
 def _month_scan(telemetry: DataFrame, machine_id: str, start: dt.datetime, end: dt.datetime) -> DataFrame:
     return telemetry.where((F.col("machine_id") == machine_id) &
                            (F.col("recorded_at") >= F.lit(start)) & (F.col("recorded_at") < F.lit(end)))
 
 
 def telemetry_anomaly_scan(telemetry: DataFrame, machine_id: str = DEFAULT_MACHINE,
-                           start: dt.datetime = dt.datetime(2026, 8, 1, tzinfo=dt.timezone.utc),
-                           end: dt.datetime = dt.datetime(2026, 9, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+                           start: dt.datetime = SCAN_START, end: dt.datetime = SCAN_END) -> DataFrame:
     """Readings of one machine in [start, end) above the vibration or temperature limit."""
     df = _month_scan(telemetry, machine_id, start, end)
     return (df.where((F.col("vibration_rms") > VIBRATION_LIMIT) | (F.col("temperature_c") > TEMPERATURE_LIMIT))
@@ -87,8 +90,7 @@ def telemetry_anomaly_scan(telemetry: DataFrame, machine_id: str = DEFAULT_MACHI
 
 
 def telemetry_anomaly_flag_scan(telemetry: DataFrame, machine_id: str = DEFAULT_MACHINE,
-                                start: dt.datetime = dt.datetime(2026, 8, 1, tzinfo=dt.timezone.utc),
-                                end: dt.datetime = dt.datetime(2026, 9, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+                                start: dt.datetime = SCAN_START, end: dt.datetime = SCAN_END) -> DataFrame:
     df = _month_scan(telemetry, machine_id, start, end)
     return df.where(F.col("is_anomaly")).select(*SCAN_COLUMNS).orderBy("recorded_at")
 

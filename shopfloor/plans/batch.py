@@ -16,7 +16,7 @@ from shopfloor.operators import curation as C
 from shopfloor.operators import oee as O
 from shopfloor.operators import rules as R
 from shopfloor.operators import validation as V
-from shopfloor.plans.ingest import STREAMS, ingest_stream, read_fact
+from shopfloor.plans.ingest import STREAMS, fact_or_empty, ingest_stream, read_fact
 from shopfloor.plans.warehouse import Warehouse
 from shopfloor.sources import Landing
 
@@ -80,6 +80,45 @@ def refresh_views(wh: Warehouse, production: DataFrame, downtime: DataFrame, mac
     return wh.spark.createDataFrame(counts, "view_name string, row_count bigint")
 
 
+def update_views(wh: Warehouse, machines: DataFrame, reasons: DataFrame, as_of: dt.date = O.DEFAULT_AS_OF) -> DataFrame:
+    """Bring both pre-aggregated tables up to date with what was loaded since they were last; returns (view_name, row_count).
+
+    Loads note the machine-days they touch. Those days, and days or machines
+    that the daily table lacks so far, are computed anew from the months that
+    hold them; all other rows are taken over. The first run builds the tables
+    from all facts. A run that stops before its mark is written is repeated by
+    the next one. Names and lines of machines stay as they were when a day was
+    last computed; ``refresh_views`` takes changes of the registry into all days.
+    Loads and this run must take turns.
+    """
+    noted, marks = wh.read_log("touched_days"), wh.read_log("views_taken_in")
+    latest = noted.agg(F.max("noted_at")).first()[0] if noted is not None else None
+    daily, hourly = wh.current("daily_machine_oee"), wh.current("hourly_line_performance")
+    if latest is None or marks is None or daily is None or hourly is None:
+        report = refresh_views(wh, fact_or_empty(wh, "production"), fact_or_empty(wh, "downtime"), machines, reasons, as_of)
+    else:
+        key = ["machine_id", "date_key"]
+        mark = F.broadcast(marks.agg(F.max("taken_in").alias("mark")))
+        # the calendar is bounded by the age of the plant
+        calendar = machines.select("machine_id").crossJoin(F.broadcast(
+            O._date_spine(wh.spark, O.DAILY_START, as_of).select(date_key("full_date").alias("date_key"))))
+        wanted = (noted.join(mark, F.col("noted_at") > F.col("mark")).select(*key)
+                       .union(calendar.join(daily, key, "left_anti")).distinct().checkpoint())
+        days = [row[0] for row in wanted.select("date_key").distinct().collect()]
+        months = sorted({f"{day // 10000}-{day // 100 % 100:02}" for day in days})
+        production, downtime = (fact_or_empty(wh, stream, months) for stream in ("production", "downtime"))
+        anew = O.daily_machine_oee(production.join(wanted, key, "left_semi"), downtime.join(wanted, key, "left_semi"),
+                                   machines, reasons, as_of).join(wanted, key, "left_semi")
+        hours = O.hourly_line_performance(production.where(F.col("date_key").isin(days)))
+        tables = {"daily_machine_oee": daily.join(wanted, key, "left_anti").unionByName(anew).select(*daily.columns),
+                  "hourly_line_performance": hourly.where(~date_key("production_hour").isin(days)).unionByName(hours)}
+        counts = [(name, wh.publish(name, table) if days else wh.current(name).count()) for name, table in tables.items()]
+        report = wh.spark.createDataFrame(counts, "view_name string, row_count bigint")
+    if latest is not None:
+        wh.append_log("views_taken_in", wh.spark.createDataFrame([(latest,)], "taken_in timestamp"))
+    return report
+
+
 def numbers_of(reports: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame:
     """Reports with their key columns → (report, row_key, measure, value), a row for each number."""
     parts = []
@@ -260,7 +299,7 @@ def ingest_batch(spark: SparkSession, wh: Warehouse, landing: Landing, batch_id:
     prod, tel = read_fact(wh, "production"), read_fact(wh, "telemetry")
     down = read_fact(wh, "downtime")
     m, r, rules = landing.machines, landing.downtime_reasons, landing.alert_rules
-    refresh_views(wh, prod, down, m, r, as_of)
+    update_views(wh, m, r, as_of)
     opened = open_incidents_from_alerts(wh, fixed_rule_alerts(tel, down, rules))
     n_opened = opened.count()
     store_alerts(wh, evaluated_alerts(prod, tel, down, m, r, rules, as_of=as_of))

@@ -21,6 +21,7 @@ from shopfloor.operators import curation as C
 from shopfloor.operators import validation as V
 from shopfloor.plans.warehouse import Warehouse
 from shopfloor.sources import Landing
+from shopfloor.sources.schemas import TABLE_SCHEMAS
 
 
 @dataclass(frozen=True)
@@ -33,15 +34,16 @@ class Stream:
     month_of: str
     record_id: str
     source_row: str | None
+    in_views: bool = False  # whether the daily and hourly tables are computed from it
 
 
 STREAMS = {
     "production": Stream("production", "production", "production_stream", "raw_production",
-                         tuple(C.PRODUCTION_KEY), "event_timestamp", "production_id", "ingest_seq"),
+                         tuple(C.PRODUCTION_KEY), "event_timestamp", "production_id", "ingest_seq", True),
     "telemetry": Stream("sensor_telemetry", "sensor", "sensor_telemetry_stream", "raw_telemetry",
                         tuple(C.TELEMETRY_KEY), "recorded_at", "telemetry_id", None),
     "downtime": Stream("downtime", "downtime", "downtime_stream", "raw_downtime",
-                       tuple(C.DOWNTIME_KEY), "start_time", "downtime_id", None),
+                       tuple(C.DOWNTIME_KEY), "start_time", "downtime_id", None, True),
     "quality": Stream("quality", "quality", "quality_stream", "raw_quality",
                       tuple(C.QUALITY_KEY), "inspection_timestamp", "quality_id", None),
 }
@@ -97,22 +99,29 @@ def ingest_stream(wh: Warehouse, landing: Landing, stream: str, batch_id: str) -
         curated = curate_checked(stream, checked).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             kept = curated.count()
-            loaded = wh.append_new(spec.name, curated, spec.key, spec.month_of)
+            loaded = wh.append_new(spec.name, curated, spec.key, spec.month_of, spec.in_views)
         finally:
             curated.unpersist()
     except Exception as exc:  # the audit row records the failure, then it propagates
         status, error = "FAILED", str(exc)
         raise
     finally:
-        end = dt.datetime.now(dt.timezone.utc)
-        audit = {
-            "pipeline_name": spec.pipeline, "batch_identifier": batch_id,
-            "rows_extracted": extracted, "rows_rejected": rejected,
-            "rows_deduplicated": max(0, extracted - rejected - kept), "rows_loaded": loaded,
-            "status": status, "error_message": error, "start_time": start, "end_time": end,
-            "execution_time_seconds": Decimal(f"{(end - start).total_seconds():.3f}"),
-        }
-        wh.append_log("etl_audit", wh.spark.createDataFrame([audit], AUDIT_SCHEMA))
+        audit = append_audit(wh, spec.pipeline, batch_id, start, (extracted, rejected, kept, loaded), status, error)
+    return audit
+
+
+def append_audit(wh: Warehouse, pipeline: str, batch_id: str, start: dt.datetime, counts: tuple[int, int, int, int],
+                 status: str = "COMPLETED", error: str | None = None) -> dict:
+    """Append the audit row of a run that ends now; ``counts`` are rows extracted, rejected, kept of equal keys, and loaded."""
+    end, (extracted, rejected, kept, loaded) = dt.datetime.now(dt.timezone.utc), counts
+    audit = {
+        "pipeline_name": pipeline, "batch_identifier": batch_id,
+        "rows_extracted": extracted, "rows_rejected": rejected,
+        "rows_deduplicated": max(0, extracted - rejected - kept), "rows_loaded": loaded,
+        "status": status, "error_message": error, "start_time": start, "end_time": end,
+        "execution_time_seconds": Decimal(f"{(end - start).total_seconds():.3f}"),
+    }
+    wh.append_log("etl_audit", wh.spark.createDataFrame([audit], AUDIT_SCHEMA))
     return audit
 
 
@@ -122,9 +131,9 @@ AUDIT_SCHEMA = ("pipeline_name string, batch_identifier string, rows_extracted b
                 "execution_time_seconds decimal(10,3)")
 
 
-def read_fact(wh: Warehouse, stream: str, start: dt.datetime | None = None,
-              end: dt.datetime | None = None) -> DataFrame | None:
-    """A stored fact; with a time range, only the month partitions it overlaps are listed and read.
+def read_fact(wh: Warehouse, stream: str, start: dt.datetime | None = None, end: dt.datetime | None = None,
+              months: list[str] | None = None) -> DataFrame | None:
+    """A stored fact; with a time range or a list of months (yyyy-MM), only those month partitions are listed and read.
 
     Spark does not derive partition filters from a predicate on the event
     time, so the month bounds are stated on the partition column here; the
@@ -138,4 +147,15 @@ def read_fact(wh: Warehouse, stream: str, start: dt.datetime | None = None,
         df = df.where(F.col("event_month") >= start.astimezone(dt.timezone.utc).strftime("%Y-%m"))
     if end is not None:
         df = df.where(F.col("event_month") <= end.astimezone(dt.timezone.utc).strftime("%Y-%m"))
+    if months is not None:
+        df = df.where(F.col("event_month").isin(months))
     return df.select(*FACT_COLUMNS[stream])
+
+
+def fact_or_empty(wh: Warehouse, stream: str, months: list[str] | None = None) -> DataFrame:
+    """Like ``read_fact``; a fact that no load has written yet has no rows."""
+    fact = read_fact(wh, stream, months=months)
+    if fact is not None:
+        return fact
+    raw, machines, products = (wh.spark.createDataFrame([], TABLE_SCHEMAS[table]) for table in (STREAMS[stream].raw, "machines", "products"))
+    return curate_checked(stream, checked_stream(stream, raw, machines, products)).select(*FACT_COLUMNS[stream])

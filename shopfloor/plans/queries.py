@@ -31,6 +31,7 @@ from shopfloor.operators import telemetry as T
 from shopfloor.operators import tracing as TR
 from shopfloor.operators import validation as V
 from shopfloor.plans import batch as B
+from shopfloor.plans import replay as RP
 from shopfloor.plans.ingest import STREAMS, ingest_stream, read_fact
 from shopfloor.plans.warehouse import Warehouse
 from shopfloor.session import run_dir
@@ -42,36 +43,40 @@ class Facts:
 
     They come from the raw streams of a landing folder or, if a loaded
     warehouse is given, from its stored facts and its published daily table.
+    A report on a limited time gives ``since`` and ``until``, and only the
+    months of the warehouse that they touch are read.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, wh: Warehouse | None = None):
+    def __init__(self, spark: SparkSession, folder: str, wh: Warehouse | None = None,
+                 since: dt.datetime | None = None, until: dt.datetime | None = None):
         self.spark = spark
+        self.range = since, until
         self.landing = Landing(spark, folder)
         self.wh = wh
 
     @cached_property
     def production(self) -> DataFrame:
         if self.wh:
-            return read_fact(self.wh, "production")
+            return read_fact(self.wh, "production", *self.range)
         l = self.landing
         return C.curated_production(l.raw_production, l.machines, l.products)
 
     @cached_property
     def telemetry(self) -> DataFrame:
         if self.wh:
-            return read_fact(self.wh, "telemetry")
+            return read_fact(self.wh, "telemetry", *self.range)
         return C.curated_telemetry(self.landing.raw_telemetry, self.landing.machines)
 
     @cached_property
     def downtime(self) -> DataFrame:
         if self.wh:
-            return read_fact(self.wh, "downtime")
+            return read_fact(self.wh, "downtime", *self.range)
         return C.curated_downtime(self.landing.raw_downtime, self.landing.machines)
 
     @cached_property
     def quality(self) -> DataFrame:
         if self.wh:
-            return read_fact(self.wh, "quality")
+            return read_fact(self.wh, "quality", *self.range)
         return C.curated_quality(self.landing.raw_quality)
 
     @cached_property
@@ -206,6 +211,19 @@ def publish_kpi_reports(spark, sf_dir, wh=None):
     return B.numbers_of({name: (wh.current("kpi_reports", name), key) for name, (_, key) in reports.items()})
 
 
+def replay_quarantine(spark, sf_dir, wh=None):
+    """Load quarantined records whose ids were only misspelt, from a warehouse that is loaded first if none is given."""
+    landing = Landing(spark, sf_dir)
+    if wh is None:
+        wh = Warehouse(spark, run_dir(spark, "replay"))
+        for stream in RP.REPLAYED:
+            ingest_stream(wh, landing, stream, "batch-replay-load")
+        B.update_views(wh, landing.machines, landing.downtime_reasons)
+    recovered = RP.replay_quarantine(wh, landing.machines, landing.products, "batch-replay")
+    B.update_views(wh, landing.machines, landing.downtime_reasons)
+    return recovered
+
+
 UPSERT_CUTOFF = dt.datetime(2026, 9, 10, tzinfo=dt.timezone.utc)
 
 
@@ -269,9 +287,9 @@ def oee_trends(spark, sf_dir, days: int = 14, wh=None):
     return O.oee_trends(Facts(spark, sf_dir, wh).daily, days)
 
 
-def oee_30d_raw(spark, sf_dir, wh=None):
-    f = Facts(spark, sf_dir, wh)
-    return O.oee_30d_raw(f.production, f.landing.machines)
+def oee_30d_raw(spark, sf_dir, wh=None, start: dt.datetime = O.ROLLUP_START, end: dt.datetime = O.ROLLUP_END):
+    f = Facts(spark, sf_dir, wh, start, end)
+    return O.oee_30d_raw(f.production, f.landing.machines, start, end)
 
 
 def oee_30d_from_view(spark, sf_dir, wh=None):
@@ -390,12 +408,16 @@ def machine_telemetry(spark, sf_dir, machine_id: str = T.DEFAULT_MACHINE, limit:
     return T.machine_telemetry(Facts(spark, sf_dir, wh).telemetry, machine_id, limit)
 
 
-def telemetry_anomaly_scan(spark, sf_dir, wh=None):
-    return T.telemetry_anomaly_scan(Facts(spark, sf_dir, wh).telemetry)
+def telemetry_anomaly_scan(spark, sf_dir, wh=None, machine_id: str = T.DEFAULT_MACHINE,
+                           start: dt.datetime = T.SCAN_START, end: dt.datetime = T.SCAN_END):
+    last = end - dt.timedelta(microseconds=1)  # the end itself is not part of the range
+    return T.telemetry_anomaly_scan(Facts(spark, sf_dir, wh, start, last).telemetry, machine_id, start, end)
 
 
-def telemetry_anomaly_flag_scan(spark, sf_dir, wh=None):
-    return T.telemetry_anomaly_flag_scan(Facts(spark, sf_dir, wh).telemetry)
+def telemetry_anomaly_flag_scan(spark, sf_dir, wh=None, machine_id: str = T.DEFAULT_MACHINE,
+                                start: dt.datetime = T.SCAN_START, end: dt.datetime = T.SCAN_END):
+    last = end - dt.timedelta(microseconds=1)  # the end itself is not part of the range
+    return T.telemetry_anomaly_flag_scan(Facts(spark, sf_dir, wh, start, last).telemetry, machine_id, start, end)
 
 
 def threshold_flags(spark, sf_dir, wh=None):

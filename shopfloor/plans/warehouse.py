@@ -27,10 +27,26 @@ from pyspark.sql import functions as F
 from shopfloor.session import path_exists, read_written
 
 
+#: New keys that may be sent to every task, at about 100 bytes each.
+FEW_KEYS = 1_000_000
+
+
+def same_key(names: Sequence[str], prefix: str) -> list:
+    """Join condition on equal keys, where null parts equal each other."""
+    return [F.col(k).eqNullSafe(F.col(f"{prefix}{k}")) for k in names]
+
+
 def not_stored(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Rows whose key is not among the stored ones; null key parts equal each other."""
-    known = stored.select(*[F.col(k).alias(f"_stored_{k}") for k in key])
-    return rows.join(known, [F.col(k).eqNullSafe(F.col(f"_stored_{k}")) for k in key], "left_anti")
+    """Rows whose key is not among the stored ones; null key parts equal each other.
+
+    The new keys go to the stored ones, which are only scanned for them. The
+    history is shuffled by key only if a load brings more than ``FEW_KEYS`` rows.
+    """
+    mine = rows.select(*[F.col(k).alias(f"_new_{k}") for k in key])
+    if mine.count() <= FEW_KEYS:
+        mine = F.broadcast(mine)
+    known = stored.select(*key).join(mine, same_key(key, "_new_"), "left_semi").select(*[F.col(k).alias(f"_stored_{k}") for k in key])
+    return rows.join(known, same_key(key, "_stored_"), "left_anti")
 
 
 class Warehouse:
@@ -66,12 +82,8 @@ class Warehouse:
         return self._read(self.dim_path(name))
 
     # ---- writing -----------------------------------------------------------
-    def append_new(self, name: str, rows: DataFrame, key: Sequence[str], month_of: str) -> int:
-        """Append rows whose key is not yet in the fact, partitioned by month of ``month_of``.
-
-        Returns the number of rows written. The new rows are persisted for
-        the count and the write, so the key check runs once.
-        """
+    def new_rows(self, name: str, rows: DataFrame, key: Sequence[str], month_of: str) -> DataFrame:
+        """Rows whose key is not yet in the fact, with the month of ``month_of`` as event_month."""
         existing = self.read_fact(name, [*key, "event_month"])
         dated = rows.withColumn("event_month", F.date_format(F.col(month_of), "yyyy-MM"))
         if existing is not None and month_of in key:
@@ -80,10 +92,23 @@ class Warehouse:
             # (a calendar-bounded list), not the whole history.
             months = [r[0] for r in dated.select("event_month").distinct().collect()]
             existing = existing.where(F.col("event_month").isin(months))
-        new = dated if existing is None else not_stored(dated, existing, key)
-        new = new.persist(StorageLevel.MEMORY_AND_DISK)
+        return dated if existing is None else not_stored(dated, existing, key)
+
+    def append_new(self, name: str, rows: DataFrame, key: Sequence[str], month_of: str, note_days: bool = False) -> int:
+        """Append rows whose key is not yet in the fact, partitioned by month of ``month_of``.
+
+        Returns the number of rows written. The new rows are persisted for
+        the count and the write, so the key check runs once. With
+        ``note_days`` the machine-days of new rows are noted in the log
+        ``touched_days``, before the rows are written: a load that stops in
+        between leaves days to look at again and never a change unseen.
+        """
+        new = self.new_rows(name, rows, key, month_of).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             count = new.count()
+            if note_days and count:
+                self.append_log("touched_days", new.select("machine_id", "date_key").distinct()
+                                .withColumn("noted_at", F.lit(dt.datetime.now(dt.timezone.utc))))
             # Rows are clustered by machine and event time inside each file, so
             # Parquet row-group statistics let one-machine, one-period scans skip
             # most of a month.
