@@ -5,10 +5,11 @@ Every micro-batch (epoch) is processed by ``foreachBatch``:
 
 1. validate; rejects go to ``stream_quarantine/epoch=N``;
 2. deduplicate the batch to the first landing per natural key and drop keys
-   already stored by earlier epochs (an anti-join against the stored fact,
-   not a watermark, so a re-send days later is still recognised and a late
-   event is never dropped; where the key holds the event time, only the
-   event months present in the batch are read);
+   that earlier epochs have stored, however long ago. Where the key holds the
+   event time, an anti-join reads the stored keys of the event months in the
+   batch. A part's serial says nothing of its time: a second stream takes in
+   the batch and keeps the serials it has seen as state, so that a batch costs
+   as much after years as on the first day;
 3. materialise the new rows once, then write them to
    ``stream_facts/<fact>/epoch=N/event_month=.../`` and derive the epoch's
    increments (hourly partial sums, micro-stop window counts, sensor alerts)
@@ -27,12 +28,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from shopfloor.functions.numeric import count_true, pct2, ratio, round_half_up
 from shopfloor.operators import rules as R
 from shopfloor.plans.ingest import FACT_COLUMNS, STREAMS, checked_stream, curate_checked, quarantine_rows
 from shopfloor.plans.warehouse import Warehouse, not_stored
-from shopfloor.session import read_written
+from shopfloor.session import path_exists, read_written
 from shopfloor.sources.schemas import TABLE_SCHEMAS
 
 HOURLY_KEY = ["production_hour", "factory_id", "line_id", "product_id"]
@@ -50,16 +52,35 @@ def _read_epochs(spark: SparkSession, base: str, before: int | None = None) -> D
     return df
 
 
-def stored_keys(spark: SparkSession, wh: Warehouse, stream: str, before: int,
-                months: list[str] | None = None) -> DataFrame | None:
-    """Keys stored by earlier epochs; only the given event months when the key holds the event time."""
+def stored_keys(spark: SparkSession, wh: Warehouse, stream: str, before: int, months: list[str]) -> DataFrame | None:
+    """Keys of the given event months that earlier epochs have stored."""
     spec = STREAMS[stream]
     df = _read_epochs(spark, f"{wh.root}/stream_facts/{spec.name}", before)
-    if df is None:
-        return None
-    if months is not None and spec.month_of in spec.key:
-        df = df.where(F.col("event_month").isin(months))
-    return df.select(*spec.key)
+    return None if df is None else df.where(F.col("event_month").isin(months)).select(*spec.key)
+
+
+def store_unseen(wh: Warehouse, stream: str, rows: DataFrame, epoch: int) -> DataFrame:
+    """Store the rows of an epoch whose key no earlier epoch had; returns them.
+
+    The rows, one for each key, are handed to a stream of their own. Its state
+    holds all keys seen. An epoch is handed over once: if it runs again, the
+    second stream goes on where it stopped, and finds nothing new if it was
+    through. Its own batches overwrite what they wrote before.
+    """
+    spark, spec = wh.spark, STREAMS[stream]
+    handed, facts = f"{wh.root}/stream_handover/{spec.name}", f"{wh.root}/stream_facts/{spec.name}"
+    if not path_exists(spark, f"{_epoch_path(handed, epoch)}/_SUCCESS"):
+        rows.write.mode("overwrite").parquet(_epoch_path(handed, epoch))
+
+    def store(new: DataFrame, _: int) -> None:
+        (new.withColumn("event_month", F.date_format(spec.month_of, "yyyy-MM")).write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic").partitionBy("epoch", "event_month").parquet(facts))
+
+    (spark.readStream.schema(StructType([*rows.schema.fields, StructField("epoch", IntegerType())])).parquet(handed).dropDuplicates(list(spec.key))
+          .writeStream.foreachBatch(store).option("checkpointLocation", f"{wh.root}/stream_seen/{spec.name}")
+          .trigger(availableNow=True).start().awaitTermination())
+    stored = read_written(spark, _epoch_path(facts, epoch))
+    return rows.limit(0) if stored is None else stored.select(*rows.columns)
 
 
 def hourly_partials(rows: DataFrame) -> DataFrame:
@@ -91,15 +112,15 @@ def process_epoch(wh: Warehouse, stream: str, batch: DataFrame, epoch: int, mach
     quarantine_rows(checked, batch.columns, spec, f"stream-{stream}-epoch-{epoch}", now) \
         .write.mode("overwrite").parquet(_epoch_path(f"{wh.root}/stream_quarantine/{spec.source}", epoch))
     curated = curate_checked(stream, checked)
-    months = None
     if spec.month_of in spec.key:
         months = [r[0] for r in curated.select(F.date_format(spec.month_of, "yyyy-MM")).distinct().collect()]
-    existing = stored_keys(spark, wh, stream, epoch, months)
-    new = curated if existing is None else not_stored(curated, existing, spec.key)
-    new = new.checkpoint()
-    (new.withColumn("event_month", F.date_format(spec.month_of, "yyyy-MM"))
-        .write.mode("overwrite").partitionBy("event_month")
-        .parquet(_epoch_path(f"{wh.root}/stream_facts/{spec.name}", epoch)))
+        existing = stored_keys(spark, wh, stream, epoch, months)
+        new = (curated if existing is None else not_stored(curated, existing, spec.key)).checkpoint()
+        (new.withColumn("event_month", F.date_format(spec.month_of, "yyyy-MM"))
+            .write.mode("overwrite").partitionBy("event_month")
+            .parquet(_epoch_path(f"{wh.root}/stream_facts/{spec.name}", epoch)))
+    else:
+        new = store_unseen(wh, stream, curated, epoch)
     counts = checked.agg(F.count(F.lit(1)).alias("rows_extracted"),
                          F.count_if(F.col("rejection_reason").isNotNull()).alias("rows_rejected"))
     kept = curated.agg(F.count(F.lit(1)).alias("_kept"))

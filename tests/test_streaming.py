@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from shopfloor.operators import curation as C
@@ -42,6 +43,31 @@ def test_production_stream_resumes(spark, small_dir):
     assert _same(SI.stream_hourly_line(spark, wh), hourly_line_performance(curated))
 
 
+def test_an_epoch_that_runs_again_stores_nothing_twice(spark, small_dir, monkeypatch):
+    root = run_dir(spark, "test-again")
+    wh, landing = Warehouse(spark, f"{root}/wh"), Landing(spark, small_dir)
+    source, ckpt = f"{root}/landing", f"{root}/ckpt"
+    _land(spark, small_dir, "raw_production", source, 3, [0, 1, 2])
+    whole = SI.hourly_partials
+
+    def fail(rows):  # as if the job were stopped after the parts were stored
+        raise RuntimeError("stopped")
+
+    def start():
+        SI.start_stream_ingest(spark, wh, "production", source, ckpt, landing.machines, landing.products).awaitTermination()
+
+    monkeypatch.setattr(SI, "hourly_partials", fail)
+    with pytest.raises(Exception, match="stopped"):
+        start()
+    monkeypatch.setattr(SI, "hourly_partials", whole)
+    start()
+    curated = C.curated_production(landing.raw_production, landing.machines, landing.products)
+    assert _same(SI.stream_fact(spark, wh, "production"), curated.select(*FACT_COLUMNS["production"]))
+    assert SI.stream_hourly_line(spark, wh).agg(F.sum("total_parts")).first()[0] == curated.count()
+    loaded = spark.read.parquet(f"{wh.root}/stream_audit/production").agg(F.sum("rows_loaded")).first()[0]
+    assert loaded == curated.count()
+
+
 def test_incident_state_stream(spark, small_dir):
     root = run_dir(spark, "test-incident-stream")
     wh, landing = Warehouse(spark, f"{root}/wh"), Landing(spark, small_dir)
