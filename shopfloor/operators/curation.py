@@ -59,7 +59,8 @@ def first_landing(valid: DataFrame, key: Sequence[str], tie_breaker: str) -> Dat
         .where(F.col("_landing_rank") == 1).drop("_landing_rank")
 
 
-def curate_production(checked: DataFrame) -> DataFrame:
+def curate_production(checked: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Typed first landings of valid parts; ``extra`` columns, like landed_at, are kept beside them."""
     valid = (checked.where(F.col("rejection_reason").isNull())
                     .select("production_id", "event_ts", "factory_id", "line_id", "machine_id",
                             "product_id", "shift_id", "batch_id", "part_serial_number",
@@ -75,7 +76,7 @@ def curate_production(checked: DataFrame) -> DataFrame:
         round_dec("ideal_cycle_time_sec", 2, 8).alias("ideal_cycle_time_sec"),
         round_dec("actual_cycle_time_sec", 2, 8).alias("actual_cycle_time_sec"),
         "is_good_part", "is_rework", "is_scrap",
-        round_dec(F.nanvl("energy_kwh", F.lit(None)), 4, 8).alias("energy_kwh"),
+        round_dec(F.nanvl("energy_kwh", F.lit(None)), 4, 8).alias("energy_kwh"), *extra,
     )
 
 
@@ -94,7 +95,8 @@ def curate_telemetry(checked: DataFrame) -> DataFrame:
     )
 
 
-def curate_downtime(checked: DataFrame) -> DataFrame:
+def curate_downtime(checked: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Typed first landings of valid stops; ``extra`` columns, like landed_at, are kept beside them."""
     valid = checked.where(F.col("rejection_reason").isNull()).drop("rejection_reason", "date_key",
                                                                   "is_micro_stoppage")
     kept = first_landing(valid, DOWNTIME_KEY, "downtime_id")
@@ -105,7 +107,7 @@ def curate_downtime(checked: DataFrame) -> DataFrame:
         "reason_id", "start_time", "end_time",
         duration.alias("duration_minutes"),
         (duration < F.lit(5).cast("decimal(10,2)")).alias("is_micro_stoppage"),
-        "operator_notes",
+        "operator_notes", *extra,
     )
 
 

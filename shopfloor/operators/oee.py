@@ -161,6 +161,33 @@ def shift_oee(production: DataFrame, downtime: DataFrame, machines: DataFrame,
     )
 
 
+def oee_restatements(production: DataFrame, downtime: DataFrame, machines: DataFrame, reasons: DataFrame,
+                     closing: dt.timedelta = dt.timedelta(hours=6), as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Machine-days whose output or downtime moved after their first report.
+
+    A day's first report holds what had landed when ``closing`` had passed
+    since its end; both facts come with their landed_at. As the first landing
+    of a record counts, a later report only adds rows. ``settled_at`` is when
+    the last of the day's rows landed.
+    """
+    key = ["machine_id", "date_key"]
+
+    def on_time(rows: DataFrame, event: str) -> DataFrame:
+        end = F.date_add(F.to_date(event), 1).cast("timestamp")
+        return rows.where(F.unix_micros("landed_at") < F.unix_micros(end) + F.lit(closing // dt.timedelta(microseconds=1)))
+
+    figures = {"units": "total_units_produced", "downtime_minutes": "total_downtime_minutes", "oee": "oee"}
+    reported = daily_machine_oee(on_time(production, "event_timestamp"), on_time(downtime, "start_time"), machines, reasons, as_of)
+    final = daily_machine_oee(production, downtime, machines, reasons, as_of)
+    settled = (production.select(*key, "landed_at").union(known_reason_downtime(downtime, reasons).select(*key, "landed_at"))
+                         .groupBy(*key).agg(F.max("landed_at").alias("settled_at")))
+    moved = ((F.col("reported_units") != F.col("final_units")) | (F.col("reported_downtime_minutes") != F.col("final_downtime_minutes")))
+    return (reported.select(*key, *[F.col(c).alias(f"reported_{name}") for name, c in figures.items()])
+            .join(final.select("full_date", *key, *[F.col(c).alias(f"final_{name}") for name, c in figures.items()]), key)
+            .where(moved).join(settled, key)
+            .select("machine_id", "full_date", *[f"{when}_{name}" for name in figures for when in ("reported", "final")], "settled_at"))
+
+
 def hourly_line_performance(production: DataFrame) -> DataFrame:
     return (production
             .groupBy(F.date_trunc("hour", "event_timestamp").alias("production_hour"),

@@ -30,6 +30,7 @@ from shopfloor.operators import rules as R
 from shopfloor.operators import telemetry as T
 from shopfloor.operators import tracing as TR
 from shopfloor.operators import validation as V
+from shopfloor.plans import alerts as A
 from shopfloor.plans import batch as B
 from shopfloor.plans import replay as RP
 from shopfloor.plans.ingest import STREAMS, ingest_stream, read_fact
@@ -473,9 +474,20 @@ def open_incidents_from_alerts(spark, sf_dir):
     return B.open_incidents_from_alerts(wh, B.fixed_rule_alerts(f.telemetry, f.downtime, f.landing.alert_rules))
 
 
-def _evaluated(spark, sf_dir, metrics=R.ALL_METRICS):
+def oee_restatements(spark, sf_dir, closing: dt.timedelta = dt.timedelta(hours=6)):
+    """How far the figures of each machine-day moved after they were first reported."""
+    l = Landing(spark, sf_dir)
+    production = C.curate_production(V.production_checked(l.raw_production, l.machines, l.products), ["landed_at"])
+    downtime = C.curate_downtime(V.downtime_checked(l.raw_downtime, l.machines), ["landed_at"])
+    return O.oee_restatements(production, downtime, l.machines, l.downtime_reasons, closing)
+
+
+def _evaluated(spark, sf_dir, metrics=R.ALL_METRICS, landed_before: dt.datetime | None = None):
     f = Facts(spark, sf_dir)
     l = f.landing
+    if landed_before is not None:
+        on_time = F.col("landed_at") < F.lit(landed_before)
+        l._frames |= {raw: getattr(l, raw).where(on_time) for raw in ("raw_production", "raw_telemetry", "raw_downtime")}
     return B.evaluated_alerts(f.production, f.telemetry, f.downtime, l.machines, l.downtime_reasons,
                               l.alert_rules, metrics)
 
@@ -485,6 +497,22 @@ def evaluate_rules(spark, sf_dir):
     return B.store_alerts(Warehouse(spark, run_dir(spark, "alerts")), _evaluated(spark, sf_dir))
 
 
+REVISION_CUTOFF = dt.datetime(2026, 9, 10, 12, tzinfo=dt.timezone.utc)
+
+
+def revise_alerts(spark, sf_dir, cutoff: dt.datetime = REVISION_CUTOFF):
+    """Store the alerts of what landed before ``cutoff``, then bring them in line with what landed since; returns the changes."""
+    wh = Warehouse(spark, run_dir(spark, "alert-revision"))
+    A.revise_alerts(wh, _evaluated(spark, sf_dir, landed_before=cutoff))
+    return A.revise_alerts(wh, _evaluated(spark, sf_dir)).drop("status")
+
+
+def alert_episodes(spark, sf_dir, quiet: dt.timedelta = dt.timedelta(hours=8)):
+    """Open one incident for each spell of alerts of a rule on a machine; returns the spells."""
+    wh = Warehouse(spark, run_dir(spark, "alert-episodes"))
+    return A.open_episodes(wh, _evaluated(spark, sf_dir), Landing(spark, sf_dir).alert_rules, quiet)
+
+
 def pressure_and_quality_alerts(spark, sf_dir):
     return _evaluated(spark, sf_dir, ["PRESSURE_BAR", "QUALITY_RATE"])
 
