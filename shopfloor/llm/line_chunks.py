@@ -52,17 +52,17 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """(doc, first, last): the lines of each document (``doc``, doc_id, text) that stand in an earlier place as one passage."""
     at = F.struct("doc_id", "doc", "cut.place")
     cuts = docs.select("doc_id", "doc", F.explode(F.expr(BOUNDARIES)).alias("cut")).select("doc", at.alias("at"), "cut")
-    origins = (cuts.groupBy(F.col("cut.key").alias("key")).agg(F.min("at").alias("origin"), F.max("at").alias("latest"))
-                   .where("latest != origin").select("key", "origin").checkpoint())  # stored, so that the join can split a frequent key
+    origins = (cuts.groupBy(F.col("cut.key").alias("key")).agg(F.min("at").alias("origin"), F.count("*").alias("places"))
+                   .where("places > 1").select("key", "origin").checkpoint())  # stored, so that the join can split a frequent key
     found = (cuts.join(origins, F.col("cut.key") == F.col("key")).groupBy(F.col("doc").alias("of"))
                  .agg(F.collect_set(F.struct("cut.*", "origin")).alias("found")))
     # with the same columns as in the last join of the job, so that the texts are shuffled once for both
     around = (docs.select("doc_id", "text", "doc").join(found, F.col("doc") == F.col("of"))
                   .select("doc_id", "doc", F.explode(F.expr(AROUND)).alias("cut")).select("doc", "cut.*", F.struct("doc_id", "doc", "cut.place").alias("at"))
-                  .withColumn("half", F.pmod("doc", F.lit(2))))
-    # the source's lines go to two halves of its copies: by both columns the join can split a frequent key further
+                  .withColumn("half", F.pmod("key", F.lit(2))))
+    # joined by both columns, the lines of the sources are dealt anew, and the join can split a frequent key
     known = (around.where("at = origin").groupBy("key").agg(F.first(F.struct("before", "after")).alias("known"))
-                   .withColumn("half", F.explode(F.array(F.lit(0).cast("long"), F.lit(1).cast("long")))))
+                   .withColumn("half", F.pmod("key", F.lit(2))))
     shift = F.when(F.col("origin.doc") == F.col("doc"), F.col("place") - F.col("origin.place"))
     met = (around.where("at != origin").join(known, ["key", "half"])
                  .select("doc", "place", "origin", shift.alias("shift"), F.expr(agreeing("before", "known.before")).alias("back"),
@@ -71,7 +71,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
                  # within one document a passage must not overlap the one it repeats
                  .select("doc", F.struct("origin.doc_id", "origin.doc", F.expr("place - origin.place").alias("shift")).alias("source"),
                          F.expr("IF(shift IS NULL, place - back + 1, place)").alias("first"),
-                         F.expr("place + least(ahead, coalesce(shift - 1, ahead))").alias("last")).distinct())
+                         F.expr("place + least(ahead, coalesce(shift - 1, ahead))").alias("last"))
+                 .repartition("doc").distinct())  # dealt once for all that follows
     # what follows on in the same source is one passage
     along = Window.partitionBy("doc", "source").orderBy("first", "last")
     reached = F.max("last").over(along.rowsBetween(Window.unboundedPreceding, -1))
