@@ -2,7 +2,7 @@
 
 Layout under one root (a shared folder on the cluster):
 
-    facts/<name>/event_month=yyyy-MM/...   curated facts, append-only
+    facts/<name>/load=N/event_month=yyyy-MM/...   curated facts, append-only, merged by maintenance runs
     logs/quarantine, logs/etl_audit        append-only logs
     dims/<name>                            append-only dimensions
     tables/<name>/v-<id>/...               table versions
@@ -24,6 +24,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopfloor.plans.layers import LayeredTable
 from shopfloor.session import path_exists, read_written
 
 
@@ -67,12 +68,15 @@ class Warehouse:
     def table_path(self, name: str) -> str:
         return f"{self.root}/tables/{name}"
 
+    def fact(self, name: str) -> LayeredTable:
+        return LayeredTable(self.spark, self.fact_path(name), "load")
+
     # ---- reading -----------------------------------------------------------
     def _read(self, path: str) -> DataFrame | None:
         return read_written(self.spark, path)
 
     def read_fact(self, name: str, columns: Sequence[str]) -> DataFrame | None:
-        df = self._read(self.fact_path(name))
+        df = self.fact(name).read()
         return None if df is None else df.select(*columns)
 
     def read_log(self, name: str) -> DataFrame | None:
@@ -113,7 +117,7 @@ class Warehouse:
             # Parquet row-group statistics let one-machine, one-period scans skip
             # most of a month.
             (new.sortWithinPartitions("event_month", "machine_id", month_of)
-                .write.mode("append").partitionBy("event_month").parquet(self.fact_path(name)))
+                .write.mode("append").partitionBy("event_month").parquet(self.fact(name).open_folder()))
         finally:
             new.unpersist()
         return count

@@ -76,12 +76,15 @@ def run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def read_written(spark: SparkSession, path: str) -> DataFrame | None:
-    """A Parquet folder, or None if nothing was written to it yet; a write that stopped early leaves such a folder."""
-    if not path_exists(spark, path):
+def read_written(spark: SparkSession, *paths: str, base: str | None = None) -> DataFrame | None:
+    """Parquet folders, or None if nothing was written to them yet; a write that stopped early leaves such a folder.
+
+    With ``base``, folder names below it become partition columns.
+    """
+    if base is None and not path_exists(spark, paths[0]):
         return None
     try:
-        return spark.read.parquet(path)
+        return (spark.read.option("basePath", base) if base else spark.read).parquet(*paths)
     except AnalysisException as error:
         if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
             return None
@@ -94,3 +97,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def child_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies directly in a folder; nothing if there is no such folder."""
+    if not path_exists(spark, path):
+        return []
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in fs.listStatus(hpath)]

@@ -18,7 +18,9 @@ Every micro-batch (epoch) is processed by ``foreachBatch``:
 Every epoch output folder is written with overwrite, so if an epoch is run
 again after a failure it replaces its own output: together with the
 checkpointed source offsets this gives exactly-once results. Readers combine
-the epoch folders (sums for partials, union for facts and alerts).
+the epoch folders (sums for partials, union for facts and alerts). The partial
+sums of past epochs are merged by ``compact_partials``, so that readers need
+not open a folder for every epoch there ever was.
 """
 
 from __future__ import annotations
@@ -33,11 +35,16 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from shopfloor.functions.numeric import count_true, pct2, ratio, round_half_up
 from shopfloor.operators import rules as R
 from shopfloor.plans.ingest import FACT_COLUMNS, STREAMS, checked_stream, curate_checked, quarantine_rows
+from shopfloor.plans.layers import LayeredTable
 from shopfloor.plans.warehouse import Warehouse, not_stored
 from shopfloor.session import path_exists, read_written
 from shopfloor.sources.schemas import TABLE_SCHEMAS
 
 HOURLY_KEY = ["production_hour", "factory_id", "line_id", "product_id"]
+HOURLY_SUMS = ("production_hour timestamp, factory_id string, line_id string, product_id string, total_parts long, "
+               "good_parts long, scrap_parts long, sum_actual decimal(38,2), sum_ideal decimal(38,2)")
+SURGE_KEY = ["window_start", "window_end", "machine_id"]
+SURGE_SUMS = "machine_id string, window_start timestamp, window_end timestamp, micro_stops long"
 SURGE_WINDOW, SURGE_SLIDE, SURGE_THRESHOLD = "1 hour", "5 minutes", 4
 
 
@@ -102,6 +109,32 @@ def surge_partials(rows: DataFrame) -> DataFrame:
                     "micro_stops"))
 
 
+def partial_sums(wh: Warehouse, name: str) -> LayeredTable:
+    return LayeredTable(wh.spark, f"{wh.root}/stream_{name}_partials", "epoch")
+
+
+def write_partials(sums: DataFrame, key: list[str], path: str) -> None:
+    """Write the sums of an epoch by month of the first key column, which is a time."""
+    sums.withColumn("event_month", F.date_format(key[0], "yyyy-MM")).write.mode("overwrite") \
+        .option("partitionOverwriteMode", "static").partitionBy("event_month").parquet(path)
+
+
+def read_partials(wh: Warehouse, name: str, schema: str) -> DataFrame:
+    sums = partial_sums(wh, name).read()
+    return wh.spark.createDataFrame([], schema) if sums is None else sums
+
+
+def add_up(sums: DataFrame, key: list[str]) -> DataFrame:
+    """One row per key with the totals of all other columns, in their own types."""
+    return sums.groupBy(*key).agg(*(F.sum(f.name).cast(f.dataType).alias(f.name) for f in sums.schema if f.name not in key))
+
+
+def compact_partials(wh: Warehouse) -> None:
+    """Add up the partial sums of past epochs, month by month; what readers get stays the same."""
+    for name, key in (("hourly", HOURLY_KEY), ("surge", SURGE_KEY)):
+        partial_sums(wh, name).compact(key, lambda sums, key=key: add_up(sums, key))
+
+
 def process_epoch(wh: Warehouse, stream: str, batch: DataFrame, epoch: int, machines: DataFrame,
                   products: DataFrame, rules: DataFrame | None) -> None:
     """Process one micro-batch of a raw stream (idempotent per epoch)."""
@@ -132,9 +165,9 @@ def process_epoch(wh: Warehouse, stream: str, batch: DataFrame, epoch: int, mach
                 "rows_loaded", F.lit(now).alias("processed_at"))
         .write.mode("overwrite").parquet(_epoch_path(f"{wh.root}/stream_audit/{spec.name}", epoch)))
     if stream == "production":
-        hourly_partials(new).write.mode("overwrite").parquet(_epoch_path(f"{wh.root}/stream_hourly_partials", epoch))
+        write_partials(hourly_partials(new), HOURLY_KEY, _epoch_path(partial_sums(wh, "hourly").path, epoch))
     if stream == "downtime":
-        surge_partials(new).write.mode("overwrite").parquet(_epoch_path(f"{wh.root}/stream_surge_partials", epoch))
+        write_partials(surge_partials(new), SURGE_KEY, _epoch_path(partial_sums(wh, "surge").path, epoch))
     if stream == "telemetry" and rules is not None:
         metrics = R.sensor_metrics(new)
         R.evaluate_rules(metrics, rules, machines) \
@@ -170,7 +203,7 @@ def stream_quarantine(spark: SparkSession, wh: Warehouse, source: str) -> DataFr
 
 def stream_hourly_line(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """Hourly line performance from the summed epoch partials."""
-    parts = _read_epochs(spark, f"{wh.root}/stream_hourly_partials")
+    parts = read_partials(wh, "hourly", HOURLY_SUMS)
     agg = parts.groupBy(*HOURLY_KEY).agg(
         F.sum("total_parts").cast("bigint").alias("total_parts"),
         F.sum("good_parts").cast("bigint").alias("good_parts"),
@@ -183,7 +216,7 @@ def stream_hourly_line(spark: SparkSession, wh: Warehouse) -> DataFrame:
 
 
 def stream_micro_stoppage_surge(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    parts = _read_epochs(spark, f"{wh.root}/stream_surge_partials")
+    parts = read_partials(wh, "surge", SURGE_SUMS)
     return (parts.groupBy("machine_id", "window_start", "window_end")
             .agg(F.sum("micro_stops").cast("bigint").alias("micro_stops"))
             .where(F.col("micro_stops") > SURGE_THRESHOLD))
