@@ -8,12 +8,14 @@ tests; streaming jobs are checked against the statement of their batch twin.
 from __future__ import annotations
 
 from shopfloor.operators import backtest as BT
+from shopfloor.operators import conditions as SC
 from shopfloor.operators import curation as C
 from shopfloor.operators import downtime as D
 from shopfloor.operators import incidents as I
 from shopfloor.operators import intake as K
 from shopfloor.operators import integrity as G
 from shopfloor.operators import lines as L
+from shopfloor.operators import logcheck as LC
 from shopfloor.operators import oee as O
 from shopfloor.operators import quality as Q
 from shopfloor.operators import reliability as RL
@@ -84,6 +86,8 @@ ORACLES: dict[str, str] = {
     "alert_listing": R.ALERT_LISTING_SQL,
     "batch_rejection_rates": R.BATCH_REJECTION_RATES_SQL,
     "sensor_rule_backtest": BT.SENSOR_RULE_BACKTEST_SQL,
+    "scrap_by_condition": SC.SCRAP_BY_CONDITION_SQL,
+    "downtime_log_audit": LC.DOWNTIME_LOG_AUDIT_SQL,
     "default_rules": R.DEFAULT_RULES_SQL,
     "defect_pareto": Q.DEFECT_PARETO_SQL,
     "scrap_rework_fpy": Q.SCRAP_REWORK_FPY_SQL,

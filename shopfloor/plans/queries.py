@@ -16,12 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.operators import backtest as BT
+from shopfloor.operators import conditions as SC
 from shopfloor.operators import curation as C
 from shopfloor.operators import downtime as D
 from shopfloor.operators import incidents as I
 from shopfloor.operators import intake as K
 from shopfloor.operators import integrity as G
 from shopfloor.operators import lines as L
+from shopfloor.operators import logcheck as LC
 from shopfloor.operators import models as ML
 from shopfloor.operators import oee as O
 from shopfloor.operators import quality as Q
@@ -531,6 +533,11 @@ def sensor_rule_backtest(spark, sf_dir, wh=None, horizon: dt.timedelta = dt.time
     return BT.sensor_rule_backtest(f.telemetry, f.downtime, l.machines, l.downtime_reasons, l.alert_rules, horizon)
 
 
+def tune_sensor_thresholds(spark, sf_dir, wh=None, horizon: dt.timedelta = dt.timedelta(hours=24)):
+    f = Facts(spark, sf_dir, wh)
+    return BT.tune_sensor_thresholds(f.telemetry, f.downtime, f.landing.machines, f.landing.downtime_reasons, horizon)
+
+
 def default_rules(spark, sf_dir):
     return R.default_rules(Landing(spark, sf_dir).alert_rules)
 
@@ -551,6 +558,16 @@ def suspect_parts(spark, sf_dir, wh=None):
     return TR.suspect_parts(f.production, f.quality, f.landing.defect_reasons)
 
 
+def scrap_by_condition(spark, sf_dir, wh=None, max_age: dt.timedelta = dt.timedelta(hours=1)):
+    f = Facts(spark, sf_dir, wh)
+    return SC.scrap_by_condition(f.production, f.telemetry, f.landing.machines, f.landing.products, max_age)
+
+
+def downtime_log_audit(spark, sf_dir, wh=None, first: dt.date = LC.FIRST_DAY, last: dt.date = LC.LAST_DAY, idle_minutes: float = 5):
+    f = Facts(spark, sf_dir, wh)
+    return LC.downtime_log_audit(f.production, f.downtime, f.landing.machines, first, last, idle_minutes)
+
+
 # ---- incidents -------------------------------------------------------------------------
 
 def apply_incident_actions(spark, sf_dir):
