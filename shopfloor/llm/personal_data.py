@@ -1,8 +1,9 @@
 """Finding personal data: fixed patterns, and other identifiers by weak supervision.
 
 E-mail and IP addresses, card and phone numbers are found by pattern and
-always reported. Any other word with a digit in it may be an identifier too: a
-token, an account, a document number. There are no labels for those, so a few
+always reported. Any other word with a digit in it may be an identifier too, and
+so may numbers written in groups and words set as a password: a token, an
+account, a document number. There are no labels for those, so a few
 simple labelers vote: one on the word's shape, one on a gazetteer of words
 before it, one on the way it is set, one on harmless numbers. Expectation
 maximisation weighs the labelers by how well they agree, and a logistic
@@ -40,20 +41,31 @@ CHECKS = {
     "card": "length(digits) BETWEEN 12 AND 19 AND luhn_check(digits)",
     "phone": "length(digits) BETWEEN 9 AND 15",
 }
-OTHER = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"
+#: Candidates for other identifiers, all from the start of a word: an account or number written in groups, a word with
+#: a digit, and whatever is set as a password, digits or not.
+SECRET = "(?i:password|passwort|passwd|pwd|secret|token|credential)"
+OTHER = (r"(?<![^\x20\x09-\x0D])(?:[A-Z]{2}[0-9]{2}(?:\x20[A-Z0-9]{4}){2,7}+(?:\x20[A-Z0-9]{1,3})?+(?![A-Za-z0-9])"
+         r"|[0-9]{2,4}(?:\x20[0-9]{2,4}){2,8}+(?![A-Za-z0-9])"
+         r"|[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"
+         rf"|(?<=[:=]\x20)(?<={SECRET}\x20?[:=]\x20)[^\x20\x09-\x0D]{{6,}}+"
+         rf"|{SECRET}[:=][^\x20\x09-\x0D]{{6,}}+)")
+#: Forms that identifiers have: social security and account numbers, long hexadecimal or mixed keys.
+FORMS = ("[0-9]{3}[ -][0-9]{2}[ -][0-9]{4}|[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}|^[A-Z]{2}[0-9]{2}( [A-Z0-9]{4}){2}|[0-9a-fA-F]{16,}"
+         "|(?=[A-Za-z_-]*[0-9])[A-Za-z0-9_-]{20,}")
 #: Words that announce an identifier.
 GAZETTEER = ("password passwort passwd secret token key apikey api_key credential login user account konto iban bic ssn passport "
              "license licence card phone tel mobile fax email id").split()
 
 #: 1: an identifier, 0: none, null: no opinion.
 LABELERS = {
-    "shape": r"""CASE WHEN match RLIKE '[0-9]{3}-[0-9]{2}-[0-9]{4}|[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}|[0-9a-fA-F]{16,}|(?=[A-Za-z_-]*[0-9])[A-Za-z0-9_-]{20,}' THEN 1
-                      WHEN length(digits) < 4 THEN 0 END""",
+    "shape": f"CASE WHEN match RLIKE '{FORMS}' THEN 1 WHEN length(digits) BETWEEN 1 AND 3 THEN 0 END",
     "gazetteer": f"CASE WHEN lower(before) RLIKE '\\\\b({'|'.join(GAZETTEER)})\\\\b[^a-z]*$' THEN 1 WHEN before RLIKE '[a-z] $' THEN 0 END",
     "setting": r"""CASE WHEN before RLIKE '[=:] ?["\']?$' OR match RLIKE '^[A-Za-z_]+[=:].{8,}' THEN 1 WHEN match RLIKE '^[(]?[0-9]+[).,;:%]*$' THEN 0 END""",
     "harmless": r"CASE WHEN match RLIKE '^[^0-9]?([12][0-9]{3}|[0-9]{1,3}([.,][0-9]+)*)[^0-9]*$' THEN 0 WHEN length(digits) > 8 THEN 1 END",
 }
 FEATURES = {
+    "formed": f"double(match RLIKE '{FORMS}')",
+    "secret": f"double(match RLIKE '^{SECRET}[:=]' OR before RLIKE '{SECRET} ?[:=] ?$')",
     "long": "double(length(match) >= 12)", "digits": "double(length(digits) >= 6)", "mixed": "double(match RLIKE '[A-Za-z][0-9]|[0-9][A-Za-z]')",
     "quoted": "double(match RLIKE '[\"\\']' OR before RLIKE '[\"\\']$')", "assigned": "double(before RLIKE '[=:] ?.?$' OR match RLIKE '[=:]')",
     "announced": f"double(lower(before) RLIKE '\\\\b({'|'.join(GAZETTEER)})\\\\b[^a-z]*$')",

@@ -65,6 +65,14 @@ def repeated(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.sort(order[new]), np.sort(order[~lone])
 
 
+def groups(numbers: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each number that occurs, with the indices it has; the cost doesn't depend on how many numbers there could be."""
+    order = np.argsort(numbers, kind="stable")
+    begin = np.flatnonzero(np.diff(numbers[order], prepend=-1))
+    for a, b in zip(begin.tolist(), [*begin[1:].tolist(), len(order)]):
+        yield int(numbers[order[a]]), order[a:b]
+
+
 class Corpus:
     """Documents with an identity per row, and the sizes that the steps over them need."""
 
@@ -88,11 +96,9 @@ class Corpus:
                     first, known = repeated(keys)
                     rows = [(int(keys[0] % np.uint64(buckets)), *pack_places(doc[known], place[known]), b"")] if len(known) else []
                     bucket = (keys[first] % np.uint64(buckets)).astype(np.int64)
-                    order = np.argsort(bucket, kind="stable")
-                    ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
-                    for b in np.flatnonzero(np.diff(ends)):
-                        chosen = first[order[ends[b]:ends[b + 1]]]
-                        rows.append((int(b), *pack_places(doc[chosen], place[chosen]), keys[chosen].tobytes()))
+                    for b, members in groups(bucket):
+                        chosen = first[members]
+                        rows.append((b, *pack_places(doc[chosen], place[chosen]), keys[chosen].tobytes()))
                     yield rows_batch(rows, ["bucket", "docs", "runs", "places", "keys"])
 
         def answer(asked: pa.Table) -> pa.Table:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.llm.hashing import Rolling, Texts, mix, slices, sliding_argmin
-from shopfloor.llm.repeats import (ANSWERS, Corpus, Keys, pack, pack_places, places_by_part, repeated, rows_batch,
+from shopfloor.llm.repeats import (ANSWERS, Corpus, Keys, groups, pack, pack_places, places_by_part, repeated, rows_batch,
                                    unpack, unpack_places)
 
 #: Every difference modulo 21 is that of two members of this set.
@@ -140,11 +140,9 @@ def remove_repeated_strings(docs: DataFrame, size: int = 200, block_bytes: int =
                 owner, place, data = doc[text], start - texts.offsets[text], texts.data.tobytes()
                 bucket = (mix(anchor) % np.uint64(buckets)).astype(np.int64)
                 out = [(int(bucket[0]), *pack_places(owner[known], place[known]), pack(count[known]), b"", b"")] if len(known) else []
-                order = np.argsort(bucket[first], kind="stable")
-                ends = np.searchsorted(bucket[first][order], np.arange(buckets + 1))
-                for b in np.flatnonzero(np.diff(ends)):
-                    k = first[order[ends[b]:ends[b + 1]]]
-                    out.append((int(b), *pack_places(owner[k], place[k]), pack(count[k]), anchor[k].tobytes(), b"".join(
+                for b, members in groups(bucket[first]):
+                    k = first[members]
+                    out.append((b, *pack_places(owner[k], place[k]), pack(count[k]), anchor[k].tobytes(), b"".join(
                         [data[i:j] for i, j in zip(start[k].tolist(), (start[k] + count[k] + size - 1).tolist())])))
                 yield rows_batch(out, ["bucket", "docs", "runs", "places", "counts", "anchors", "data"])
 

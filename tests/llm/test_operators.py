@@ -284,6 +284,25 @@ def test_personal_data_is_placed_by_characters(spark, docs, empty):
     assert personal_data.find_personal_data(empty).count() == 0
 
 
+def test_identifiers_in_groups_and_without_labels_are_found(spark):
+    rng = random.Random(8)
+    # invented identifiers among harmless numbers
+    digits = lambda n: "".join(rng.choice("0123456789") for _ in range(n))
+    real = [lambda: ("token = ", f"{rng.getrandbits(160):040x}"), lambda: ("account ", f"DE{digits(2)} {digits(4)} {digits(4)} {digits(4)} {digits(4)} {digits(2)}"),
+            lambda: ("SSN ", f"{digits(3)}-{digits(2)}-{digits(4)}"), lambda: ("password: ", "".join(rng.choices("abcdefgh", k=10)))]
+    plain = [lambda: ("in ", "1998"), lambda: ("about ", f"{rng.randint(1, 99)}"), lambda: ("pages ", "10"), lambda: ("at ", "3.5%")]
+    rows, hidden = [], {}
+    for k in range(300):
+        before, match = rng.choice(real if k % 3 == 0 else plain)()
+        rows.append((k, f"we saw {before}{match} there"))
+        if k % 3 == 0:
+            hidden[k] = match
+    found = {r.doc_id: [text[s.start:s.end] for s in r.spans if not s.base]
+             for r in personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect() for text in (rows[r.doc_id][1],)}
+    assert sum(match in found[k] for k, match in hidden.items()) >= 0.9 * len(hidden)
+    assert not any(found[k] for k in found if k not in hidden)
+
+
 def test_toxicity_ranks_held_out_texts(spark, docs, empty):
     rng = random.Random(4)
     calm, rude = ["river", "stone", "green", "walk", "morning", "table"], ["grumblo", "grumbla", "grumblix"]  # invented words
