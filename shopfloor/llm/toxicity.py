@@ -1,7 +1,7 @@
 """Toxicity scores from class-conditional Kneser-Ney language models.
 
 Two character models, one of toxic and one of ordinary text, give each
-character's probability after the four before it in its word. Both discount
+character's probability after the six before it in its word. Both discount
 their own counts and back off to the same lower order: the number of different
 contexts an ending has in the whole corpus. A rare expression thus gets the
 same small probability from both and weighs little, while new forms of a known
@@ -30,8 +30,10 @@ from pyspark.sql import functions as F
 from shopfloor.llm.hashing import mix, slices
 from shopfloor.session import shared_dir
 
-ORDER = 5
+ORDER = 7
 DISCOUNT = 0.75
+#: Weight of the shared counts after every context, in characters: what was seen once or twice says little.
+STRENGTH = 20
 PAD, END = "\x02" * (ORDER - 1), "\x03"
 FEATURES = ("mean", "peak", "second")
 #: Text taken apart at a time; its n-grams need about a hundred times as much memory.
@@ -86,7 +88,7 @@ def differences(counted: DataFrame) -> DataFrame:
         lambda c: F.sum(c).alias(f"{c}_all"), lambda c: F.count_if(F.col(c) > 0).alias(f"{c}_kinds"))))
 
     def likelihood(c: str) -> str:
-        return f"ln(IF({c}_all > 0, (greatest({c} - {DISCOUNT}, 0) + {DISCOUNT} * {c}_kinds * lower) / {c}_all, lower))"
+        return f"ln((greatest({c} - {DISCOUNT}, 0) + ({STRENGTH} + {DISCOUNT} * {c}_kinds) * lower) / ({c}_all + {STRENGTH}))"
 
     return (grams.join(contexts.where("toxic_all + ordinary_all > 0"), "context").join(backoff, "ending")
                  .selectExpr("hash", f"CAST({likelihood('toxic')} - {likelihood('ordinary')} AS FLOAT) AS difference"))

@@ -315,6 +315,19 @@ def test_toxicity_ranks_held_out_texts(spark, docs, empty):
 
 
 def test_toxic_evidence_outlasts_other_words_of_the_corpus(spark):
-    counts = [("abcde", 7, 3.0, 0.0), ("abcdf", 8, 0.0, 5.0)] + [(f"vwxy{k}", 7 + (k << 22), 0.0, 0.0) for k in range(1, 9)]
+    counts = [("abcdefg", 7, 3.0, 0.0), ("abcdefh", 8, 0.0, 5.0)] + [(f"tuvwxy{k}", 7 + (k << 22), 0.0, 0.0) for k in range(1, 9)]
     found = toxicity.differences(spark.createDataFrame(counts, "gram string, hash long, toxic double, ordinary double")).collect()
     assert len(found) == 2 and max(r.difference for r in found) > 0 > min(r.difference for r in found)
+
+
+def test_toxicity_hears_long_stems(spark):
+    rng = random.Random(6)
+    ends = ["or", "en", "ica", "uto", "em", "ade", "irs", "oll"]
+    # invented words: both stems have the same first letters, and only one is rude
+    calm, rude = ["brandel", "stone", "green", "walk"], "brandok"
+    rows = [(k, " ".join(w + rng.choice(ends) for w in rng.choices(calm, k=40) + [rude] * (k % 4 == 0)), int(k % 4 == 0)) for k in range(600)]
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, toxic) for k, _, toxic in rows if k < 400], "doc_id long, toxic int")
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, labels).collect()}
+    right = sum((scores[k] >= 0.5) == toxic for k, _, toxic in rows[400:])
+    assert right >= 190
