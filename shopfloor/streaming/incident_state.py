@@ -1,13 +1,14 @@
 """Incident state kept current from the operator action stream.
 
 Actions can land late, twice or out of acted_at order, but the state must
-equal replaying all actions in (acted_at, action_id) order. Each micro-batch
-therefore appends its not-yet-seen actions to an action log
-(``action_log/epoch=N``), then recomputes the state of only the incidents
-the batch touched, from their initial row and their full logged history,
-and publishes those rows as ``incident_versions/epoch=N``. The current state
-of an incident is its row from the newest epoch, or its initial row. Epoch
-folders are overwritten when an epoch runs again, so retries are exact.
+equal replaying all actions in (acted_at, action_id) order. The stream keeps,
+for every incident, what its actions have set so far and when. A late action
+then changes only the fields that no later one has set, and no action has to
+be read again: a batch costs as much as the incidents it touches, however long
+the log has grown. Each batch publishes those incidents as
+``incident_versions/epoch=N``. The current state of an incident is its row from
+the newest epoch, or its initial row. Epoch folders are overwritten when an
+epoch runs again, so retries are exact.
 """
 
 from __future__ import annotations
@@ -22,22 +23,10 @@ from shopfloor.session import read_written
 from shopfloor.sources.schemas import INCIDENT_ACTIONS
 
 
-def process_actions(wh: Warehouse, batch: DataFrame, epoch: int, incidents: DataFrame,
-                    staff: DataFrame) -> None:
-    spark = wh.spark
-    log_base = f"{wh.root}/action_log"
-    logged = read_written(spark, log_base)
-    earlier = None if logged is None else logged.where(F.col("epoch") < epoch).drop("epoch")
-    fresh = I.valid_actions(batch, incidents)
-    if earlier is not None:
-        fresh = fresh.join(earlier.select("action_id"), "action_id", "left_anti")
-    fresh = fresh.select(*[f.name for f in INCIDENT_ACTIONS.fields]).checkpoint()
-    fresh.write.mode("overwrite").parquet(f"{log_base}/epoch={epoch}")
-    touched = fresh.select("incident_id").distinct()
-    history = fresh if earlier is None else earlier.unionByName(fresh)
-    history = history.join(touched, "incident_id", "left_semi")
-    initial = incidents.join(touched, "incident_id", "left_semi")
-    folded = I.fold_actions(I.applicable_actions(history, initial, staff))
+def publish_touched(wh: Warehouse, folded: DataFrame, epoch: int, incidents: DataFrame) -> None:
+    """Store the current rows of the incidents whose actions a batch has changed."""
+    folded = folded.checkpoint()  # read twice, and the stream's state may be updated only once
+    initial = incidents.join(folded.select("incident_id"), "incident_id", "left_semi")
     I.apply_folded(initial, folded).write.mode("overwrite").parquet(f"{wh.root}/incident_versions/epoch={epoch}")
 
 
@@ -47,8 +36,9 @@ def start_incident_state(spark: SparkSession, wh: Warehouse, source_dir: str, ch
     source = spark.readStream.schema(INCIDENT_ACTIONS)
     if max_files_per_trigger:
         source = source.option("maxFilesPerTrigger", max_files_per_trigger)
-    writer = (source.parquet(source_dir).writeStream
-              .foreachBatch(lambda df, epoch: process_actions(wh, df, epoch, incidents, staff))
+    folded = I.fold_actions(I.applicable_actions(source.parquet(source_dir), incidents, staff))
+    writer = (folded.writeStream.outputMode("update")
+              .foreachBatch(lambda df, epoch: publish_touched(wh, df, epoch, incidents))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()

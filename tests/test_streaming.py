@@ -76,3 +76,32 @@ def test_incident_state_stream(spark, small_dir):
     S.start_incident_state(spark, wh, source, ckpt, landing.incidents, landing.staff).awaitTermination()
     expected = I.apply_incident_actions(landing.incidents, landing.incident_actions, landing.staff)
     assert _same(S.current_incidents(spark, wh, landing.incidents), expected)
+
+
+def test_incident_state_with_late_and_repeated_actions_and_a_stopped_batch(spark, small_dir, monkeypatch):
+    root = run_dir(spark, "test-incident-late")
+    wh, landing = Warehouse(spark, f"{root}/wh"), Landing(spark, small_dir)
+    source, ckpt = f"{root}/landing", f"{root}/ckpt"
+
+    def start():
+        S.start_incident_state(spark, wh, source, ckpt, landing.incidents, landing.staff, None).awaitTermination()
+
+    _land(spark, small_dir, "incident_actions", source, 3, [2])  # the newest actions come first
+    start()
+    _land(spark, small_dir, "incident_actions", source, 3, [0, 2])
+    whole = I.apply_folded
+
+    def fail(*_):  # as if the job were stopped before the batch was stored
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(I, "apply_folded", fail)
+    with pytest.raises(Exception, match="stopped"):
+        start()
+    monkeypatch.setattr(I, "apply_folded", whole)
+    start()
+    _land(spark, small_dir, "incident_actions", source, 3, [1])
+    start()
+    expected = I.apply_incident_actions(landing.incidents, landing.incident_actions, landing.staff)
+    assert _same(S.current_incidents(spark, wh, landing.incidents), expected)
+    touched = spark.read.parquet(f"{wh.root}/incident_versions").groupBy("epoch").count().count()
+    assert touched == 3
