@@ -12,9 +12,8 @@ not seen.
 
 Language models and regression learn from at most ``per_class`` labelled rows
 of either class; the shared counts cover every document. The model is sent to
-the executors as one sorted table. It leaves out n-grams after contexts that no
-labelled text holds: both models give them the same probability, so the table
-grows with the labelled texts and not with the corpus.
+the executors as one sorted table. It holds the n-grams of labelled texts only, so
+it grows with them and not with the corpus; any other n-gram is no evidence.
 """
 
 from __future__ import annotations
@@ -31,6 +30,8 @@ from shopfloor.llm.hashing import mix, slices
 from shopfloor.session import shared_dir
 
 ORDER = 7
+#: Length of the n-grams that every document adds to the shared counts.
+SHARED = 5
 DISCOUNT = 0.75
 #: Weight of the shared counts after every context, in characters: what was seen once or twice says little.
 STRENGTH = 20
@@ -40,7 +41,7 @@ FEATURES = ("mean", "peak", "second")
 SLICE_BYTES = 1 << 20
 
 
-def character_grams(words: list[bytes]) -> tuple[str, np.ndarray, np.ndarray, np.ndarray]:
+def character_grams(words: list[bytes], order: int = ORDER) -> tuple[str, np.ndarray, np.ndarray, np.ndarray]:
     """All words in one padded string; end and hash of each of its n-grams, and the word each belongs to."""
     text = "".join(PAD + word.decode().lower() + END for word in words)
     codes = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64)
@@ -48,28 +49,30 @@ def character_grams(words: list[bytes]) -> tuple[str, np.ndarray, np.ndarray, np
     ends = np.flatnonzero(codes != 2)
     ends = ends[ends >= ORDER - 1]
     value = np.zeros(len(ends), np.uint64)
-    for back in range(ORDER - 1, -1, -1):
+    for back in range(order - 1, -1, -1):
         value = value * np.uint64(0x100000001B3) + codes[ends - back]
     word = np.cumsum(codes == 3) - (codes == 3)
     return text, ends, mix(value), word[ends]
 
 
 def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(text, toxic or null) → the n-grams of some texts with their counts in either class."""
+    """(text, toxic or null) → the short n-grams of all texts, and the long ones of labelled texts, with their counts in either class."""
     for batch in batches:
         for some in slices(batch, 0, SLICE_BYTES):
             counts = {1: Counter(), 0: Counter(), None: Counter()}
             for text, toxic in zip(some.column(0).cast(pa.large_binary()).to_pylist(), some.column(1).to_pylist()):
                 counts[toxic].update((text or b"").split())
-            words = list(set().union(*counts.values()))
-            if not words:
-                continue
-            text, ends, grams, word = character_grams(words)
-            grams, first, number = np.unique(grams, return_index=True, return_inverse=True)
-            sums = [np.bincount(number, np.array([counts[c][w] for w in words], float)[word], len(grams)) for c in (1, 0)]
-            names = [text[e - ORDER + 1:e + 1].translate(DIGITS) for e in ends[first].tolist()]
-            yield pa.record_batch([pa.array(names, pa.string()), pa.array(grams.view(np.int64)), *map(pa.array, sums)],
-                                  ["gram", "hash", "toxic", "ordinary"])
+            for order, classes in ((SHARED, (1, 0, None)), (ORDER, (1, 0))):
+                words = list(set().union(*(counts[c] for c in classes)))
+                if not words:
+                    continue
+                text, ends, grams, word = character_grams(words, order)
+                grams, first, number = np.unique(grams, return_index=True, return_inverse=True)
+                text = text.translate(DIGITS)
+                names = [text[e - order + 1:e + 1] for e in ends[first].tolist()]
+                sums = [np.bincount(number, np.array([counts[c][w] for w in words], float)[word], len(grams)) for c in (1, 0)]
+                yield pa.record_batch([pa.array(names, pa.string()), pa.array(grams.view(np.int64)), *map(pa.array, sums)],
+                                      ["gram", "hash", "toxic", "ordinary"])
 
 
 DIGITS = {k: "0" for k in range(48, 58)}
@@ -80,7 +83,8 @@ def differences(counted: DataFrame) -> DataFrame:
     grams = (counted.groupBy("hash").agg(F.min("gram").alias("gram"), F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
                     .checkpoint()  # read three times below, and far smaller than the texts
                     .withColumn("context", F.expr(f"left(gram, {ORDER - 1})")).withColumn("ending", F.expr("right(gram, 3)")))
-    endings = grams.groupBy("ending").agg(F.count("*").alias("seen"))
+    endings = grams.where(F.length("gram") == SHARED).groupBy("ending").agg(F.count("*").alias("seen"))
+    grams = grams.where(F.length("gram") == ORDER)
     shared = endings.groupBy(F.expr("left(ending, 2)").alias("before")).agg(F.sum("seen").alias("all"), F.count("*").alias("kinds"))
     backoff = (endings.join(shared, F.expr("left(ending, 2)") == F.col("before"))
                       .select("ending", F.expr(f"(seen - {DISCOUNT} + {DISCOUNT} * kinds / 256) / all").alias("lower")))
@@ -90,7 +94,7 @@ def differences(counted: DataFrame) -> DataFrame:
     def likelihood(c: str) -> str:
         return f"ln((greatest({c} - {DISCOUNT}, 0) + ({STRENGTH} + {DISCOUNT} * {c}_kinds) * lower) / ({c}_all + {STRENGTH}))"
 
-    return (grams.join(contexts.where("toxic_all + ordinary_all > 0"), "context").join(backoff, "ending")
+    return (grams.join(contexts, "context").join(backoff, "ending")
                  .selectExpr("hash", f"CAST({likelihood('toxic')} - {likelihood('ordinary')} AS FLOAT) AS difference"))
 
 

@@ -315,7 +315,8 @@ def test_toxicity_ranks_held_out_texts(spark, docs, empty):
 
 
 def test_toxic_evidence_outlasts_other_words_of_the_corpus(spark):
-    counts = [("abcdefg", 7, 3.0, 0.0), ("abcdefh", 8, 0.0, 5.0)] + [(f"tuvwxy{k}", 7 + (k << 22), 0.0, 0.0) for k in range(1, 9)]
+    counts = [("abcdefg", 7, 3.0, 0.0), ("abcdefh", 8, 0.0, 5.0)] + [
+        (gram, 9 + k, 0.0, 0.0) for k, gram in enumerate(["cdefg", "cdefh", *(f"vwxy{k}" for k in range(1, 9))])]
     found = toxicity.differences(spark.createDataFrame(counts, "gram string, hash long, toxic double, ordinary double")).collect()
     assert len(found) == 2 and max(r.difference for r in found) > 0 > min(r.difference for r in found)
 
