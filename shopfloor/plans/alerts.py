@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.operators import episodes as E
@@ -20,8 +20,13 @@ def alerts_in_force(wh: Warehouse) -> DataFrame | None:
     if log is None:
         return None
     columns = [c for c in log.columns if c not in ("change", "changed_at")]
-    return (log.groupBy(*columns).agg(F.max_by("change", "changed_at").alias("change"))
-               .where("change = 'raised'").select(*columns))
+    return log.groupBy(*columns).agg(_in_force().alias("in_force")).where("in_force").select(*columns)
+
+
+def _in_force() -> Column:
+    """Whether the last change of an alert raised it."""
+    raised, withdrawn = (F.max(F.when(F.col("change") == c, F.col("changed_at"))) for c in ("raised", "withdrawn"))
+    return raised.isNotNull() & F.coalesce(raised > withdrawn, F.lit(True))
 
 
 def revise_alerts(wh: Warehouse, alerts: DataFrame) -> DataFrame:
@@ -34,12 +39,14 @@ def revise_alerts(wh: Warehouse, alerts: DataFrame) -> DataFrame:
     they were, and a second run on the same data changes nothing.
     """
     shared_dir(wh.spark)
-    alerts, before = alerts.distinct().checkpoint(), alerts_in_force(wh)
-    raised = alerts if before is None else alerts.subtract(before.select(*alerts.columns))
-    changes = raised.select(F.lit("raised").alias("change"), "*")
-    if before is not None:
-        changes = changes.union(before.select(*alerts.columns).subtract(alerts).select(F.lit("withdrawn"), "*"))
-    changes = changes.checkpoint()
+    log, columns = wh.read_log(CHANGES), alerts.columns
+    seen = alerts.select(*columns, F.lit(True).alias("holds"), F.lit(None).cast("string").alias("change"),
+                         F.lit(None).cast("timestamp").alias("changed_at"))
+    if log is not None:
+        seen = seen.union(log.select(*columns, F.lit(False), "change", "changed_at"))
+    # one pass over old and new alerts: null columns equal each other in a group
+    compared = seen.groupBy(*columns).agg(F.max("holds").alias("holds"), _in_force().alias("in_force")).where("holds <> in_force")
+    changes = compared.select(F.when(F.col("holds"), "raised").otherwise("withdrawn").alias("change"), *columns).checkpoint()
     if not changes.isEmpty():
         wh.append_log(CHANGES, changes.withColumn("changed_at", F.lit(dt.datetime.now(dt.timezone.utc))))
     return changes

@@ -484,14 +484,37 @@ def oee_restatements(spark, sf_dir, closing: dt.timedelta = dt.timedelta(hours=6
     return O.oee_restatements(production, downtime, l.machines, l.downtime_reasons, closing)
 
 
+def _stored(f: Facts) -> Facts:
+    """The same facts with their ``landed_at``, curated once and stored: rule evaluation reads them several times."""
+    l, root = f.landing, run_dir(f.spark, "curated")
+    curated = {"production": C.curate_production(V.production_checked(l.raw_production, l.machines, l.products), ["landed_at"]),
+               "telemetry": C.curate_telemetry(V.telemetry_checked(l.raw_telemetry, l.machines), ["landed_at"]),
+               "downtime": C.curate_downtime(V.downtime_checked(l.raw_downtime, l.machines), ["landed_at"])}
+    for name, rows in curated.items():
+        rows.write.parquet(f"{root}/{name}")
+        setattr(f, name, f.spark.read.schema(rows.schema).parquet(f"{root}/{name}"))
+    return f
+
+
+def _alerts_of(f: Facts, metrics=R.ALL_METRICS, landed_before: dt.datetime | None = None):
+    """All alerts of the facts, or of those stored that had landed before a time.
+
+    Of a key the first landing counts, so a later one never changes which row that was.
+    """
+    facts = [f.production, f.telemetry, f.downtime]
+    if landed_before is not None:
+        facts = [rows.where(F.col("landed_at") < F.lit(landed_before)) for rows in facts]
+    l = f.landing
+    return B.evaluated_alerts(*(rows.drop("landed_at") for rows in facts), l.machines, l.downtime_reasons, l.alert_rules, metrics)
+
+
 def _evaluated(spark, sf_dir, metrics=R.ALL_METRICS, landed_before: dt.datetime | None = None):
     f = Facts(spark, sf_dir)
     l = f.landing
     if landed_before is not None:
         on_time = F.col("landed_at") < F.lit(landed_before)
         l._frames |= {raw: getattr(l, raw).where(on_time) for raw in ("raw_production", "raw_telemetry", "raw_downtime")}
-    return B.evaluated_alerts(f.production, f.telemetry, f.downtime, l.machines, l.downtime_reasons,
-                              l.alert_rules, metrics)
+    return _alerts_of(_stored(f) if set(R.ALL_METRICS) <= set(metrics) else f, metrics)
 
 
 def evaluate_rules(spark, sf_dir):
@@ -505,8 +528,9 @@ REVISION_CUTOFF = dt.datetime(2026, 9, 10, 12, tzinfo=dt.timezone.utc)
 def revise_alerts(spark, sf_dir, cutoff: dt.datetime = REVISION_CUTOFF):
     """Store the alerts of what landed before ``cutoff``, then bring them in line with what landed since; returns the changes."""
     wh = Warehouse(spark, run_dir(spark, "alert-revision"))
-    A.revise_alerts(wh, _evaluated(spark, sf_dir, landed_before=cutoff))
-    return A.revise_alerts(wh, _evaluated(spark, sf_dir)).drop("status")
+    facts = _stored(Facts(spark, sf_dir))
+    A.revise_alerts(wh, _alerts_of(facts, landed_before=cutoff))
+    return A.revise_alerts(wh, _alerts_of(facts)).drop("status")
 
 
 def alert_episodes(spark, sf_dir, quiet: dt.timedelta = dt.timedelta(hours=8)):

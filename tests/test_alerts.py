@@ -52,6 +52,11 @@ def test_revision_after_late_data_equals_a_fresh_evaluation(spark, small_dir):
     assert found.where((F.col("change") == "withdrawn") & single).count() == 0
 
 
+def test_rules_are_evaluated_on_facts_curated_once(spark, small_dir):
+    files = Q._evaluated(spark, small_dir).inputFiles()
+    assert files and not [f for f in files if "/raw_" in f]
+
+
 def test_alerts_close_to_each_other_are_one_episode(spark):
     rng = random.Random(1)
     quiet = 120
