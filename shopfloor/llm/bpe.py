@@ -96,6 +96,8 @@ def encode_long(tokenizer: Tokenizer, text: str, leaf: int = LEAF) -> list[int]:
 
 def encode_words(tokenizer: Tokenizer, words: list[bytes]) -> list[list[int]]:
     """Token ids of each word."""
+    # Spark gives every core a task: threads of the library's own would only add to the work
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     texts = [word.decode() for word in words]
     found = [encode_long(tokenizer, text) if len(text) > LEAF else None for text in texts]
     short = iter(tokenizer.encode_batch_fast([t for t, f in zip(texts, found) if f is None], add_special_tokens=False))
@@ -107,6 +109,8 @@ class WordCoder:
 
     def __init__(self, definition: str, most: int = 300_000):
         self.tokenizer, self.most = load_tokenizer(definition), most
+        names = {number: token for token, number in self.tokenizer.get_vocab().items()}
+        self.name = names.__getitem__
         self.forget()
 
     def forget(self) -> None:
@@ -120,7 +124,7 @@ class WordCoder:
         self.starts = np.concatenate((self.starts, len(self.ids) + np.cumsum(sizes) - sizes))
         self.sizes = np.concatenate((self.sizes, sizes))
         self.ids = np.concatenate((self.ids, np.array([i for f in found for i in f], np.int64)))
-        self.decoded += [" ".join(map(self.tokenizer.id_to_token, f)) for f in found]
+        self.decoded += [" ".join(map(self.name, f)) for f in found]
         self.number.update(zip(words, range(len(self.number), len(self.number) + len(words))))
 
     def words(self, texts: list[bytes | None]) -> list[list[int]]:

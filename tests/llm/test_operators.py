@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import random
 import re
+import subprocess
+import sys
 from collections import Counter
 
 import pytest
@@ -76,6 +78,21 @@ def tokenizer() -> Tokenizer:
     return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
+ENCODE_WORDS = """
+import os
+from shopfloor.llm import bpe
+coder = bpe.WordCoder(bpe.read_definition())
+before = len(os.listdir("/proc/self/task"))
+coder.words([b"some words " * 5, bytes(str(list(range(2000))), "ascii")])
+print(len(os.listdir("/proc/self/task")) - before)
+"""
+
+
+def test_encoding_starts_no_threads_beside_its_task():
+    env = {k: v for k, v in os.environ.items() if k != "TOKENIZERS_PARALLELISM"} | {"PYTHONPATH": os.pathsep.join(sys.path)}
+    assert subprocess.run([sys.executable, "-c", ENCODE_WORDS], env=env, capture_output=True, text=True, check=True).stdout == "0\n"
+
+
 def test_encoding_and_counts_equal_the_library(docs, texts, tokenizer, empty):
     expected = {k: tokenizer.encode(t or "", add_special_tokens=False).ids for k, t in texts.items()}
     for row in bpe.encode_documents(docs).collect():
