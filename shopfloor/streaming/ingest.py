@@ -66,8 +66,8 @@ def stored_keys(spark: SparkSession, wh: Warehouse, stream: str, before: int, mo
     return None if df is None else df.where(F.col("event_month").isin(months)).select(*spec.key)
 
 
-def store_unseen(wh: Warehouse, stream: str, rows: DataFrame, epoch: int) -> DataFrame:
-    """Store the rows of an epoch whose key no earlier epoch had; returns them.
+def store_unseen(wh: Warehouse, stream: str, rows: DataFrame, epoch: int) -> tuple[DataFrame, DataFrame]:
+    """Store the rows of an epoch whose key no earlier epoch had; returns all its rows as stored for this, and the new ones.
 
     The rows, one for each key, are handed to a stream of their own. Its state
     holds all keys seen. An epoch is handed over once: if it runs again, the
@@ -86,8 +86,8 @@ def store_unseen(wh: Warehouse, stream: str, rows: DataFrame, epoch: int) -> Dat
     (spark.readStream.schema(StructType([*rows.schema.fields, StructField("epoch", IntegerType())])).parquet(handed).dropDuplicates(list(spec.key))
           .writeStream.foreachBatch(store).option("checkpointLocation", f"{wh.root}/stream_seen/{spec.name}")
           .trigger(availableNow=True).start().awaitTermination())
-    stored = read_written(spark, _epoch_path(facts, epoch))
-    return rows.limit(0) if stored is None else stored.select(*rows.columns)
+    rows, stored = spark.read.schema(rows.schema).parquet(_epoch_path(handed, epoch)), read_written(spark, _epoch_path(facts, epoch))
+    return rows, rows.limit(0) if stored is None else stored.select(*rows.columns)
 
 
 def hourly_partials(rows: DataFrame) -> DataFrame:
@@ -153,7 +153,7 @@ def process_epoch(wh: Warehouse, stream: str, batch: DataFrame, epoch: int, mach
             .write.mode("overwrite").partitionBy("event_month")
             .parquet(_epoch_path(f"{wh.root}/stream_facts/{spec.name}", epoch)))
     else:
-        new = store_unseen(wh, stream, curated, epoch)
+        curated, new = store_unseen(wh, stream, curated, epoch)
     counts = checked.agg(F.count(F.lit(1)).alias("rows_extracted"),
                          F.count_if(F.col("rejection_reason").isNotNull()).alias("rows_rejected"))
     kept = curated.agg(F.count(F.lit(1)).alias("_kept"))

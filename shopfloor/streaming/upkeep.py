@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -21,10 +22,12 @@ def compact_warehouse(wh: Warehouse) -> DataFrame:
     """
     tables = {spec.source: wh.fact(spec.name) for spec in STREAMS.values()} | {"hourly_line": partial_sums(wh, "hourly")}
     before = {name: table.files() for name, table in tables.items()}
-    for spec in STREAMS.values():
+    with ThreadPoolExecutor() as pool:
         # the order of a load's own files: scans of one machine and period skip most of a month
-        wh.fact(spec.name).compact(["machine_id", spec.month_of])
-    compact_partials(wh)
+        merges = [pool.submit(wh.fact(spec.name).compact, ["machine_id", spec.month_of]) for spec in STREAMS.values()]
+        merges.append(pool.submit(compact_partials, wh))
+    for merge in merges:
+        merge.result()
 
     report = []
     for name, files in before.items():

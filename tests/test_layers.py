@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import threading
+
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from helpers import frame, machines, products, ts
@@ -79,6 +82,23 @@ def test_large_months_get_several_files_and_small_merges_leave_them(spark, tmp_p
     assert _files(wh) == {"2026-08": 2} and len(_rows(wh)) == 60
 
 
+def test_months_are_merged_at_the_same_time(spark, tmp_path, monkeypatch):
+    wh = Warehouse(spark, str(tmp_path))
+    for month in ("07", "08"):
+        _append(wh, 0, 9, month)
+        _append(wh, 9, 20, month)
+    both, write = threading.Barrier(2), DataFrameWriter.parquet
+
+    def write_beside_another(writer, path, *args, **options):
+        both.wait(timeout=60)  # fails if a month waits for the one before it
+        write(writer, path, *args, **options)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", write_beside_another)
+        assert wh.fact("readings").compact(["seen"]) == 2
+    assert len(_rows(wh)) == 40 and _files(wh) == {"2026-07": 1, "2026-08": 1}
+
+
 def _parts(spark, hours, k):
     return frame(spark, "raw_production", [
         {"production_id": f"{k}-{h}", "ingest_seq": 100 * k + h, "part_serial_number": f"S{k}-{h}", "event_timestamp": f"2026-08-01 {h:02}:{k:02}:00",

@@ -11,6 +11,7 @@ from helpers import frame, machines, nv, products, reasons, ts
 from shopfloor.operators import oee as O
 from shopfloor.plans import batch as B
 from shopfloor.plans import queries as Q
+from shopfloor.plans import warehouse as W
 from shopfloor.plans.ingest import STREAMS, ingest_stream, read_fact
 from shopfloor.plans.replay import replay_quarantine, respelled
 from shopfloor.plans.warehouse import Warehouse, not_stored
@@ -118,6 +119,20 @@ def test_a_second_load_scans_stored_serials_without_a_shuffle(spark, tmp_path):
     assert not any("Exchange hashpartitioning" in line for line in above)
 
 
+def test_rows_of_a_large_load_stay_in_place_if_few_are_stored(spark, tmp_path, monkeypatch):
+    spark.range(1000).selectExpr("CAST(id AS string) AS part_serial_number").write.parquet(f"{tmp_path}/stored")
+    rows = spark.createDataFrame([("5",), ("x",), ("y",), (None,)], "part_serial_number string")
+    monkeypatch.setattr(W, "FEW_KEYS", 3)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        new = not_stored(rows, spark.read.parquet(f"{tmp_path}/stored"), ["part_serial_number"])
+        assert {r[0] for r in new.collect()} == {"x", "y", None}
+        assert "Exchange hashpartitioning" not in plan_of(new)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 @pytest.mark.parametrize("report", ["telemetry_anomaly_scan", "telemetry_anomaly_flag_scan", "oee_30d_raw"])
 def test_reports_on_a_month_read_that_month(spark, small_dir, report):
     wh = Warehouse(spark, run_dir(spark, "test-months"))
