@@ -133,6 +133,21 @@ def test_rows_of_a_large_load_stay_in_place_if_few_are_stored(spark, tmp_path, m
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
 
 
+def test_a_first_load_holds_its_rows_once(spark, monkeypatch):
+    wh, held = Warehouse(spark, run_dir(spark, "test-held")), []
+    append = Warehouse.append_log
+
+    def count_held(self, name, rows):
+        if name == "touched_days":
+            held.append(spark.sparkContext._jsc.getPersistentRDDs().size())
+        append(self, name, rows)
+
+    monkeypatch.setattr(Warehouse, "append_log", count_held)
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    assert ingest_stream(wh, Landed(spark, raw_production=[part("S1", 1), part("S2", 2)]), "production", "b1")["rows_loaded"] == 2
+    assert held == [before + 1]
+
+
 @pytest.mark.parametrize("report", ["telemetry_anomaly_scan", "telemetry_anomaly_flag_scan", "oee_30d_raw"])
 def test_reports_on_a_month_read_that_month(spark, small_dir, report):
     wh = Warehouse(spark, run_dir(spark, "test-months"))
