@@ -78,10 +78,18 @@ def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 DIGITS = {k: "0" for k in range(48, 58)}
 
 
+def add_up(counted: DataFrame) -> DataFrame:
+    """The counts of each n-gram in all texts.
+
+    The n-gram is part of the key, though its hash would do: Spark sorts all rows
+    of a task to find a least string, but adds numbers up in a table of the keys.
+    """
+    return counted.groupBy("hash", "gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+
+
 def differences(counted: DataFrame) -> DataFrame:
     """(hash, difference): log-likelihood of an n-gram's last character in toxic less that in ordinary text, where they differ."""
-    grams = (counted.groupBy("hash").agg(F.min("gram").alias("gram"), F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
-                    .checkpoint()  # read three times below, and far smaller than the texts
+    grams = (add_up(counted).checkpoint()  # read three times below, and far smaller than the texts
                     .withColumn("context", F.expr(f"left(gram, {ORDER - 1})")).withColumn("ending", F.expr("right(gram, 3)")))
     endings = grams.where(F.length("gram") == SHARED).groupBy("ending").agg(F.count("*").alias("seen"))
     grams = grams.where(F.length("gram") == ORDER)

@@ -338,6 +338,13 @@ def test_toxic_evidence_outlasts_other_words_of_the_corpus(spark):
     assert len(found) == 2 and max(r.difference for r in found) > 0 > min(r.difference for r in found)
 
 
+def test_n_grams_are_added_up_without_sorting_them(spark):
+    counts = [("abcde", 7, 3.0, 0.0), ("abcdf", 8, 0.0, 5.0), ("abcde", 7, 1.0, 2.0)]
+    total = toxicity.add_up(spark.createDataFrame(counts, "gram string, hash long, toxic double, ordinary double"))
+    assert {(r.hash, r.gram, r.toxic, r.ordinary) for r in total.collect()} == {(7, "abcde", 4.0, 2.0), (8, "abcdf", 0.0, 5.0)}
+    assert "Sort" not in total._jdf.queryExecution().executedPlan().toString()
+
+
 def test_toxicity_hears_long_stems(spark):
     rng = random.Random(6)
     ends = ["or", "en", "ica", "uto", "em", "ade", "irs", "oll"]
