@@ -18,8 +18,9 @@ it grows with them and not with the corpus; any other n-gram is no evidence.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -35,49 +36,66 @@ SHARED = 5
 DISCOUNT = 0.75
 #: Weight of the shared counts after every context, in characters: what was seen once or twice says little.
 STRENGTH = 20
-PAD, END = "\x02" * (ORDER - 1), "\x03"
+#: Characters around every word; no word holds them, as both part words.
+PAD, END = b"\t" * (ORDER - 1), b"\n"
 FEATURES = ("mean", "peak", "second")
 #: Text taken apart at a time; its n-grams need about a hundred times as much memory.
 SLICE_BYTES = 1 << 20
+#: Words that a task remembers at most, besides those of the slice at hand.
+KNOWN_WORDS = 150_000
 
 
-def character_grams(words: list[bytes], order: int = ORDER) -> tuple[str, np.ndarray, np.ndarray, np.ndarray]:
-    """All words in one padded string; end and hash of each of its n-grams, and the word each belongs to."""
-    text = "".join(PAD + word.decode().lower() + END for word in words)
-    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64)
+def character_grams(words: list[bytes], order: int = ORDER) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Characters of all words in one padded row; end and hash of each of its n-grams, and the word each belongs to."""
+    text = (PAD + (END + PAD).join(words) + END).decode().lower()
+    codes = np.frombuffer(bytearray(text.encode("utf-32-le")), np.uint32)
     codes[(codes >= 48) & (codes <= 57)] = 48
-    ends = np.flatnonzero(codes != 2)
-    ends = ends[ends >= ORDER - 1]
+    ends = np.flatnonzero(codes != PAD[0])
     value = np.zeros(len(ends), np.uint64)
     for back in range(order - 1, -1, -1):
         value = value * np.uint64(0x100000001B3) + codes[ends - back]
-    word = np.cumsum(codes == 3) - (codes == 3)
-    return text, ends, mix(value), word[ends]
+    last = codes[ends] == END[0]
+    return codes, ends, mix(value), np.cumsum(last) - last
+
+
+def spell(codes: np.ndarray, ends: np.ndarray, order: int) -> pa.Array:
+    """The n-grams with these ends as strings."""
+    codes = codes[ends[:, None] + np.arange(1 - order, 1)]
+    sizes = 1 + sum((codes >= least).astype(np.int32) for least in (0x80, 0x800, 0x10000))  # bytes of a character in UTF-8
+    offsets = np.append(0, np.cumsum(sizes.sum(axis=1))).astype(np.int32)
+    return pa.StringArray.from_buffers(len(ends), pa.py_buffer(offsets), pa.py_buffer(codes.tobytes().decode("utf-32-le").encode()))
 
 
 def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(text, toxic or null) → the short n-grams of all texts, and the long ones of labelled texts, with their counts in either class."""
+    """(text, toxic or null) → the short n-grams of all texts, and the long ones of labelled texts with their counts in either class.
+
+    Short n-grams aren't counted, it only matters which there are. So each word
+    gives them once, and again only after it was forgotten.
+    """
+    known: set[bytes] = set()
     for batch in batches:
         for some in slices(batch, 0, SLICE_BYTES):
-            counts = {1: Counter(), 0: Counter(), None: Counter()}
+            counts, new = {1: Counter(), 0: Counter()}, set()
             for text, toxic in zip(some.column(0).cast(pa.large_binary()).to_pylist(), some.column(1).to_pylist()):
-                counts[toxic].update((text or b"").split())
-            for order, classes in ((SHARED, (1, 0, None)), (ORDER, (1, 0))):
-                words = list(set().union(*(counts[c] for c in classes)))
+                words = (text or b"").split()
+                new.update(words)
+                if toxic is not None:
+                    counts[toxic].update(words)
+            if len(known) > KNOWN_WORDS:
+                known = set()
+            new -= known
+            known |= new
+            for order, words in ((SHARED, list(new)), (ORDER, list(counts[1] | counts[0]))):
                 if not words:
                     continue
-                text, ends, grams, word = character_grams(words, order)
+                codes, ends, grams, word = character_grams(words, order)
                 grams, first, number = np.unique(grams, return_index=True, return_inverse=True)
-                text = text.translate(DIGITS)
-                names = [text[e - order + 1:e + 1] for e in ends[first].tolist()]
-                sums = [np.bincount(number, np.array([counts[c][w] for w in words], float)[word], len(grams)) for c in (1, 0)]
-                yield pa.record_batch([pa.array(names, pa.string()), pa.array(grams.view(np.int64)), *map(pa.array, sums)],
+                sums = [np.bincount(number, np.array([counts[c][w] for w in words], float)[word], len(grams)) if order == ORDER
+                        else np.zeros(len(grams)) for c in (1, 0)]
+                yield pa.record_batch([spell(codes, ends[first], order), pa.array(grams.view(np.int64)), *map(pa.array, sums)],
                                       ["gram", "hash", "toxic", "ordinary"])
 
 
-DIGITS = {k: "0" for k in range(48, 58)}
-
-
 def add_up(counted: DataFrame) -> DataFrame:
     """The counts of each n-gram in all texts.
 
@@ -110,26 +128,29 @@ def measure(table):
     """A function of a text column that gives ``FEATURES``: the mean difference of a character, and the two words that stand out most."""
     @F.arrow_udf(", ".join(f"{c} double" for c in FEATURES))
     def features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known: dict[bytes, tuple[float, int]] = {}
+        known: dict[bytes, int] = defaultdict(lambda: len(known))  # numbers of words, by which the arrays have their sums and sizes
+        sums, sizes = np.empty(0), np.empty(0, np.int64)
         for batch in batches:
             rows = []
             for some in slices(pa.record_batch([batch], ["text"]), 0, SLICE_BYTES):
+                if len(known) > KNOWN_WORDS:
+                    known.clear()
+                    sums, sizes = sums[:0], sizes[:0]
                 split = [(text or b"").split() for text in some.column(0).cast(pa.large_binary()).to_pylist()]
-                if len(known) > 100_000:
-                    known = {}
-                new = list(set().union(*split).difference(known))
+                words = np.fromiter(map(known.__getitem__, chain.from_iterable(split)), np.int64)
+                new = list(islice(known, len(sums), None))
                 if new:
                     _, _, grams, word = character_grams(new)
                     hashes, values = table.value
                     near = np.searchsorted(hashes, grams)
                     found = np.where(hashes[near] == grams, values[near], 0)
-                    total, size = np.bincount(word, found, len(new)), np.bincount(word, minlength=len(new))
-                    known.update(zip(new, zip(total.tolist(), size.tolist())))
-                for words in split:
-                    if not words:
+                    sums = np.append(sums, np.bincount(word, found, len(new)))
+                    sizes = np.append(sizes, np.bincount(word, minlength=len(new)))
+                stops = np.cumsum([len(s) for s in split])[:-1]
+                for total, size in zip(np.split(sums[words], stops), np.split(sizes[words], stops)):
+                    if not len(total):
                         rows.append((0.0, 0.0, 0.0))
                         continue
-                    total, size = np.array([known[w] for w in words]).T
                     top = np.sort(total)[-2:]
                     rows.append((total.sum() / size.sum(), max(top[-1], 0.0), max(top[0], 0.0) if len(total) > 1 else 0.0))
             columns = np.array(rows, float).reshape(-1, len(FEATURES)).T

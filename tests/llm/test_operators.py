@@ -9,6 +9,7 @@ import subprocess
 import sys
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -345,6 +346,25 @@ def test_n_grams_are_added_up_without_sorting_them(spark):
     assert "Sort" not in total._jdf.queryExecution().executedPlan().toString()
 
 
+def test_words_seen_before_give_no_more_short_n_grams():
+    rows = lambda text, toxic: pa.record_batch([pa.array([text]), pa.array([toxic], pa.int32())], ["text", "toxic"])
+    found = pa.Table.from_batches(toxicity.gather(iter([rows("Éa7 stone", None), rows("stone éa3", None), rows("stone", 1), rows("stone", 0)]))).to_pylist()
+    padded = [toxicity.PAD.decode() + w + toxicity.END.decode() for w in ("éa0", "stone", "éa0")]
+    grams = lambda text, n: [text[i - n:i] for i in range(toxicity.ORDER, len(text) + 1)]
+    short, long = ([r for r in found if len(r["gram"]) == n] for n in (toxicity.SHARED, toxicity.ORDER))
+    assert Counter(r["gram"] for r in short) == Counter(g for w in padded for g in grams(w, toxicity.SHARED))
+    assert [(r["toxic"], r["ordinary"]) for r in long] == [(1, 0)] * 6 + [(0, 1)] * 6
+    assert {r["gram"] for r in long} == set(grams(padded[1], toxicity.ORDER))
+
+
+def test_control_characters_are_part_of_words_for_toxicity(spark):
+    # made-up texts; the characters stand for what broken extraction leaves behind
+    rows = [(k, f"green\x03stone {'grumblo' if k % 4 == 0 else 'river'} \x02walk\x03 {k}", int(k % 4 == 0)) for k in range(200)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(table, table.where("doc_id < 150")).collect()}
+    assert all((scores[k] >= 0.5) == (k % 4 == 0) for k in range(150, 200))
+
+
 def test_toxicity_hears_long_stems(spark):
     rng = random.Random(6)
     ends = ["or", "en", "ica", "uto", "em", "ade", "irs", "oll"]
